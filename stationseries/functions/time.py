@@ -114,3 +114,16 @@ def hours_between(later, earlier) -> Column:
 def request_day(request_datetime) -> Column:
     """Date of the first ten characters of a request interval."""
     return F.try_to_date(F.substring(_c(request_datetime), 1, 10), "yyyy-MM-dd")
+
+
+def add_calendar_months(col, months: int) -> Column:
+    """Shift an instant by calendar months in UTC, clamping the day of month.
+
+    Spark's interval arithmetic on instants follows the session time zone;
+    this works on the UTC date and time of day instead.
+    """
+    us = F.unix_micros(_c(col))
+    day = F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
+    tod = F.pmod(us, F.lit(MICROS_PER_DAY))
+    shifted = F.add_months(day, months)
+    return F.timestamp_micros(F.unix_date(shifted).cast("long") * F.lit(MICROS_PER_DAY) + tod)
