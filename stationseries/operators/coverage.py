@@ -299,7 +299,10 @@ def bad_cells(docs: DataFrame, params=PARAMS) -> DataFrame:
     object, and null for JSON null.
     """
     params = tuple(params)
-    zipped = F.arrays_zip(*[F.col(p) for p in params], *[F.col(f"raw_{p}") for p in params])
+    # Documents decoded on the fast path have no cell texts; their bad
+    # cells are JSON nulls, whose raw value is null.
+    raws = [F.coalesce(F.col(f"raw_{p}"), F.array_repeat(F.lit(None).cast("string"), F.size(p))) for p in params]
+    zipped = F.arrays_zip(*[F.col(p) for p in params], *[r.alias(f"raw_{p}") for r, p in zip(raws, params)])
     exploded = docs.where(F.col("sound") & F.col("bad_value")).select(
         "doc_seq", F.posexplode(zipped).alias("pos", "_cell")
     )

@@ -28,10 +28,21 @@ def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool =
     )
 
 
-def open_imported(spark: SparkSession, tables_dir: str) -> Store:
-    """A shared, day-partitioned import of ``tables_dir`` for read-only use."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+# Bumped whenever the import layout changes, so older imports are not reused.
+IMPORT_LAYOUT = "2"
+
+
+def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False) -> Store:
+    """A shared, day-partitioned import of ``tables_dir`` for read-only use.
+
+    The tables are copied exactly as stored, copies included.  Later calls
+    with the same folder reuse the import as a snapshot; ``refresh=True``
+    imports again into a new folder.
+    """
+    digest = hashlib.sha1(f"{IMPORT_LAYOUT}:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
     root = f"{work_root(spark)}/imported-{digest}"
+    if refresh:
+        root = new_work_dir(spark, f"imported-{digest}")
     store = Store(spark, root)
     try:
         store.readings_version()
@@ -44,4 +55,5 @@ def open_imported(spark: SparkSession, tables_dir: str) -> Store:
         tables.station_locations(spark, tables_dir),
         tables.ten_minute_readings(spark, tables_dir),
         tables.hourly_rollup(spark, tables_dir),
+        distinct_readings=False,
     )

@@ -92,11 +92,13 @@ class Store:
         locations: DataFrame,
         readings: DataFrame | None = None,
         hourly: DataFrame | None = None,
+        distinct_readings: bool = True,
     ) -> "Store":
         """Start a store from existing tables.
 
-        Exact repeated readings are stored once (the readings key is unique
-        in the store); everything else is copied unchanged.
+        By default exact repeated readings are stored once, as the readings
+        key is unique in a store that is loaded; ``distinct_readings=False``
+        copies the table exactly as it is, copies included.
         """
         store = cls(spark, root)
         version = uuid.uuid4().hex
@@ -105,7 +107,9 @@ class Store:
         ).parquet(store.locations_path)
         if readings is None:
             readings = spark.createDataFrame([], S.TEN_MINUTE_READINGS)
-        store._write_readings(readings.dropDuplicates(), f"{root.rstrip('/')}/readings/v={version}", "errorifexists")
+        if distinct_readings:
+            readings = readings.dropDuplicates()
+        store._write_readings(readings, f"{root.rstrip('/')}/readings/v={version}", "errorifexists")
         if hourly is None:
             hourly = spark.createDataFrame([], S.HOURLY_ROLLUP)
         store._write_days(hourly.select(*S.HOURLY_COLUMNS), store.hourly_path, "hour_bucket", "errorifexists")
