@@ -252,9 +252,25 @@ def with_checks(docs: DataFrame, params=PARAMS) -> DataFrame:
     )
 
 
+def spread_documents(responses: DataFrame) -> DataFrame:
+    """Hash-partition responses by ``doc_seq`` when the scan is coarser than the cluster.
+
+    Decoding is the costly step and runs once per input partition; a table
+    landed as a few large row groups would leave most cores idle.  The
+    partitioning by ``doc_seq`` is kept through decoding, so the later
+    one-row-per-document step needs no further shuffle.  Inputs already
+    split finer than the default parallelism are left alone.
+    """
+    spark = responses.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if responses.isStreaming or responses.rdd.getNumPartitions() >= target:
+        return responses
+    return responses.repartition(target, "doc_seq")
+
+
 def validated_documents(responses: DataFrame, params=PARAMS) -> DataFrame:
-    """Parse and check every response row (narrow; copies not yet merged)."""
-    return with_checks(parse_responses(responses, params), params)
+    """Parse and check every response row (copies of a document not yet merged)."""
+    return with_checks(parse_responses(spread_documents(responses), params), params)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

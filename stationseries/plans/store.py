@@ -107,9 +107,13 @@ class Store:
         ).parquet(store.locations_path)
         if readings is None:
             readings = spark.createDataFrame([], S.TEN_MINUTE_READINGS)
-        if distinct_readings:
-            readings = readings.dropDuplicates()
-        store._write_readings(readings, f"{root.rstrip('/')}/readings/v={version}", "errorifexists")
+        store._write_days(
+            readings.select(*S.READING_COLUMNS),
+            f"{root.rstrip('/')}/readings/v={version}",
+            "timestamp",
+            "errorifexists",
+            distinct_key=("location_id", "timestamp") if distinct_readings else None,
+        )
         if hourly is None:
             hourly = spark.createDataFrame([], S.HOURLY_ROLLUP)
         store._write_days(hourly.select(*S.HOURLY_COLUMNS), store.hourly_path, "hour_bucket", "errorifexists")
@@ -185,17 +189,22 @@ class Store:
     def _write_readings(self, rows: DataFrame, path: str, mode: str) -> None:
         self._write_days(rows.select(*S.READING_COLUMNS), path, "timestamp", mode)
 
-    def _write_days(self, rows: DataFrame, path: str, time_col: str, mode: str, dynamic: bool = False) -> None:
+    def _write_days(
+        self, rows: DataFrame, path: str, time_col: str, mode: str, dynamic: bool = False, distinct_key=None
+    ) -> None:
+        """Write rows by UTC day, range-partitioned so a large day spans several files.
+
+        ``distinct_key`` keeps one row per key; the range partitioning
+        already clusters equal keys, so this adds no shuffle.
+        """
         self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         key = "location_id"
         if "day" not in rows.columns:
             rows = rows.withColumn("day", utc_day(time_col))
-        out = (
-            rows.repartitionByRange("day", key, time_col)
-            .sortWithinPartitions("day", key, time_col)
-            .write.mode(mode)
-            .partitionBy("day")
-        )
+        rows = rows.repartitionByRange("day", key, time_col)
+        if distinct_key:
+            rows = rows.dropDuplicates([*distinct_key, "day"])
+        out = rows.sortWithinPartitions("day", key, time_col).write.mode(mode).partitionBy("day")
         if dynamic:
             out = out.option("partitionOverwriteMode", "dynamic")
         out.parquet(path)
