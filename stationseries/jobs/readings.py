@@ -159,3 +159,18 @@ def station_proximity_components(spark: SparkSession, tables_dir: str, radius_km
 
 def near_duplicate_coordinates(spark: SparkSession, tables_dir: str, eps: float = 0.002) -> DataFrame:
     return spatial.near_duplicates(tables.station_locations(spark, tables_dir), eps)
+
+
+def wind_speed_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 24) -> DataFrame:
+    """Next hours' mean wind speed per station, from readings and the stored rollup."""
+    from stationseries.operators import forecast
+
+    history = forecast.hourly_speed_history(_readings(spark, tables_dir), tables.hourly_rollup(spark, tables_dir))
+    return forecast.wind_speed_forecast(history, horizon_hours)
+
+
+def gap_imputation_model(spark: SparkSession, tables_dir: str, max_gap: int = 144) -> DataFrame:
+    """Values for missing ten-minute slots from station history and neighbours."""
+    from stationseries.operators import forecast
+
+    return forecast.impute_gaps(_readings(spark, tables_dir), tables.station_locations(spark, tables_dir), max_gap)

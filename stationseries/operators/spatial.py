@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationseries.functions.geo import EARTH_RADIUS_KM, haversine_km
+from stationseries.functions.geo import EARTH_RADIUS_KM, TIE_DECIMALS, haversine_km
 
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
 
@@ -87,7 +87,8 @@ def nearest_station(stations: DataFrame, start_deg: float = 0.25) -> DataFrame:
         final = size >= 180.0
         pairs = candidate_pairs_for(pending, stations, size)
         d = haversine_km(F.col("x_a"), F.col("y_a"), F.col("x_b"), F.col("y_b"))
-        best = pairs.withColumn("d", d).groupBy("id_a").agg(F.min(F.struct("d", "id_b")).alias("_b"))
+        tie_key = F.round(F.col("d"), TIE_DECIMALS)
+        best = pairs.withColumn("d", d).groupBy("id_a").agg(F.min(F.struct(tie_key.alias("k"), "id_b", "d")).alias("_b"))
         best = best.select(F.col("id_a").alias("id"), F.col("_b.id_b").alias("nearest_id"), F.col("_b.d").alias("distance_km"))
         joined = pending.join(best, "id", "left")
         if final:

@@ -78,14 +78,20 @@ def hourly_wind_vector(readings: DataFrame) -> DataFrame:
         F.avg(F.col("ff_10m_10") * F.cos(rad)).alias("_v"),
         F.count(F.lit(1)).alias("n_readings"),
     )
+    # Sines and cosines of whole degrees are inexact, so opposite winds
+    # leave a residue near 1e-16 m/s and a northerly mean can land just
+    # below 360 degrees; both are rounded away at ``eps``.
+    eps = 1e-9
     speed = F.sqrt(F.col("_u") * F.col("_u") + F.col("_v") * F.col("_v"))
+    speed = F.when(speed < eps * F.greatest(F.lit(1.0), F.col("mean_speed")), F.lit(0.0)).otherwise(speed)
     direction = F.pmod(F.degrees(F.atan2("_u", "_v")), F.lit(360.0))
+    direction = F.when((direction >= 360.0 - eps) | (direction < eps), F.lit(0.0)).otherwise(direction)
     return agg.select(
         "hour_bucket",
         "location_id",
         "mean_speed",
         speed.alias("vector_speed"),
-        F.when(speed != 0, F.when(direction >= 360.0, 0.0).otherwise(direction)).alias("vector_direction"),
+        F.when(speed != 0, direction).alias("vector_direction"),
         "n_readings",
     )
 
