@@ -162,7 +162,9 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
         F.when(F.col("_token") == '"', field(lambda d: d[IDENTIFIER_KEY])).alias("identifier"),
     )
     out = out.withColumn("ts", instants(F.col("t")))
-    return _once(out, [], **{c: F.col(c) for c in out.columns})
+    # Metadata columns pass through the generator untouched, which keeps
+    # the input's partitioning by doc_seq visible to later steps.
+    return _once(out, cols, **{c: F.col(c) for c in out.columns if c not in cols})
 
 
 # Every element of a time axis in the usual ``YYYY-MM-DDTHH:MM:SSZ`` form.
