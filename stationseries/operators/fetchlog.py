@@ -44,12 +44,16 @@ def refetched_station_days(documents: DataFrame) -> DataFrame:
 
 
 def replayed_documents(responses: DataFrame) -> DataFrame:
-    """doc_seq values held by several rows, and whether all copies are equal."""
+    """doc_seq values held by several rows, and whether all copies are equal.
+
+    Copies are found by counting ``doc_seq`` alone (combined map-side);
+    only the rows of repeated documents are then compared whole.
+    """
+    repeated = responses.groupBy("doc_seq").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    copies = responses.join(repeated.select("doc_seq"), "doc_seq", "left_semi")
     row = F.struct(*[F.col(c) for c in responses.columns])
-    per = responses.groupBy("doc_seq").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    return per.where(F.col("n_copies") >= 2).select(
+    per = copies.groupBy("doc_seq").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return per.join(repeated, "doc_seq").select(
         "doc_seq", "n_copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 

@@ -55,7 +55,7 @@ def _station_ids(locations: DataFrame) -> DataFrame:
 
 def unknown_stations(rows: DataFrame, locations: DataFrame, table: str, time_col: str) -> DataFrame:
     """Distinct rows whose ``location_id`` is not a station id, per id."""
-    orphans = rows.dropDuplicates().join(_station_ids(locations), "location_id", "left_anti")
+    orphans = rows.join(_station_ids(locations), "location_id", "left_anti").dropDuplicates()
     return orphans.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(time_col).alias("first_time"), F.max(time_col).alias("last_time")
     ).select(F.lit(table).alias("table_name"), "location_id", "n_rows", "first_time", "last_time")
@@ -68,16 +68,28 @@ def foreign_key_check(readings: DataFrame, hourly: DataFrame, locations: DataFra
 
 
 def day_partition_stats(readings: DataFrame) -> DataFrame:
-    """Rows, distinct rows, stations and load-time extremes per UTC day."""
-    per_key = readings.groupBy(utc_day("timestamp").alias("day"), "location_id", "timestamp").agg(
+    """Rows, distinct rows, stations and load-time extremes per UTC day.
+
+    Rows are clustered once by (day, station); the per-key and per-station
+    steps run inside that partitioning, and only one row per station-day
+    reaches the final grouping by day.
+    """
+    rows = readings.withColumn("day", utc_day("timestamp")).repartition("day", "location_id")
+    per_key = rows.groupBy("day", "location_id", "timestamp").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.min("inserted_at").alias("_first"),
         F.max("inserted_at").alias("_last"),
     )
-    return per_key.groupBy("day").agg(
-        F.sum("_copies").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count_distinct("location_id").alias("n_stations"),
+    per_station = per_key.groupBy("day", "location_id").agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_keys"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+    return per_station.groupBy("day").agg(
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.sum("_keys").cast("long").alias("n_distinct"),
+        F.count(F.lit(1)).alias("n_stations"),
         F.min("_first").alias("first_inserted_at"),
         F.max("_last").alias("last_inserted_at"),
     )

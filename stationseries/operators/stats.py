@@ -163,8 +163,9 @@ def range_flags(readings: DataFrame) -> DataFrame:
         ("nan", F.greatest(*[F.coalesce(F.isnan(p), F.lit(False)) for p in PARAMS])),
     ]
     flags = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
-    rows = readings.dropDuplicates(["location_id", "timestamp"])
-    return rows.select("timestamp", "location_id", flags.alias("flags")).where(F.size("flags") > 0)
+    flagged = readings.select("timestamp", "location_id", flags.alias("flags")).where(F.size("flags") > 0)
+    # Flags depend on the row alone, so copies are dropped among flagged rows only.
+    return flagged.dropDuplicates(["location_id", "timestamp"])
 
 
 def network_hourly(readings: DataFrame, params=PARAMS) -> DataFrame:
