@@ -18,28 +18,29 @@ from stationseries.sources import tables
 
 
 def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool = True) -> Store:
-    """A new store holding the stations, readings and (optionally) rollup of ``tables_dir``."""
-    return Store.create(
-        spark,
-        new_work_dir(spark, label),
-        tables.station_locations(spark, tables_dir),
-        tables.ten_minute_readings(spark, tables_dir),
-        tables.hourly_rollup(spark, tables_dir) if hourly else None,
-    )
+    """A new, writable store holding the tables of ``tables_dir``.
+
+    It is a shallow clone of a shared import in which each reading key is
+    stored once: the readings are inherited, not copied.
+    """
+    base = open_imported(spark, tables_dir, distinct=True)
+    return Store.clone(spark, new_work_dir(spark, label), base, hourly=hourly)
 
 
 # Bumped whenever the import layout changes, so older imports are not reused.
-IMPORT_LAYOUT = "2"
+IMPORT_LAYOUT = "3"
 
 
-def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False) -> Store:
+def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, distinct: bool = False) -> Store:
     """A shared, day-partitioned import of ``tables_dir`` for read-only use.
 
-    The tables are copied exactly as stored, copies included.  Later calls
-    with the same folder reuse the import as a snapshot; ``refresh=True``
-    imports again into a new folder.
+    The tables are copied exactly as stored, copies included, or with each
+    reading key once when ``distinct``.  Later calls with the same folder
+    reuse the import as a snapshot; ``refresh=True`` imports again into a
+    new folder.
     """
-    digest = hashlib.sha1(f"{IMPORT_LAYOUT}:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    kind = "distinct" if distinct else "exact"
+    digest = hashlib.sha1(f"{IMPORT_LAYOUT}:{kind}:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
     root = f"{work_root(spark)}/imported-{digest}"
     if refresh:
         root = new_work_dir(spark, f"imported-{digest}")
@@ -55,5 +56,5 @@ def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False) -
         tables.station_locations(spark, tables_dir),
         tables.ten_minute_readings(spark, tables_dir),
         tables.hourly_rollup(spark, tables_dir),
-        distinct_readings=False,
+        distinct_readings=distinct,
     )

@@ -10,7 +10,9 @@ Layout below ``root``::
 
 Readings are append-only within a version; compaction writes a complete new
 version and only then appends it to the manifest, so readers never see a
-half-written table.  Rows inside day partitions are sorted by
+half-written table.  A version may also inherit the readings folders of
+another store (a shallow clone): they are read, never written, so a clone
+costs no copy of the readings.  Rows inside day partitions are sorted by
 (location_id, timestamp), so Parquet min/max statistics skip row groups for
 station and time filters.
 
@@ -31,7 +33,11 @@ from stationseries import schema as S
 from stationseries.functions.time import day_start, utc_day
 
 _MANIFEST = T.StructType(
-    [T.StructField("version", T.StringType()), T.StructField("created_at", T.TimestampType())]
+    [
+        T.StructField("version", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("inherits", T.ArrayType(T.StringType())),
+    ]
 )
 
 
@@ -72,16 +78,24 @@ class Store:
         return f"{self.root}/manifest"
 
     def readings_path(self) -> str:
-        return f"{self.root}/readings/v={self.readings_version()}"
+        """The folder that receives this store's appends."""
+        return f"{self.root}/readings/v={self._current()['version']}"
+
+    def readings_folders(self) -> list[str]:
+        """Every folder holding readings of the current version."""
+        current = self._current()
+        return [f"{self.root}/readings/v={current['version']}", *(current["inherits"] or [])]
 
     def readings_version(self) -> str:
-        latest = (
+        return self._current()["version"]
+
+    def _current(self):
+        return (
             self.spark.read.schema(_MANIFEST)
             .parquet(self.manifest_path)
             .orderBy(F.col("created_at").desc(), F.col("version").desc())
             .first()
         )
-        return latest["version"]
 
     # -- creation ------------------------------------------------------
     @classmethod
@@ -121,8 +135,28 @@ class Store:
         store._publish(version)
         return store
 
-    def _publish(self, version: str) -> None:
-        row = [(version, dt.datetime.now(dt.timezone.utc))]
+    @classmethod
+    def clone(cls, spark: SparkSession, root: str, source: "Store", hourly: bool = True) -> "Store":
+        """A new store sharing ``source``'s readings without copying them.
+
+        Stations and (optionally) the rollup are copied, as loads and
+        refreshes rewrite them; the readings folders of ``source`` are
+        inherited read-only and new readings go to the clone's own folder.
+        ``source`` must not be written to while clones use it.
+        """
+        store = cls(spark, root)
+        version = uuid.uuid4().hex
+        source.locations().coalesce(1).write.mode("errorifexists").parquet(store.locations_path)
+        rollup = source.hourly() if hourly else spark.createDataFrame([], S.HOURLY_ROLLUP)
+        store._write_days(rollup.select(*S.HOURLY_COLUMNS), store.hourly_path, "hour_bucket", "errorifexists")
+        spark.createDataFrame([], S.REJECTS).write.mode("errorifexists").parquet(store.rejects_path)
+        empty = spark.createDataFrame([], S.TEN_MINUTE_READINGS)
+        store._write_readings(empty, f"{store.root}/readings/v={version}", "errorifexists")
+        store._publish(version, source.readings_folders())
+        return store
+
+    def _publish(self, version: str, inherits: list[str] | None = None) -> None:
+        row = [(version, dt.datetime.now(dt.timezone.utc), list(inherits or []))]
         self.spark.createDataFrame(row, _MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     # -- reads ---------------------------------------------------------
@@ -135,9 +169,14 @@ class Store:
         The bounds are also applied to the ``day`` partition column, so
         only the days in the range are listed and read.
         """
-        path = self.readings_path()
-        df = self.spark.read.schema(_with_day(S.TEN_MINUTE_READINGS)).option("basePath", path).parquet(path)
-        df = _time_range(df, "timestamp", start, end)
+        schema = _with_day(S.TEN_MINUTE_READINGS)
+        parts = []
+        for path in self.readings_folders():
+            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            parts.append(_time_range(df, "timestamp", start, end))
+        df = parts[0]
+        for part in parts[1:]:
+            df = df.unionByName(part)
         return df if with_day else df.drop("day")
 
     def hourly(self, location_id=None, start=None, end=None, with_day: bool = False) -> DataFrame:
