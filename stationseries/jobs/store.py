@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationseries.operators import rollup
 from stationseries.plans import ingest, refresh
 from stationseries.plans.imports import fresh_store, open_imported
-from stationseries.plans.store import write_day_partitions
+from stationseries.plans.store import as_instant, write_day_partitions
 from stationseries.schema import HOURLY_COLUMNS, PARAMS, READING_COLUMNS
 from stationseries.session import new_work_dir
 from stationseries.sources import tables
@@ -115,7 +115,5 @@ def compact_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-20T00:00:00Z") -> DataFrame:
     """Distinct readings loaded at or before ``cutoff``."""
-    from stationseries.plans.store import _as_instant
-
     r = tables.ten_minute_readings(spark, tables_dir)
-    return r.where(F.col("inserted_at") <= F.lit(_as_instant(cutoff))).dropDuplicates(["location_id", "timestamp"])
+    return r.where(F.col("inserted_at") <= F.lit(as_instant(cutoff))).dropDuplicates(["location_id", "timestamp"])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationseries import schema as S
-from stationseries.functions.time import day_start, utc_day
+from stationseries.functions.time import utc_day
 
 _MANIFEST = T.StructType(
     [
@@ -45,7 +45,7 @@ def _with_day(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("day", T.DateType())])
 
 
-def _as_instant(value) -> dt.datetime | None:
+def as_instant(value) -> dt.datetime | None:
     if value is None:
         return None
     if isinstance(value, str):
@@ -255,7 +255,7 @@ def write_day_partitions(spark: SparkSession, rows: DataFrame, path: str, time_c
 
 
 def _time_range(df: DataFrame, col: str, start, end) -> DataFrame:
-    start, end = _as_instant(start), _as_instant(end)
+    start, end = as_instant(start), as_instant(end)
     if start is not None:
         df = df.where(F.col(col) >= F.lit(start)).where(F.col("day") >= F.lit(start.astimezone(dt.timezone.utc).date()))
     if end is not None:
@@ -263,5 +263,3 @@ def _time_range(df: DataFrame, col: str, start, end) -> DataFrame:
         df = df.where(F.col(col) < F.lit(end)).where(F.col("day") <= F.lit(last_day))
     return df
 
-
-__all__ = ["Store", "day_start"]

@@ -93,3 +93,31 @@ def test_upsert_locations_keeps_stored_rows(spark):
     assert sorted(r[0] for r in new) == list(range(top + 1, top + 1 + len(new)))
     assert all(r[2] is None for r in new)
     assert len({(r[3], r[4]) for r in after}) == len(after)
+
+
+def test_station_day_coverage(spark):
+    name = "odd"
+    stations = {(s["x_coordinate"], s["y_coordinate"]): s["id"] for s in tables.station_locations(spark, data_dir(name)).collect()}
+    by_id = {v: k for k, v in stations.items()}
+    fetched = collections.defaultdict(lambda: [0, 0])
+    for seq, r, ident, xy in _accepted(spark, name):
+        day = dt.date.fromisoformat(r["request_datetime"][:10])
+        _, doc = check(r["status"], r["body"])
+        entry = fetched[(xy, day)]
+        entry[0] += 1
+        entry[1] = max(entry[1], len(path(doc, "domain", "axes", "t", "values")))
+    stored = collections.Counter()
+    keys = {(r["location_id"], r["timestamp"]) for r in tables.ten_minute_readings(spark, data_dir(name)).collect()}
+    for loc, ts in keys:
+        if loc in by_id:
+            stored[(by_id[loc], ts.astimezone(UTC).date())] += 1
+    want = {}
+    for key in set(fetched) | set(stored):
+        xy, day = key
+        n_docs, points = fetched.get(key, (0, None))
+        want[(xy, day)] = (stations.get(xy), n_docs, points, stored.get(key, 0))
+    got = {
+        ((r["x_coordinate"], r["y_coordinate"]), r["day"]): (r["location_id"], r["n_documents"], r["max_points"], r["n_stored"])
+        for r in fetchlog.station_day_coverage(spark, data_dir(name)).collect()
+    }
+    assert got == want
