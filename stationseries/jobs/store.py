@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationseries.operators import rollup
 from stationseries.plans import ingest, refresh
-from stationseries.plans.imports import fresh_store, open_imported
+from stationseries.plans.imports import checked_documents, fresh_store, open_imported
 from stationseries.plans.store import as_instant, write_day_partitions
 from stationseries.schema import HOURLY_COLUMNS, PARAMS, READING_COLUMNS
 from stationseries.session import new_work_dir
@@ -19,28 +19,28 @@ DEFAULT_NOW = "2025-02-16T00:00:00Z"
 def ingest_documents(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Load every landed document; return the readings table after the load."""
     store = fresh_store(spark, tables_dir, "ingest", hourly=False)
-    ingest.load(store, tables.api_responses(spark, tables_dir), now=now)
+    ingest.load(store, None, now=now, checked=checked_documents(spark, tables_dir))
     return ingest.readings_with_coordinates(store)
 
 
 def ingest_documents_all_or_nothing(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Load only when no document is rejected; otherwise raise and write nothing."""
     store = fresh_store(spark, tables_dir, "ingest-strict", hourly=False)
-    ingest.load(store, tables.api_responses(spark, tables_dir), now=now, on_reject="fail")
+    ingest.load(store, None, now=now, on_reject="fail", checked=checked_documents(spark, tables_dir))
     return ingest.readings_with_coordinates(store)
 
 
 def upsert_locations(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """The station table after adding the stations of accepted documents."""
     store = fresh_store(spark, tables_dir, "upsert", hourly=False)
-    ingest.load(store, tables.api_responses(spark, tables_dir), now=now)
+    ingest.load(store, None, now=now, checked=checked_documents(spark, tables_dir))
     return store.locations()
 
 
 def insert_new_readings(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Readings of accepted documents not yet stored, with the winning doc_seq and pos."""
     store = fresh_store(spark, tables_dir, "insert-new", hourly=False)
-    result = ingest.load(store, tables.api_responses(spark, tables_dir), now=now)
+    result = ingest.load(store, None, now=now, checked=checked_documents(spark, tables_dir))
     return result.new_readings.select(*READING_COLUMNS, "doc_seq", "pos")
 
 

@@ -58,3 +58,29 @@ def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, d
         tables.hourly_rollup(spark, tables_dir),
         distinct_readings=distinct,
     )
+
+
+def checked_documents(spark: SparkSession, tables_dir: str, refresh: bool = False):
+    """The landed responses of ``tables_dir`` decoded and checked once, then reused.
+
+    One row per ``doc_seq``: request metadata, every check column, the
+    verdict and the typed arrays.  Decoding JSON is the costly step of every
+    document query, so it is done once and persisted below the work root
+    (a snapshot, like :func:`open_imported`; ``refresh=True`` rebuilds it).
+    """
+    from stationseries.operators import coverage
+
+    digest = hashlib.sha1(f"{IMPORT_LAYOUT}:checked:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    path = f"{work_root(spark)}/checked-{digest}"
+    if refresh:
+        path = new_work_dir(spark, f"checked-{digest}")
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    docs = coverage.distinct_documents(coverage.validated_documents(tables.api_responses(spark, tables_dir)))
+    try:
+        docs.write.mode("errorifexists").parquet(path)
+    except AnalysisException:
+        pass
+    return spark.read.parquet(path)
