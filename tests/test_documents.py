@@ -7,7 +7,7 @@ import pytest
 from stationseries.jobs import documents
 from stationseries.sources import tables
 from tests.conftest import data_dir
-from tests.reference import PARAMS, as_float, as_instant, check, first_number, path, same_float
+from tests.rules import PARAMS, as_float, as_instant, check, first_number, path, same_float
 
 
 def _responses(spark, name):

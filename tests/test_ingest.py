@@ -10,7 +10,7 @@ from stationseries.plans import ingest
 from stationseries.plans.imports import fresh_store
 from stationseries.sources import tables
 from tests.conftest import data_dir
-from tests.reference import PARAMS, as_float, as_instant, check, first_number, path, same_float
+from tests.rules import PARAMS, as_float, as_instant, check, first_number, path, same_float
 
 NOW = dt.datetime(2025, 2, 16, tzinfo=dt.timezone.utc)
 

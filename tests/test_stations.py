@@ -7,7 +7,7 @@ from stationseries.jobs import fetchlog, store as store_jobs
 from stationseries.sources import tables
 from tests.compare import duck
 from tests.conftest import data_dir
-from tests.reference import check, first_number, path
+from tests.rules import check, first_number, path
 
 UTC = dt.timezone.utc
 
