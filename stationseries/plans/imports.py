@@ -8,6 +8,7 @@ copy for a job that writes.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -31,6 +32,32 @@ def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool =
 IMPORT_LAYOUT = "3"
 
 
+def _code_digest(*modules) -> str:
+    """Digest of the source files that decide a cached table's contents.
+
+    A snapshot made by other code is never reused: changing the decoding
+    rules or the store layout changes the cache key.
+    """
+    h = hashlib.sha1()
+    for m in modules:
+        h.update(Path(m.__file__).read_bytes())
+    return h.hexdigest()[:12]
+
+
+def _store_code() -> str:
+    from stationseries.plans import store as store_module
+
+    return _code_digest(store_module)
+
+
+def _checks_code() -> str:
+    from stationseries.functions import time as time_module
+    from stationseries.functions import values as values_module
+    from stationseries.operators import coverage
+
+    return _code_digest(coverage, values_module, time_module)
+
+
 def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, distinct: bool = False) -> Store:
     """A shared, day-partitioned import of ``tables_dir`` for read-only use.
 
@@ -40,7 +67,8 @@ def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, d
     new folder.
     """
     kind = "distinct" if distinct else "exact"
-    digest = hashlib.sha1(f"{IMPORT_LAYOUT}:{kind}:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    key = f"{IMPORT_LAYOUT}:{_store_code()}:{kind}:{tables_dir.rstrip('/')}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     root = f"{work_root(spark)}/imported-{digest}"
     if refresh:
         root = new_work_dir(spark, f"imported-{digest}")
@@ -70,7 +98,8 @@ def checked_documents(spark: SparkSession, tables_dir: str, refresh: bool = Fals
     """
     from stationseries.operators import coverage
 
-    digest = hashlib.sha1(f"{IMPORT_LAYOUT}:checked:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    key = f"{IMPORT_LAYOUT}:{_checks_code()}:checked:{tables_dir.rstrip('/')}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     path = f"{work_root(spark)}/checked-{digest}"
     if refresh:
         path = new_work_dir(spark, f"checked-{digest}")
