@@ -58,18 +58,21 @@ def refresh_hourly_range(
     start: str = "2024-10-01T00:00:00Z",
     end: str = "2024-10-19T00:00:00Z",
 ) -> DataFrame:
+    """The rollup after recomputing the whole hours inside ``[start, end)``; other buckets unchanged."""
     store = fresh_store(spark, tables_dir, "refresh-range")
     refresh.refresh_range(store, start, end)
     return store.hourly()
 
 
 def refresh_hourly_policy(spark: SparkSession, tables_dir: str, now: str = "2024-11-10T06:20:00Z") -> DataFrame:
+    """The rollup after the scheduled refresh of the window from one month to twelve hours before ``now``."""
     store = fresh_store(spark, tables_dir, "refresh-policy")
     refresh.refresh_policy(store, now)
     return store.hourly()
 
 
 def refresh_hourly_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rollup after recomputing only the buckets whose reading count changed."""
     store = fresh_store(spark, tables_dir, "refresh-changed")
     refresh.refresh_changed(store)
     return store.hourly()
