@@ -8,6 +8,7 @@ copy for a job that writes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -17,19 +18,8 @@ from stationseries.plans.store import Store
 from stationseries.session import new_work_dir, work_root
 from stationseries.sources import tables
 
-
-def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool = True) -> Store:
-    """A new, writable store holding the tables of ``tables_dir``.
-
-    It is a shallow clone of a shared import in which each reading key is
-    stored once: the readings are inherited, not copied.
-    """
-    base = open_imported(spark, tables_dir, distinct=True)
-    return Store.clone(spark, new_work_dir(spark, label), base, hourly=hourly)
-
-
 # Bumped whenever the import layout changes, so older imports are not reused.
-IMPORT_LAYOUT = "3"
+IMPORT_LAYOUT = "4"
 
 
 def _code_digest(*modules) -> str:
@@ -58,34 +48,59 @@ def _checks_code() -> str:
     return _code_digest(coverage, values_module, time_module)
 
 
+def _completed(spark: SparkSession, base: str) -> str | None:
+    """The folder of a finished build below ``base``, if any.
+
+    Builds go to ``base/attempt-<id>/`` and write ``done/`` last, so an
+    attempt cut short by a failure is never picked up.
+    """
+    try:
+        marks = spark.read.text(f"{base}/attempt-*/done").inputFiles()
+    except AnalysisException:
+        return None
+    if not marks:
+        return None
+    return sorted(marks)[0].split("/done/")[0]
+
+
+def _mark_done(spark: SparkSession, attempt: str) -> None:
+    spark.createDataFrame([("done",)], "status string").coalesce(1).write.text(f"{attempt}/done")
+
+
+def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool = True) -> Store:
+    """A new, writable store holding the tables of ``tables_dir``.
+
+    It is a shallow clone of a shared import in which each reading key is
+    stored once: the readings are inherited, not copied.
+    """
+    base = open_imported(spark, tables_dir, distinct=True)
+    return Store.clone(spark, new_work_dir(spark, label), base, hourly=hourly)
+
+
 def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, distinct: bool = False) -> Store:
     """A shared, day-partitioned import of ``tables_dir`` for read-only use.
 
     The tables are copied exactly as stored, copies included, or with each
     reading key once when ``distinct``.  Later calls with the same folder
-    reuse the import as a snapshot; ``refresh=True`` imports again into a
-    new folder.
+    reuse the import as a snapshot; ``refresh=True`` imports again.
     """
     kind = "distinct" if distinct else "exact"
     key = f"{IMPORT_LAYOUT}:{_store_code()}:{kind}:{tables_dir.rstrip('/')}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    root = f"{work_root(spark)}/imported-{digest}"
-    if refresh:
-        root = new_work_dir(spark, f"imported-{digest}")
-    store = Store(spark, root)
-    try:
-        store.readings_version()
-        return store
-    except AnalysisException:
-        pass
-    return Store.create(
+    base = f"{work_root(spark)}/imported-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    done = None if refresh else _completed(spark, base)
+    if done is not None:
+        return Store(spark, f"{done}/store")
+    attempt = f"{base}/attempt-{uuid.uuid4().hex}"
+    store = Store.create(
         spark,
-        root,
+        f"{attempt}/store",
         tables.station_locations(spark, tables_dir),
         tables.ten_minute_readings(spark, tables_dir),
         tables.hourly_rollup(spark, tables_dir),
         distinct_readings=distinct,
     )
+    _mark_done(spark, attempt)
+    return store
 
 
 def checked_documents(spark: SparkSession, tables_dir: str, refresh: bool = False):
@@ -99,17 +114,12 @@ def checked_documents(spark: SparkSession, tables_dir: str, refresh: bool = Fals
     from stationseries.operators import coverage
 
     key = f"{IMPORT_LAYOUT}:{_checks_code()}:checked:{tables_dir.rstrip('/')}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    path = f"{work_root(spark)}/checked-{digest}"
-    if refresh:
-        path = new_work_dir(spark, f"checked-{digest}")
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    docs = coverage.distinct_documents(coverage.validated_documents(tables.api_responses(spark, tables_dir)))
-    try:
-        docs.write.mode("errorifexists").parquet(path)
-    except AnalysisException:
-        pass
-    return spark.read.parquet(path)
+    base = f"{work_root(spark)}/checked-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    done = None if refresh else _completed(spark, base)
+    if done is None:
+        attempt = f"{base}/attempt-{uuid.uuid4().hex}"
+        docs = coverage.distinct_documents(coverage.validated_documents(tables.api_responses(spark, tables_dir)))
+        docs.write.parquet(f"{attempt}/data")
+        _mark_done(spark, attempt)
+        done = attempt
+    return spark.read.parquet(f"{done}/data")
