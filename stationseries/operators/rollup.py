@@ -97,12 +97,6 @@ def policy_window(now, start_offset_months: int = 1, end_offset=dt.timedelta(hou
     return minus_months(now, start_offset_months), now - end_offset
 
 
-def touched_days(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
-    """UTC dates that hold some hour of ``[start, end)``."""
-    first, last = start.date(), (end - dt.timedelta(microseconds=1)).date()
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
 def in_window(col: str, start: dt.datetime, end: dt.datetime):
     return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
 

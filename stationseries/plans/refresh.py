@@ -35,11 +35,17 @@ def refresh_range(store: Store, start, end) -> tuple[dt.datetime, dt.datetime]:
     no whole hour raises before anything is written.
     """
     s, e = rollup.align_window(start, end)
-    days = rollup.touched_days(s, e)
-    first, last = days[0], days[-1]
+    first, last = s.date(), (e - dt.timedelta(microseconds=1)).date()
     stored = store.hourly(with_day=True).where(F.col("day").between(F.lit(first), F.lit(last)))
     readings = store.readings(s, e)
     content = _land(store, rollup.refreshed_range(stored.drop("day"), readings, s, e), "hourly-range")
+    # Only days that hold stored buckets need replacing; days that gain
+    # buckets receive them with the content.  Both come from the data, not
+    # from the calendar span of the window.
+    stored_days = stored.select("day").distinct()
+    if not has_at_most(stored_days, MAX_REWRITE_DAYS):
+        raise RuntimeError("too many stored days for one refresh; refresh a shorter range")
+    days = sorted(r["day"] for r in stored_days.collect())
     store.overwrite_hourly_days(content, days)
     return s, e
 

@@ -212,11 +212,11 @@ class Store:
         return version
 
     def overwrite_hourly_days(self, rows: DataFrame, days: list[dt.date]) -> None:
-        """Replace the day partitions ``days`` with ``rows`` (all inside them).
+        """Replace the day partitions of ``rows`` and of ``days`` with ``rows``.
 
-        Every listed day also receives one marker row whose keys are null,
-        so a day left without buckets is still replaced; readers skip
-        marker rows.
+        ``days`` lists stored days that must be replaced even if ``rows``
+        holds nothing for them; each receives one marker row whose keys are
+        null, so it is still overwritten.  Readers skip marker rows.
         """
         markers = self.spark.createDataFrame([(d,) for d in days], "day date")
         for c in S.HOURLY_ROLLUP.fields:
