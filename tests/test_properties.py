@@ -59,3 +59,33 @@ def test_partition_count_changes_nothing(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(tuple(str(v) for v in r) for r in a) == sorted(tuple(str(v) for v in r) for r in b)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        readings.daily_rollup,
+        readings.hourly_extremes,
+        readings.frost_hours,
+        readings.reading_gaps,
+        readings.temperature_normals_anomaly,
+        documents.reject_summary,
+    ],
+)
+def test_session_time_zone_changes_nothing(spark, job):
+    from stationseries.jobs import fetchlog
+
+    name = "sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = job(spark, data_dir(name)).collect()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        b = job(spark, data_dir(name)).collect()
+        c = fetchlog.request_plan(spark, data_dir(name)).collect()
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        d = fetchlog.request_plan(spark, data_dir(name)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(tuple(str(v) for v in r) for r in a) == sorted(tuple(str(v) for v in r) for r in b)
+    assert sorted(map(tuple, c)) == sorted(map(tuple, d))
