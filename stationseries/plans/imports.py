@@ -7,12 +7,14 @@ copy for a job that writes.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from stationseries.plans.store import Store
 from stationseries.session import new_work_dir, work_root
@@ -49,22 +51,24 @@ def _checks_code() -> str:
 
 
 def _completed(spark: SparkSession, base: str) -> str | None:
-    """The folder of a finished build below ``base``, if any.
+    """The folder of the newest finished build below ``base``, if any.
 
-    Builds go to ``base/attempt-<id>/`` and write ``done/`` last, so an
-    attempt cut short by a failure is never picked up.
+    Builds go to ``base/attempt-<id>/`` and write ``done/`` (holding their
+    finish time) last, so an attempt cut short by a failure is never picked.
     """
     try:
-        marks = spark.read.text(f"{base}/attempt-*/done").inputFiles()
+        marks = spark.read.text(f"{base}/attempt-*/done").select(F.input_file_name().alias("file"), "value")
+        newest = marks.orderBy(F.col("value").desc(), F.col("file").desc()).first()
     except AnalysisException:
         return None
-    if not marks:
+    if newest is None:
         return None
-    return sorted(marks)[0].split("/done/")[0]
+    return newest["file"].split("/done/")[0]
 
 
 def _mark_done(spark: SparkSession, attempt: str) -> None:
-    spark.createDataFrame([("done",)], "status string").coalesce(1).write.text(f"{attempt}/done")
+    finished = dt.datetime.now(dt.timezone.utc).isoformat()
+    spark.createDataFrame([(finished,)], "value string").coalesce(1).write.text(f"{attempt}/done")
 
 
 def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool = True) -> Store:
