@@ -39,9 +39,9 @@ def upsert_locations(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NO
 
 def insert_new_readings(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Readings of accepted documents not yet stored, with the winning doc_seq and pos."""
-    store = fresh_store(spark, tables_dir, "insert-new", hourly=False)
-    result = ingest.load(store, None, now=now, checked=checked_documents(spark, tables_dir))
-    return result.new_readings.select(*READING_COLUMNS, "doc_seq", "pos")
+    store = open_imported(spark, tables_dir, distinct=True)
+    _, fresh = ingest.plan_load(store, checked_documents(spark, tables_dir), now=now)
+    return fresh.select(*READING_COLUMNS, "doc_seq", "pos")
 
 
 def hourly_averages_full(spark: SparkSession, tables_dir: str) -> DataFrame:

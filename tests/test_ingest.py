@@ -114,3 +114,12 @@ def test_all_or_nothing_loads_a_clean_batch(spark):
     a = ingest.readings_with_coordinates(strict)
     b = ingest.readings_with_coordinates(relaxed)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_insert_new_readings_equals_what_a_load_appends(spark):
+    name = "odd"
+    _, new_readings = expected_load(spark, name)
+    got = store_jobs.insert_new_readings(spark, data_dir(name), now="2025-02-16T00:00:00Z").collect()
+    assert {(r["timestamp"].astimezone(dt.timezone.utc), r["location_id"]): (r["doc_seq"], r["pos"]) for r in got} == {
+        k: (v[0], v[1]) for k, v in new_readings.items()
+    }
