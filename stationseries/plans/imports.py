@@ -37,17 +37,21 @@ def _code_digest(*modules) -> str:
 
 
 def _store_code() -> str:
+    import sys
+
     from stationseries.plans import store as store_module
 
-    return _code_digest(store_module)
+    return _code_digest(store_module, sys.modules[__name__])
 
 
 def _checks_code() -> str:
     from stationseries.functions import time as time_module
     from stationseries.functions import values as values_module
+    import sys
+
     from stationseries.operators import coverage
 
-    return _code_digest(coverage, values_module, time_module)
+    return _code_digest(coverage, values_module, time_module, sys.modules[__name__])
 
 
 def _completed(spark: SparkSession, base: str) -> str | None:
@@ -112,18 +116,38 @@ def checked_documents(spark: SparkSession, tables_dir: str, refresh: bool = Fals
 
     One row per ``doc_seq``: request metadata, every check column, the
     verdict and the typed arrays.  Decoding JSON is the costly step of every
-    document query, so it is done once and persisted below the work root
-    (a snapshot, like :func:`open_imported`; ``refresh=True`` rebuilds it).
+    document query, so it is done once and persisted below the work root.
+    The build records the response files it read; files that land later are
+    decoded on their own and their new ``doc_seq`` values appended, and a
+    file that disappeared (rewritten table) triggers a rebuild, as does
+    ``refresh=True``.  One writer at a time.
     """
     from stationseries.operators import coverage
 
     key = f"{IMPORT_LAYOUT}:{_checks_code()}:checked:{tables_dir.rstrip('/')}"
     base = f"{work_root(spark)}/checked-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    responses = tables.api_responses(spark, tables_dir)
+    current = set(responses.inputFiles())
     done = None if refresh else _completed(spark, base)
+    if done is not None:
+        try:
+            recorded = {r["value"] for r in spark.read.text(f"{done}/files").collect()}
+        except AnalysisException:
+            recorded = None
+        if recorded is None or not recorded <= current:
+            done = None
+        elif current - recorded:
+            added = sorted(current - recorded)
+            landed = spark.read.schema(responses.schema).parquet(*added)
+            known = spark.read.parquet(f"{done}/data").select("doc_seq")
+            fresh = coverage.distinct_documents(coverage.validated_documents(landed)).join(known, "doc_seq", "left_anti")
+            fresh.write.mode("append").parquet(f"{done}/data")
+            spark.createDataFrame([(f,) for f in added], "value string").coalesce(1).write.mode("append").text(f"{done}/files")
     if done is None:
         attempt = f"{base}/attempt-{uuid.uuid4().hex}"
-        docs = coverage.distinct_documents(coverage.validated_documents(tables.api_responses(spark, tables_dir)))
+        docs = coverage.distinct_documents(coverage.validated_documents(responses))
         docs.write.parquet(f"{attempt}/data")
+        spark.createDataFrame([(f,) for f in sorted(current)], "value string").coalesce(1).write.text(f"{attempt}/files")
         _mark_done(spark, attempt)
         done = attempt
     return spark.read.parquet(f"{done}/data")

@@ -107,3 +107,23 @@ def test_bad_value_report_lists_every_bad_cell(spark):
                         expected.add((seq, pos, p))
     got = {(r["doc_seq"], r["pos"], r["parameter"]) for r in documents.bad_value_report(spark, data_dir(name)).collect()}
     assert got == expected
+
+
+def test_checked_documents_pick_up_files_landed_later(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from stationseries.plans.imports import checked_documents
+
+    responses = tables.api_responses(spark, data_dir("sf0.01"))
+    middle = responses.approxQuantile("doc_seq", [0.5], 0.0)[0]
+    folder = tmp_path / "tables"
+    target = str(folder / "api_responses.parquet")
+    responses.where(F.col("doc_seq") <= middle).coalesce(1).write.parquet(target)
+    first = checked_documents(spark, str(folder)).count()
+    # A second file lands, repeating one earlier document as a copy.
+    later = responses.where((F.col("doc_seq") > middle) | (F.col("doc_seq") == F.lit(middle)))
+    later.coalesce(1).write.mode("append").parquet(target)
+    again = checked_documents(spark, str(folder))
+    assert again.count() == responses.select("doc_seq").distinct().count()
+    assert again.select("doc_seq").distinct().count() == again.count()
+    assert first < again.count()
