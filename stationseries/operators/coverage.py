@@ -255,19 +255,18 @@ def with_checks(docs: DataFrame, params=PARAMS) -> DataFrame:
 
 
 def spread_documents(responses: DataFrame) -> DataFrame:
-    """Hash-partition responses by ``doc_seq`` when the scan is coarser than the cluster.
-
-    Decoding is the costly step and runs once per input partition; a table
-    landed as a few large row groups would leave most cores idle.  The
-    partitioning by ``doc_seq`` is kept through decoding, so the later
-    one-row-per-document step needs no further shuffle.  Inputs already
-    split finer than the default parallelism are left alone.
+    """Hash-partition batch responses by ``doc_seq`` before decoding.
+
+    Every batch use of the decoded documents keeps one row per ``doc_seq``,
+    which needs this shuffle anyway; doing it first moves raw bodies
+    (about the size of the decoded arrays) and spreads the costly decoding
+    over all shuffle partitions, however few and large the input files
+    are.  The partitioning survives decoding, so the one-row-per-document
+    step adds no second shuffle.  Streams are left alone.
     """
-    spark = responses.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if responses.isStreaming or responses.rdd.getNumPartitions() >= target:
+    if responses.isStreaming:
         return responses
-    return responses.repartition(target, "doc_seq")
+    return responses.repartition("doc_seq")
 
 
 def validated_documents(responses: DataFrame, params=PARAMS) -> DataFrame:
