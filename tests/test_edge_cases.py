@@ -199,3 +199,49 @@ def test_neighbour_outlier_found(spark, tmp_path):
     assert [(r["location_id"], r["n_neighbours"]) for r in got.collect()] == [(5, 4)]
     expected = duck(str(root), oracle.sql_text("neighbor_outliers"))
     assert_same_rows(rows_of_spark(got), rows_of_duck(expected, got.columns))
+
+
+def _base_store(spark, folder, label):
+    from stationseries.plans import ingest
+
+    st = fresh_store(spark, folder, label)
+    base = spark.read.schema(S.API_RESPONSES).parquet(f"{folder}/api_responses.parquet").where("doc_seq = 1")
+    ingest.load(st, base, now="2025-02-18T07:00:00Z")
+    return st
+
+
+def _buckets(st):
+    return {r["hour_bucket"].astimezone(UTC).hour: r for r in st.hourly(8).collect()}
+
+
+def test_late_correction_waits_for_the_next_refresh(spark, folder):
+    from stationseries.plans import ingest
+
+    st = _base_store(spark, folder, "edge-late")
+    refresh.refresh_range(st, "2025-02-17T00:00:00Z", "2025-02-18T00:00:00Z")
+    assert _buckets(st)[0]["ff_10m_10"] == 2.5
+    # A made-up later document adds 00:20 with a wind speed of 7.0.
+    late = variant(lambda d: (
+        d["domain"]["axes"]["t"].update(values=["2025-02-17T00:20:00Z"]),
+        [d["ranges"][p].update(values=[d["ranges"][p]["values"][0]]) for p in S.PARAMS],
+        d["ranges"]["ff_10m_10"].update(values=[7.0]),
+    ))
+    fetched = dt.datetime(2025, 2, 18, 8, 0, tzinfo=UTC)
+    rows = [(40, "06260", "2025-02-17T00:00:00Z/2025-02-18T00:00:00Z", 200, fetched, late)]
+    ingest.load(st, spark.createDataFrame(rows, S.API_RESPONSES), now="2025-02-18T08:00:00Z")
+    assert _buckets(st)[0]["ff_10m_10"] == 2.5
+    assert refresh.refresh_changed(st) == 1
+    assert _buckets(st)[0]["ff_10m_10"] == 4.0
+    assert _buckets(st)[0]["n_readings"] == 3
+
+
+@pytest.mark.parametrize(
+    "now, hours",
+    [("2025-02-17T13:30:00Z", {0}), ("2025-03-17T00:30:00Z", {1}), ("2025-04-01T00:00:00Z", set())],
+)
+def test_policy_window_cases(spark, folder, now, hours):
+    st = _base_store(spark, folder, "edge-policy")
+    refresh.refresh_policy(st, now)
+    assert set(_buckets(st)) == hours
+    refresh.refresh_range(st, "2025-02-17T00:00:00Z", "2025-02-18T00:00:00Z")
+    assert set(_buckets(st)) == {0, 1}
