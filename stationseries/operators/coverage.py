@@ -145,6 +145,7 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
 
     def field(get):
         return F.when(F.col("json_ok"), F.when(use_text, get(F.col("_text"))).otherwise(get(F.col("_fast"))))
+
     measures = []
     for p in params:
         typed = F.col("_fast")["ranges"][p]["values"]
