@@ -56,15 +56,15 @@ JSON_OPTIONS = {
 def coverage_schema(params=PARAMS, cell_type: T.DataType = T.DoubleType()) -> T.StructType:
     """Only the paths the checks read.
 
-    Times are text.  Measure cells use ``cell_type``: doubles for the fast
-    path, text for documents with a cell that is not a JSON number (one
-    such cell makes the whole double array unreadable).  Coordinates are
-    doubles, so a string coordinate is not a number.  A field of the wrong
-    type comes back null on its own and leaves its siblings intact.
+    Times are text.  Measure cells and coordinates use ``cell_type``:
+    doubles for the fast path, text for documents with an element that is
+    not a JSON number (one such element makes the whole double array
+    unreadable).  A field of the wrong type comes back null on its own and
+    leaves its siblings intact.
     """
     text_values = T.StructType([T.StructField("values", T.ArrayType(T.StringType()))])
     cell_values = T.StructType([T.StructField("values", T.ArrayType(cell_type))])
-    number_values = T.StructType([T.StructField("values", T.ArrayType(T.DoubleType()))])
+    number_values = T.StructType([T.StructField("values", T.ArrayType(cell_type))])
     axes = T.StructType(
         [
             T.StructField("x", number_values),
@@ -96,6 +96,11 @@ _SHELL_SCHEMA = T.StructType(
 # First character of the identifier's value in the raw text: a quote means
 # a JSON string, anything else (digit, t/f, n, [ or {) is not one.
 _IDENTIFIER_TOKEN = r'"inspiregloss:Identifier"\s*:\s*(\S)'
+# First character of the first x or y value in the raw text; on the text
+# path it tells a JSON number (digit, minus, bare NaN or Infinity) from a
+# string with the same text.
+_COORD_TOKEN = r'"{axis}"\s*:\s*\{{[^{{}}]*?"values"\s*:\s*\[\s*(\S)'
+_NUMBER_START = "^[-0-9NI]$"
 
 
 def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
@@ -130,7 +135,13 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
     df = _once(responses, [*cols, "body"], _fast=fast, _token=F.regexp_extract(body, _IDENTIFIER_TOKEN, 1))
     conflict = F.col("_fast").isNotNull() & F.col("_fast")[CORRUPT].isNotNull()
     text = F.when(conflict, F.from_json(body, coverage_schema(params, T.StringType()), JSON_OPTIONS))
-    df = _once(df, [*cols, "body", "_fast", "_token"], _text=text)
+    df = _once(
+        df,
+        [*cols, "body", "_fast", "_token"],
+        _text=text,
+        _x_token=F.when(conflict, F.regexp_extract(body, _COORD_TOKEN.format(axis="x"), 1)),
+        _y_token=F.when(conflict, F.regexp_extract(body, _COORD_TOKEN.format(axis="y"), 1)),
+    )
     shell = F.from_json(body, _SHELL_SCHEMA, JSON_OPTIONS)
     closes = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
     structurally = (
@@ -140,12 +151,18 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
         .otherwise(shell.isNotNull() & shell[CORRUPT].isNull())
     )
     ok = F.when(F.col("status") < 300, F.coalesce(body.isNotNull() & closes & structurally, F.lit(False)))
-    df = _once(df, [*cols, "_fast", "_token", "_text"], json_ok=ok)
+    df = _once(df, [*cols, "_fast", "_token", "_text", "_x_token", "_y_token"], json_ok=ok)
     use_text = F.col("_text").isNotNull()
 
     def field(get):
         return F.when(F.col("json_ok"), F.when(use_text, get(F.col("_text"))).otherwise(get(F.col("_fast"))))
 
+    def coordinate(axis):
+        typed = F.get(F.col("_fast")["domain"]["axes"][axis]["values"], 0)
+        first = F.get(F.col("_text")["domain"]["axes"][axis]["values"], 0)
+        number = F.when(F.col(f"_{axis}_token").rlike(_NUMBER_START), float_cell(first))
+        return F.when(F.col("json_ok"), F.when(use_text, number).otherwise(typed))
+
     measures = []
     for p in params:
         typed = F.col("_fast")["ranges"][p]["values"]
@@ -158,8 +175,8 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
         "json_ok",
         field(lambda d: d["domain"]["axes"]["t"]["values"]).alias("t"),
         *measures,
-        F.get(field(lambda d: d["domain"]["axes"]["x"]["values"]), 0).alias("x"),
-        F.get(field(lambda d: d["domain"]["axes"]["y"]["values"]), 0).alias("y"),
+        coordinate("x").alias("x"),
+        coordinate("y").alias("y"),
         F.when(F.col("_token") == '"', field(lambda d: d[IDENTIFIER_KEY])).alias("identifier"),
     )
     out = out.withColumn("ts", instants(F.col("t")))

@@ -106,6 +106,7 @@ SECOND = variant(lambda d: (
     d["domain"]["axes"]["t"].update(values=["2025-02-17T01:00:00+01:00", "2025-02-17T00:50:00Z", "2025-02-17T01:03:00Z"]),
 ))
 CASES.append((32, 200, SECOND, None))
+CASES.append((33, 200, variant(_set(["domain", "axes", "x", "values"], [5.18, "s"])), None))
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +151,7 @@ def test_cell_values(spark, folder):
 def test_locations(spark, folder):
     loc = {r["doc_seq"]: r for r in documents.extract_locations(spark, folder).collect()}
     assert loc[32]["x_coordinate"] == 5.1800001
+    assert loc[33]["x_coordinate"] == 5.18 and loc[33]["location_ok"] is True
     assert loc[26]["location_ok"] is False and loc[27]["x_coordinate"] is None
     assert loc[29]["knmi_id"] is None and loc[1]["knmi_id"] == "06260"
 
