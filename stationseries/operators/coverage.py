@@ -103,6 +103,25 @@ _COORD_TOKEN = r'"{axis}"\s*:\s*\{{[^{{}}]*?"values"\s*:\s*\[\s*(\S)'
 _NUMBER_START = "^[-0-9NI]$"
 
 
+# A JSON string literal, matched possessively so long texts cannot backtrack.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# A closing bracket directly followed by the start of another value.
+_VALUE_AFTER_CLOSE = r"[}\]]\s*[\[{\"0-9tfnNI-]"
+
+
+def single_value(body: Column) -> Column:
+    """False when text follows the first JSON value.
+
+    Spark's reader stops after the first value, so trailing text is found
+    here: with string literals blanked out, one object has as many opening
+    as closing braces, and no value ever follows a closing bracket directly.
+    """
+    bare = F.regexp_replace(body, _STRING_LITERAL, '""')
+    opens = F.length(bare) - F.length(F.regexp_replace(bare, r"\{", ""))
+    closes = F.length(bare) - F.length(F.regexp_replace(bare, r"\}", ""))
+    return (opens == closes) & ~bare.rlike(_VALUE_AFTER_CLOSE)
+
+
 def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     """Evaluate ``exprs`` once per row behind a generator.
 
@@ -143,7 +162,7 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
         _y_token=F.when(conflict, F.regexp_extract(body, _COORD_TOKEN.format(axis="y"), 1)),
     )
     shell = F.from_json(body, _SHELL_SCHEMA, JSON_OPTIONS)
-    closes = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    closes = F.rtrim(body, F.lit(" \t\r\n")).endswith("}") & single_value(body)
     structurally = (
         F.when(F.col("_fast").isNull(), F.lit(False))
         .when(F.col("_fast")[CORRUPT].isNull(), F.lit(True))

@@ -107,6 +107,9 @@ SECOND = variant(lambda d: (
 ))
 CASES.append((32, 200, SECOND, None))
 CASES.append((33, 200, variant(_set(["domain", "axes", "x", "values"], [5.18, "s"])), None))
+CASES.append((34, 200, GOOD + ' {"another": "object"}', "malformed_json"))
+CASES.append((35, 200, GOOD + "}", "malformed_json"))
+CASES.append((36, 200, variant(_set(["inspiregloss:Identifier"], "06260 } { [")), None))
 
 
 @pytest.fixture(scope="module")
