@@ -208,4 +208,4 @@ def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, ove
 
     A row without a ``doc_id`` stays.
     """
-    return docs.join(leaked_items(docs, items, threshold, overlap).select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(leaked_items(docs, items, threshold, overlap).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

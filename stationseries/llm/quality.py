@@ -123,4 +123,4 @@ def without_poor(docs: DataFrame, labels: DataFrame, learn_from: Column | str =
     A row without a ``doc_id`` stays.
     """
     poor = score_quality(docs, labels, learn_from).where(F.col("score") < least)
-    return docs.join(poor.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(poor.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -58,8 +58,10 @@ def measure(docs: DataFrame) -> DataFrame:
         F.array_remove(F.split("plain", " "), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
-    windows = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW))))
-    hashed = split.withColumn("windows", F.when(F.size("words") >= WINDOW, windows))
+    # A window is one struct of its words' hashes, from shifted copies of the array laid side by side.
+    shifted = (F.slice("hashes", k + 1, F.size("hashes") - (WINDOW - 1)).alias(f"w{k}") for k in range(WINDOW))
+    windows = F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(w))
+    hashed = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("windows", F.when(F.size("words") >= WINDOW, windows))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     # Only texts with a repeated window pay for sorting their windows.
     placed = hashed.withColumn("sorted", F.when(repeats, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))

@@ -142,4 +142,4 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) ->
     stays, as nothing tells it from others.
     """
     gone = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone.distinct(), "doc_id", "left_anti")
+    return docs.join(gone.distinct(), "doc_id", "left_anti").select(docs.columns)
