@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ from stationseries.llm.text import pieces
 
 INDEX = "doc_id long, file string, file_number int, offset long, length long, width int, start_in_file long, n_tokens long"
 #: Encoded words that a task remembers, and the longest of them.
-REMEMBERED, LONGEST = 500_000, 48
+REMEMBERED, LONGEST = 1_000_000, 64
+#: Words encoded as one text, and bytes of text encoded at once.
+TOGETHER, PIECE_BYTES = 256, 2 << 20
 _NEXT_WORD = re.compile(r" (?=\S)")
 _GAP = re.compile(r" (?:\s|$)")
 
@@ -74,29 +77,56 @@ class Encoder:
         split = str(self.tokenizer.pre_tokenizer)
         self.exact_words = split.startswith("ByteLevel(") and "add_prefix_space=False" in split and "use_regex=True" in split and self.tokenizer.normalizer is None
         self.seen: dict[str, bytes] = {}
+        #: Ids of tokens that start with a space, written as this letter in byte-level vocabularies.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words, each with a space before it.
+
+        Many go through the tokenizer as one text, which is faster; a token
+        that starts with a space then starts a word.
+        """
+        parts = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([" " + " ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) != len(part) or starts[0]:
+                self.seen.update(zip(part, self._ids([" " + w for w in part])))
+                continue
+            packed, cuts = ids.tobytes(), [*(starts * self.width).tolist(), len(ids) * self.width]
+            self.seen.update(zip(part, (packed[a:b] for a, b in pairwise(cuts))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         if not self.exact_words:
             return self._ids(texts)
         # Words but the first of a text stand for themselves with the space before them.
         split = [t.split(" ") if not _GAP.search(t) else _NEXT_WORD.split(t) for t in texts]
-        new = {w for ws in split for w in ws[1:] if w not in self.seen}
+        flat = list(chain.from_iterable(split))
+        ends = list(accumulate(map(len, split)))
+        begins = [0, *ends[:-1]]
+        packed = list(map(self.seen.get, flat))
+        for i, ids in zip(begins, self._ids([ws[0] for ws in split])):
+            packed[i] = ids
+        missing = [i for i, ids in enumerate(packed) if ids is None]
+        new = {flat[i] for i in missing}
         if len(self.seen) + len(new) > REMEMBERED:
             self.seen = {}
-            new = {w for ws in split for w in ws[1:]}
-        order = list(new)
-        self.seen.update(zip(order, self._ids([" " + w for w in order])))
-        firsts = self._ids([ws[0] for ws in split])
-        ids = [b"".join([first, *map(self.seen.__getitem__, ws[1:])]) for first, ws in zip(firsts, split)]
-        for w in order:
-            if len(w) > LONGEST:
-                del self.seen[w]
-        return ids
+        # Words with inner spaces are runs of several and are encoded alone.
+        plain = [w for w in new if " " not in w and len(w) <= LONGEST]
+        self._learn(plain)
+        other = list(new.difference(plain))
+        self.seen.update(zip(other, self._ids([" " + w for w in other])))
+        for i in missing:
+            packed[i] = self.seen[flat[i]]
+        for w in other:
+            del self.seen[w]
+        return [b"".join(packed[a:b]) for a, b in zip(begins, ends)]
 
 
 @lru_cache(maxsize=1)
@@ -126,7 +156,7 @@ def write_records(docs: DataFrame, tokenizer_path: str, out_dir: str, end_id: in
         store.create_dir(f"{root}/records", recursive=True)
         offset = start = 0
         with store.open_output_stream(f"{root}/records/{name}") as out:
-            for piece in pieces(batches):
+            for piece in pieces(batches, max_bytes=PIECE_BYTES):
                 rows = []
                 for ids in own.encode([t or "" for t in piece.column("text").to_pylist()]):
                     ids += end
