@@ -16,11 +16,6 @@ from stationseries.functions.values import usable
 from stationseries.operators import series, spatial
 from stationseries.operators.rollup import hourly_averages
 from stationseries.schema import PARAMS
-from stationseries.session import BROADCAST_MAX_ROWS, has_at_most
-
-
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if has_at_most(df, BROADCAST_MAX_ROWS) else df
 
 
 def hourly_speed_history(readings: DataFrame, stored_hourly: DataFrame | None = None) -> DataFrame:
@@ -54,14 +49,14 @@ def wind_speed_forecast(history: DataFrame, horizon_hours: int = 24, as_of=None)
         h = h.where(F.col("hour_bucket") < F.lit(cutoff))
     h = h.withColumn("hod", utc_hour_of_day("hour_bucket"))
     clim = h.groupBy("location_id", "hod").agg(F.avg("speed").alias("clim"))
-    clim_b = _small(clim)
+    clim_b = clim
     anom = h.join(clim_b, ["location_id", "hod"]).withColumn("a", F.col("speed") - F.col("clim"))
     prev = anom.select(
         "location_id", add_micros("hour_bucket", F.lit(MICROS_PER_HOUR)).alias("hour_bucket"), F.col("a").alias("a_prev")
     )
     pairs = anom.join(prev, ["location_id", "hour_bucket"])
     phi = pairs.groupBy("location_id").agg(
-        (F.sum(F.col("a") * F.col("a_prev")) / F.sum(F.col("a_prev") * F.col("a_prev"))).alias("phi")
+        F.try_divide(F.sum(F.col("a") * F.col("a_prev")), F.sum(F.col("a_prev") * F.col("a_prev"))).alias("phi")
     )
     phi = phi.select("location_id", F.coalesce(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), "phi")), F.lit(0.0)).alias("phi"))
     last = anom.groupBy("location_id").agg(F.max(F.struct("hour_bucket", "a")).alias("_l")).select(
@@ -113,7 +108,7 @@ def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int = 144, ra
     normals = base.groupBy("location_id", "hod").agg(
         *[F.avg(F.when(usable(p), F.col(p))).alias(f"n_{p}") for p in LINEAR_MEASURES]
     )
-    normals_b = _small(normals)
+    normals_b = normals
     anomalies = base.join(normals_b, ["location_id", "hod"]).select(
         F.col("location_id").alias("neighbour_id"),
         "timestamp",
@@ -125,7 +120,7 @@ def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int = 144, ra
     links = spatial.pairs_within(pts, radius_km).select(
         F.col("id_a").alias("location_id"), F.col("id_b").alias("neighbour_id")
     )
-    offered = slots.join(_small(links), "location_id").join(anomalies, ["neighbour_id", "timestamp"])
+    offered = slots.join(links, "location_id").join(anomalies, ["neighbour_id", "timestamp"])
     mixed = offered.groupBy("location_id", "timestamp").agg(
         *[F.avg(f"a_{p}").alias(f"m_{p}") for p in LINEAR_MEASURES],
         F.avg("_s").alias("_s"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stationseries.functions.time import utc_day
 from stationseries.schema import PARAMS
-from stationseries.session import BROADCAST_MAX_ROWS, has_at_most
 
 
 def _not_null(df: DataFrame, table: str, check: str, col: str) -> DataFrame:
@@ -49,8 +48,7 @@ def key_violations(locations: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _station_ids(locations: DataFrame) -> DataFrame:
-    ids = locations.select(F.col("id").alias("location_id")).where(F.col("location_id").isNotNull()).distinct()
-    return F.broadcast(ids) if has_at_most(ids, BROADCAST_MAX_ROWS) else ids
+    return locations.select(F.col("id").alias("location_id")).where(F.col("location_id").isNotNull()).distinct()
 
 
 def unknown_stations(rows: DataFrame, locations: DataFrame, table: str, time_col: str) -> DataFrame:
@@ -100,7 +98,8 @@ def _differs(a: Column, b: Column, rel: float) -> Column:
     one_null = a.isNull() != b.isNull()
     far = F.abs(a - b) > F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
     nan_mismatch = F.coalesce(F.isnan(a) != F.isnan(b), F.lit(False))
-    return ~both_nan & (one_null | F.coalesce(far, F.lit(False)) | nan_mismatch)
+    equal = F.coalesce(a == b, F.lit(False))  # also two equal infinities, whose difference is NaN
+    return ~equal & ~both_nan & (one_null | F.coalesce(far, F.lit(False)) | nan_mismatch)
 
 
 def rollup_drift(stored: DataFrame, current: DataFrame, rel: float = 1e-9, params=PARAMS) -> DataFrame:

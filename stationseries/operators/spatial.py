@@ -1,22 +1,42 @@
 """Station geometry without all-pairs comparisons.
 
-Stations are bucketed into a latitude/longitude grid and only stations in
-the same or adjacent cells are compared, which is an equi-join on cell
-coordinates.  For a distance radius the cell size is chosen so that every
-pair within the radius lies in adjacent cells; the nearest-station search
-widens the grid in rounds until each station's answer is provably exact.
+Distances are searched among stations in the same or adjacent cells of a
+cubic grid laid through the globe, an equi-join on cell coordinates.  Cells
+in space have one size everywhere, so neither the poles nor the date line
+are special.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.functions.geo import EARTH_RADIUS_KM, TIE_DECIMALS, haversine_km
+from stationseries.operators.graph import connected_components
 
-KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
+#: Cell width, in earth radii, with which the nearest-station search starts (about 28 km).
+START_WIDTH = 0.0044
+
+
+def _near(points: DataFrame, stations: DataFrame, width: float) -> DataFrame:
+    """Pairs (a from ``points``, b from ``stations``), a != b, in adjacent cells ``width`` earth radii wide.
+
+    Every pair whose straight distance is at most ``width`` is among them.
+    """
+
+    def placed(df: DataFrame, side: str) -> DataFrame:
+        lon, lat = F.radians("x"), F.radians("y")
+        unit = {"cx": F.cos(lat) * F.cos(lon), "cy": F.cos(lat) * F.sin(lon), "cz": F.sin(lat)}
+        named = [F.col(c).alias(f"{c}_{side}") for c in ("id", "x", "y")]
+        return df.select(*named, *(F.floor(u / width).cast("long").alias(c) for c, u in unit.items()))
+
+    steps = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+    around = F.explode(F.array(*(F.struct(*((F.col(c) + d).alias(c) for c, d in zip(("cx", "cy", "cz"), step))) for step in steps)))
+    a = placed(points, "a").select("id_a", "x_a", "y_a", around.alias("n")).select("id_a", "x_a", "y_a", "n.*")
+    return a.join(placed(stations, "b"), ["cx", "cy", "cz"]).where("id_a <> id_b").drop("cx", "cy", "cz")
 
 
 def _cells(df: DataFrame, size_deg: float, prefix: str) -> DataFrame:
@@ -33,117 +53,58 @@ def _neighbour_cells(df: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(stations: DataFrame, size_deg: float) -> DataFrame:
-    """Ordered pairs (a, b), a != b, of stations in the same or adjacent cells.
+    """Ordered pairs (a, b), a != b, of stations in the same or adjacent cells in degrees.
 
     ``stations`` has ``id, x, y``.  Output columns: ``id_a, x_a, y_a,
     id_b, x_b, y_b``.
     """
-    return candidate_pairs_for(stations, stations, size_deg)
-
-
-def radius_cell_deg(radius_km: float, max_abs_lat: float = 85.0) -> float:
-    """A cell size (degrees) such that points within ``radius_km`` are in adjacent cells.
-
-    Longitude degrees shrink with latitude, so the size is taken at
-    ``max_abs_lat``; stations nearer the poles fall back to wider cells.
-    """
-    return min(180.0, radius_km / (KM_PER_DEGREE * math.cos(math.radians(max_abs_lat))))
+    cells = _cells(stations.select("id", "x", "y"), size_deg, "")
+    a = _neighbour_cells(cells).select(F.col("id").alias("id_a"), F.col("x").alias("x_a"), F.col("y").alias("y_a"), "ncx", "ncy")
+    b = cells.select(F.col("id").alias("id_b"), F.col("x").alias("x_b"), F.col("y").alias("y_b"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
+    return a.join(b, ["ncx", "ncy"]).where(F.col("id_a") != F.col("id_b")).drop("ncx", "ncy")
 
 
 def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
     """Ordered pairs of distinct stations at most ``radius_km`` apart, with ``distance_km``."""
-    max_lat = stations.agg(F.max(F.abs("y"))).first()[0] or 0.0
-    size = radius_cell_deg(radius_km, min(89.0, float(max_lat)))
-    pairs = candidate_pairs(stations, size)
+    straight = 2 * math.sin(min(math.pi, radius_km / EARTH_RADIUS_KM) / 2)
     d = haversine_km(F.col("x_a"), F.col("y_a"), F.col("x_b"), F.col("y_b"))
-    return pairs.withColumn("distance_km", d).where(F.col("distance_km") <= radius_km)
-
+    return _near(stations, stations, straight * (1 + 1e-9) + 1e-12).withColumn("distance_km", d).where(F.col("distance_km") <= radius_km)
 
-def _safe_radius_km(x: Column, y: Column, size: float) -> Column:
-    """Lower bound of the distance from a point to the outside of its 3 x 3 block."""
-    cx, cy = F.floor(x / size), F.floor(y / size)
-    to_lat_edge = F.least(y - (cy - 1) * size, (cy + 2) * size - y)
-    to_lon_edge = F.least(x - (cx - 1) * size, (cx + 2) * size - x)
-    pole = F.least(F.lit(90.0), F.greatest(F.abs((cy - 1) * size), F.abs((cy + 2) * size)))
-    lat_km = to_lat_edge * KM_PER_DEGREE
-    lon_km = to_lon_edge * KM_PER_DEGREE * F.cos(F.radians(pole)) * F.lit(2 / math.pi)
-    return F.greatest(F.lit(0.0), F.least(lat_km, lon_km))
 
-
-def nearest_station(stations: DataFrame, start_deg: float = 0.25) -> DataFrame:
+def nearest_station(stations: DataFrame) -> DataFrame:
     """For every station its nearest other station (ties to the lowest id).
 
-    ``stations`` has ``id, x, y``.  Rounds widen the grid cell fourfold.  A
-    station is settled once its best candidate is no farther than the
-    distance to the edge of its 3 x 3 block of cells, so nothing outside the
-    block can be nearer.  Cells of 180 degrees or more put every station in
-    every block, which settles the rest (a lone station gets nulls).
-    Longitudes are not wrapped at the antimeridian.
+    ``stations`` has ``id, x, y``.  Rounds widen the cells fourfold.  A
+    station is settled once its best candidate is no farther than a cell is
+    wide, so nothing outside the adjacent cells can be nearer.  Cells as wide
+    as the globe settle the rest (a lone station gets nulls).
     """
     pending = stations.select("id", "x", "y")
     settled = []
-    size = start_deg
+    width = START_WIDTH
     while True:
-        final = size >= 180.0
-        pairs = candidate_pairs_for(pending, stations, size)
         d = haversine_km(F.col("x_a"), F.col("y_a"), F.col("x_b"), F.col("y_b"))
-        tie_key = F.round(F.col("d"), TIE_DECIMALS)
-        best = pairs.withColumn("d", d).groupBy("id_a").agg(F.min(F.struct(tie_key.alias("k"), "id_b", "d")).alias("_b"))
+        pairs = _near(pending, stations, width).withColumn("d", d)
+        best = pairs.groupBy("id_a").agg(F.min(F.struct(F.round("d", TIE_DECIMALS).alias("k"), "id_b", "d")).alias("_b"))
         best = best.select(F.col("id_a").alias("id"), F.col("_b.id_b").alias("nearest_id"), F.col("_b.d").alias("distance_km"))
         joined = pending.join(best, "id", "left")
-        if final:
+        if width >= 2:
             settled.append(joined.select("id", "nearest_id", "distance_km"))
             break
-        ok = F.col("distance_km") <= _safe_radius_km(F.col("x"), F.col("y"), size)
-        joined = joined.withColumn("_ok", F.coalesce(ok, F.lit(False))).checkpoint(eager=True)
+        covered = 2 * EARTH_RADIUS_KM * math.asin(width / 2) * (1 - 1e-9)
+        joined = joined.withColumn("_ok", F.coalesce(F.col("distance_km") <= covered, F.lit(False))).checkpoint(eager=True)
         settled.append(joined.where("_ok").select("id", "nearest_id", "distance_km"))
         pending = joined.where(~F.col("_ok")).select("id", "x", "y")
         if pending.isEmpty():
             break
-        size = min(size * 4, 180.0)
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def candidate_pairs_for(points: DataFrame, stations: DataFrame, size_deg: float) -> DataFrame:
-    """Pairs (a from ``points``, b from ``stations``), a != b, in adjacent cells."""
-    a = _neighbour_cells(_cells(points.select("id", "x", "y"), size_deg, "")).select(
-        F.col("id").alias("id_a"), F.col("x").alias("x_a"), F.col("y").alias("y_a"), "ncx", "ncy"
-    )
-    b = _cells(stations.select("id", "x", "y"), size_deg, "").select(
-        F.col("id").alias("id_b"), F.col("x").alias("x_b"), F.col("y").alias("y_b"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy")
-    )
-    return a.join(b, ["ncx", "ncy"]).where(F.col("id_a") != F.col("id_b")).drop("ncx", "ncy")
-
-
-def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest id of each node's component, by iterated min-label propagation.
-
-    ``ids`` has ``id``; ``edges`` has ``id_a, id_b`` in both directions.
-    Each round every node takes the smallest label among itself and its
-    neighbours; lineage is cut with a checkpoint every round.
-    """
-    labels = ids.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("id", "id_b"), "id_b").select(
-            F.col("id_a").alias("id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
+        width = min(width * 4, 2.0)
+    return reduce(DataFrame.unionByName, settled)
 
 
 def proximity_components(stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     pts = stations.select("id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
-    edges = pairs_within(pts, radius_km).select("id_a", "id_b")
-    labels = connected_components(pts.select("id"), edges)
+    linked = connected_components(pairs_within(pts, radius_km).select("id_a", "id_b"))
+    labels = pts.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component_id"), "component_size")
 

@@ -13,7 +13,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationseries.plans.store import Store
@@ -21,7 +21,7 @@ from stationseries.session import new_work_dir, work_root
 from stationseries.sources import tables
 
 # Bumped whenever the import layout changes, so older imports are not reused.
-IMPORT_LAYOUT = "4"
+IMPORT_LAYOUT = "5"
 
 
 def _code_digest(*modules) -> str:
@@ -54,6 +54,21 @@ def _checks_code() -> str:
     return _code_digest(coverage, values_module, time_module, sys.modules[__name__])
 
 
+def source_files(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """``path, length, modified`` of every file of the named tables.
+
+    Lists files only; their contents are not read.
+    """
+    found = spark.read.format("binaryFile").load([tables.table_path(tables_dir, n) for n in names])
+    return found.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def _listing_digest(files: DataFrame) -> str:
+    """One value for a set of files, whatever their order; any rewritten, added or removed file changes it."""
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modified").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def _completed(spark: SparkSession, base: str) -> str | None:
     """The folder of the newest finished build below ``base``, if any.
 
@@ -89,11 +104,13 @@ def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, d
     """A shared, day-partitioned import of ``tables_dir`` for read-only use.
 
     The tables are copied exactly as stored, copies included, or with each
-    reading key once when ``distinct``.  Later calls with the same folder
-    reuse the import as a snapshot; ``refresh=True`` imports again.
+    reading key once when ``distinct``.  Later calls reuse the import as long
+    as every source file is unchanged; otherwise, or with ``refresh=True``,
+    the tables are imported again.
     """
     kind = "distinct" if distinct else "exact"
-    key = f"{IMPORT_LAYOUT}:{_store_code()}:{kind}:{tables_dir.rstrip('/')}"
+    sources = _listing_digest(source_files(spark, tables_dir, "station_locations", "ten_minute_readings", "hourly_rollup"))
+    key = f"{IMPORT_LAYOUT}:{_store_code()}:{kind}:{tables_dir.rstrip('/')}:{sources}"
     base = f"{work_root(spark)}/imported-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
     done = None if refresh else _completed(spark, base)
     if done is not None:
@@ -117,37 +134,39 @@ def checked_documents(spark: SparkSession, tables_dir: str, refresh: bool = Fals
     One row per ``doc_seq``: request metadata, every check column, the
     verdict and the typed arrays.  Decoding JSON is the costly step of every
     document query, so it is done once and persisted below the work root.
-    The build records the response files it read; files that land later are
-    decoded on their own and their new ``doc_seq`` values appended, and a
-    file that disappeared (rewritten table) triggers a rebuild, as does
-    ``refresh=True``.  One writer at a time.
+    The build records the response files it read, with their sizes and
+    times.  Files that land later are decoded on their own and their new
+    ``doc_seq`` values appended; a file that changed or disappeared triggers
+    a rebuild, as does ``refresh=True``.  One writer at a time.
     """
     from stationseries.operators import coverage
 
     key = f"{IMPORT_LAYOUT}:{_checks_code()}:checked:{tables_dir.rstrip('/')}"
     base = f"{work_root(spark)}/checked-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
     responses = tables.api_responses(spark, tables_dir)
-    current = set(responses.inputFiles())
+    current = source_files(spark, tables_dir, "api_responses")
     done = None if refresh else _completed(spark, base)
     if done is not None:
-        try:
-            recorded = {r["value"] for r in spark.read.text(f"{done}/files").collect()}
-        except AnalysisException:
-            recorded = None
-        if recorded is None or not recorded <= current:
+        recorded = spark.read.parquet(f"{done}/files")
+        if not recorded.join(current, current.columns, "left_anti").isEmpty():
             done = None
-        elif current - recorded:
-            added = sorted(current - recorded)
-            landed = spark.read.schema(responses.schema).parquet(*added)
-            known = spark.read.parquet(f"{done}/data").select("doc_seq")
-            fresh = coverage.distinct_documents(coverage.validated_documents(landed)).join(known, "doc_seq", "left_anti")
-            fresh.write.mode("append").parquet(f"{done}/data")
-            spark.createDataFrame([(f,) for f in added], "value string").coalesce(1).write.mode("append").text(f"{done}/files")
+        else:
+            # Checkpointed, as the rows are recorded after their files were read.
+            added = current.join(recorded, current.columns, "left_anti").checkpoint()
+            # The reader takes names, so the newly landed ones come to the driver.
+            names = [r["path"] for r in added.select("path").collect()]
+            if names:
+                landed = spark.read.schema(responses.schema).parquet(*names)
+                known = spark.read.parquet(f"{done}/data").select("doc_seq")
+                fresh = coverage.distinct_documents(coverage.validated_documents(landed)).join(known, "doc_seq", "left_anti")
+                fresh.write.mode("append").parquet(f"{done}/data")
+                added.write.mode("append").parquet(f"{done}/files")
     if done is None:
         attempt = f"{base}/attempt-{uuid.uuid4().hex}"
+        # Listed before the documents are read: a file that changes meanwhile is then seen as changed.
+        current.write.parquet(f"{attempt}/files")
         docs = coverage.distinct_documents(coverage.validated_documents(responses))
         docs.write.parquet(f"{attempt}/data")
-        spark.createDataFrame([(f,) for f in sorted(current)], "value string").coalesce(1).write.text(f"{attempt}/files")
         _mark_done(spark, attempt)
         done = attempt
     return spark.read.parquet(f"{done}/data")

@@ -127,3 +127,23 @@ def test_checked_documents_pick_up_files_landed_later(spark, tmp_path):
     assert again.count() == responses.select("doc_seq").distinct().count()
     assert again.select("doc_seq").distinct().count() == again.count()
     assert first < again.count()
+
+
+def test_rows_added_to_the_same_files_are_seen(spark, tmp_path):
+    """Rewriting a table's only file with more rows reaches both kinds of reused builds."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from stationseries.plans.imports import checked_documents, open_imported
+
+    for t in ("api_responses", "ten_minute_readings", "station_locations", "hourly_rollup"):
+        pq.write_table(pq.read_table(f"{data_dir('sf0.001')}/{t}.parquet"), tmp_path / f"{t}.parquet")
+    documents_before = checked_documents(spark, str(tmp_path)).count()
+    readings_before = open_imported(spark, str(tmp_path)).readings().count()
+    for t, key in (("api_responses", "doc_seq"), ("ten_minute_readings", "location_id")):
+        rows = pq.read_table(tmp_path / f"{t}.parquet")
+        one = rows.slice(0, 1)
+        one = one.set_column(one.column_names.index(key), key, pa.array([10**9], pa.int64()))
+        pq.write_table(pa.concat_tables([rows, one]), tmp_path / f"{t}.parquet")
+    assert checked_documents(spark, str(tmp_path)).count() == documents_before + 1
+    assert open_imported(spark, str(tmp_path)).readings().count() == readings_before + 1

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 
 from stationseries.jobs import fetchlog, store as store_jobs
+from stationseries.operators import spatial
 from stationseries.sources import tables
 from tests.compare import duck
 from tests.conftest import data_dir
@@ -121,3 +122,12 @@ def test_station_day_coverage(spark):
         for r in fetchlog.station_day_coverage(spark, data_dir(name)).collect()
     }
     assert got == want
+
+
+def test_distances_across_the_date_line_and_at_the_poles(spark):
+    points = {1: (179.99, 10.0), 2: (-179.99, 10.0), 3: (179.8, 10.0), 4: (0.0, 89.99), 5: (180.0, 89.99), 6: (90.0, -89.99), 7: (-90.0, -89.99), 8: (5.0, 50.0)}
+    df = spark.createDataFrame([(i, *p) for i, p in points.items()], "id long, x double, y double")
+    near = {r["id"]: r["nearest_id"] for r in spatial.nearest_station(df).collect()}
+    assert near == {1: 2, 2: 1, 3: 1, 4: 5, 5: 4, 6: 7, 7: 6, 8: 4}
+    linked = {(r["id_a"], r["id_b"]) for r in spatial.pairs_within(df, 5.0).collect()}
+    assert linked == {(1, 2), (2, 1), (4, 5), (5, 4), (6, 7), (7, 6)}
