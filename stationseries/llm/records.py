@@ -37,7 +37,7 @@ from stationseries.llm.text import pieces
 
 INDEX = "doc_id long, file string, file_number int, offset long, length long, width int, start_in_file long, n_tokens long"
 #: Encoded words that a task remembers, and the longest of them.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 #: Words encoded as one text, and bytes of text encoded at once.
 TOGETHER, PIECE_BYTES = 256, 2 << 20
 _NEXT_WORD = re.compile(r" (?=\S)")
