@@ -112,7 +112,8 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLAT
     directories = names.where("directory is not null").select("directory").distinct().select("directory", F.explode(ancestors).alias("a")).select("directory", "a.*")
     nearest = directories.join(of_directory, "above").groupBy("directory").agg(F.max(F.struct("depth", "above", "given")).alias("n")).select("directory", F.col("n.above").alias("above"), F.col("n.given").alias("given")).checkpoint()
 
-    joined = names.join(of_file.withColumnRenamed("path", "own_path"), (names["doc_id"] == of_file["doc_id"]) & F.col("path").eqNullSafe(F.col("own_path")), "left").drop(of_file["doc_id"])
+    stated = of_file.select(F.col("doc_id").alias("own_id"), F.col("path").alias("own_path"), "own", "cosine")
+    joined = names.join(stated, (F.col("doc_id") == F.col("own_id")) & F.col("path").eqNullSafe(F.col("own_path")), "left")
     joined = joined.join(nearest, "directory", "left")
     inherits = F.col("own").isNull()
     return joined.select(

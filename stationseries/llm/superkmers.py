@@ -88,8 +88,8 @@ def _ranges(doc: np.ndarray, at: np.ndarray, window: int) -> pa.Table:
     """Marked windows of documents as ranges of words, neighbours joined."""
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
-    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)]) if len(doc) else np.zeros(0, int)
-    last = np.r_[new[1:], len(doc)] - 1
+    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)][: len(doc)])
+    last = (np.r_[new[1:], len(doc)] - 1)[: len(new)]
     return pa.table({"doc_id": doc[new], "from": at[new], "to": at[last] + window})
 
 
