@@ -29,6 +29,7 @@ BUCKET_BYTES = 6 << 20
 COMMON_SAMPLE = 2000
 COMMON_SHARE = 0.005
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LATE = np.uint64(1 << 63)
 _TO_SPACE = bytes(32 if c in b"\t\n\x0b\x0c\r" else c for c in range(256))
 
@@ -38,6 +39,13 @@ def _one_spaced(text: bytes) -> bytes:
     return b" ".join(text.split(b" ")) if b"  " not in text and text[:1] != b" " and text[-1:] != b" " else b" ".join(text.split())
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2 ** 64."""
+    low = np.cumprod(np.r_[np.uint64(1), np.full(4095, base)])
+    high = np.cumprod(np.r_[np.uint64(1), np.full(n // 4096, low[-1:] * base)])
+    return (high[:, None] * low[None, :]).ravel()[:n]
+
+
 class _Lines:
     """Words of lines of text, their places, and hashes of word sequences."""
 
@@ -49,15 +57,14 @@ class _Lines:
         self.start, self.end = np.r_[0, gaps + 1], np.r_[gaps, n]
         self.line = np.r_[0, np.cumsum(raw[gaps] == 10)]
         self.first = np.flatnonzero(np.r_[True, self.line[1:] != self.line[:-1]])
-        low = np.cumprod(np.r_[np.uint64(1), np.full(4095, _BASE)])
-        high = np.cumprod(np.r_[np.uint64(1), np.full(n // 4096 + 1, low[-1:] * _BASE)])
-        self.power = (high[:, None] * low[None, :]).ravel()[: n + 1]
-        self.sums = np.r_[np.uint64(0), np.cumsum(raw * self.power[:n], dtype=np.uint64)]
+        self.sums = np.r_[np.uint64(0), np.cumsum(raw * _powers(_BASE, n), dtype=np.uint64)]
+        #: Brings a sum to what it would be at the data's start, so that hashes don't depend on the place.
+        self.shift = _powers(_INVERSE, n)[self.start]
 
     def hashes(self, size: int) -> np.ndarray:
         """Hash of each ``size`` consecutive words, by the first word's number; lines aren't looked at."""
         a, b = self.start[: max(0, len(self.start) - size + 1)], self.end[size - 1 :]
-        h = (self.sums[b] - self.sums[a]) * self.power[len(self.data) - a]
+        h = (self.sums[b] - self.sums[a]) * self.shift[: len(a)]
         h = (h ^ (h >> np.uint64(32))) * _MIX
         return h ^ (h >> np.uint64(29))
 

@@ -135,3 +135,8 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in superkmers.remove_repeated_passages(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 30)]
     assert {r["component_id"] for r in simhash.near_duplicates(docs).collect()} == {1}
     assert sorted(r["doc_id"] or 0 for r in simhash.one_per_group(docs).collect()) == [0, 1, 1]
+
+
+def test_phrases_hash_alike_in_any_text():
+    at = lambda data, k: superkmers._Lines(data).hashes(3)[k]
+    assert at(b"a bc d e", 0) == at(b"x yy\nzz a bc d", 3) == at(b"q " * 5000 + b"a bc d", 5000) != at(b"a b cd", 0)
