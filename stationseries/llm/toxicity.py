@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationseries.llm.text import encoded, pieces
 from stationseries.llm.training import Adam, class_weights, labelled_sample, sigmoid
 
-#: Bytes in an n-gram, and bits of its hash.
+#: Bytes in an n-gram, those of one integer, and bits of its hash.
 GRAM, BITS = 8, 20
 #: Training documents at most.
 MAX_SAMPLE = 6000
@@ -28,18 +28,31 @@ _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _CHUNK = 1 << 20
 
 
+def hashes(text: bytes) -> Iterator[np.ndarray]:
+    """Hashed n-grams of the whole text, repeats included, A-Z in lower case."""
+    raw = b" " + text.translate(_LOWER) + b" "
+    for i in range(0, len(raw) - GRAM + 1, _CHUNK):
+        n = min(_CHUNK, len(raw) - GRAM + 1 - i)
+        # Each n-gram is read as one integer, starting a byte after the last.
+        code = np.ndarray((n,), "<u8", raw, i, (1,))
+        yield ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int32)
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Distinct values in order, by sorting."""
+    x = np.sort(x)
+    return x[np.r_[True, x[1:] != x[:-1]][: len(x)]]
+
+
 def grams(text: bytes) -> np.ndarray:
-    """Distinct hashed n-grams of the whole text, A-Z in lower case."""
-    held = np.zeros(1 << BITS, bool)
-    raw = np.frombuffer(b" " + text.translate(_LOWER) + b" ", np.uint8)
-    for i in range(0, max(0, len(raw) - GRAM + 1), _CHUNK):
-        part = raw[i : i + _CHUNK + GRAM - 1].astype(np.uint64)
-        n = len(part) - GRAM + 1
-        code = part[:n].copy()
-        for k in range(1, GRAM):
-            code = (code << np.uint64(8)) | part[k : k + n]
-        held[(code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)] = True
-    return np.flatnonzero(held).astype(np.int32)
+    """Distinct hashed n-grams."""
+    return distinct(np.concatenate([np.zeros(0, np.int32), *map(distinct, hashes(text))]))
+
+
+def total(text: bytes, weight: np.ndarray) -> float:
+    """Sum of the weights of the distinct n-grams; most have none and are passed over."""
+    held = [x[weight[x] != 0] for x in hashes(text)]
+    return float(weight[distinct(np.concatenate(held))].sum(dtype=np.float64)) if held else 0.0
 
 
 def fit(rows: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, float]:
@@ -52,15 +65,20 @@ def fit(rows: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, float]:
     other = np.bincount(gram, minlength=size) - toxic
     ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((other + 1) / (len(y) - y.sum() + 2))
     ratio[(toxic + other < MIN_DOCS) | (np.abs(ratio) < MIN_RATIO)] = 0
+    # Only n-grams with a ratio are descended on, numbered anew.
+    kept = np.flatnonzero(ratio)
+    number = np.zeros(size, np.int32)
+    number[kept] = np.arange(len(kept))
     used = ratio[gram] != 0
-    gram, row = gram[used], row[used]
-    value, share = ratio[gram], class_weights(y)
-    weight, bias = np.zeros(size), np.zeros(1)
+    value, row, gram = ratio[gram[used]], row[used], number[gram[used]]
+    share, weight, bias = class_weights(y), np.zeros(len(kept)), np.zeros(1)
     descent = Adam([weight, bias], RATE)
     for _ in range(STEPS):
         error = (sigmoid(np.bincount(row, weights=weight[gram] * value, minlength=len(y)) + bias) - y) * share
-        descent.step([np.bincount(gram, weights=error[row] * value, minlength=size) + PENALTY * weight, error.sum(keepdims=True)])
-    return (weight * ratio).astype(np.float32), float(bias[0])
+        descent.step([np.bincount(gram, weights=error[row] * value, minlength=len(kept)) + PENALTY * weight, error.sum(keepdims=True)])
+    found = np.zeros(size, np.float32)
+    found[kept] = weight * ratio[kept]
+    return found, float(bias[0])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | str = "true", max_sample: int = MAX_SAMPLE) -> DataFrame:
@@ -83,7 +101,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, bias = sent.value
         for piece in pieces(batches):
-            sums = np.array([weight[grams(t)].sum(dtype=np.float64) for t in encoded(piece.column("text"))])
+            sums = np.array([total(t, weight) for t in encoded(piece.column("text"))])
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sigmoid(sums + bias))], ["doc_id", "score"])
 
     rows = docs.select("doc_id", "text")
