@@ -1,11 +1,9 @@
 """Float coercion of document cells.
 
-Cells come out of ``from_json`` as text: a JSON string keeps its own text,
-other tokens are written back as compact JSON.  A cell is a float when it is
+A cell read as a variant keeps its JSON type.  It is a float when it is
 
 - a JSON number, or ``true``/``false`` (1 and 0);
-- a bare ``NaN``, ``Infinity`` or ``-Infinity`` token (Spark writes these
-  back wrapped in quote characters);
+- a bare ``NaN``, ``Infinity`` or ``-Infinity`` token;
 - a string holding a decimal number, ``nan`` or ``inf``/``infinity`` after
   trimming white space (digits may be grouped with single underscores).
 
@@ -30,28 +28,32 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def float_cell(col) -> Column:
-    """The cell as a double, or null when it is not a float."""
-    raw = _c(col)
-    s = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    nan = F.lit(float("nan"))
+def float_text(col) -> Column:
+    """A string's number as a double, or null when it holds none."""
+    s = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
     return (
-        F.when(raw.isNull(), F.lit(None).cast("double"))
-        .when(raw == '"NaN"', nan)
-        .when(raw == '"Infinity"', F.lit(float("inf")))
-        .when(raw == '"-Infinity"', F.lit(float("-inf")))
-        .when(raw == "true", F.lit(1.0))
-        .when(raw == "false", F.lit(0.0))
-        .when(s.rlike(DECIMAL_TEXT), F.regexp_replace(s, "_", "").try_cast("double"))
-        .when(s.rlike(NAN_TEXT), nan)
+        F.when(s.rlike(DECIMAL_TEXT), F.regexp_replace(s, "_", "").try_cast("double"))
+        .when(s.rlike(NAN_TEXT), F.lit(float("nan")))
         .when(s.rlike(POS_INF_TEXT), F.lit(float("inf")))
         .when(s.rlike(NEG_INF_TEXT), F.lit(float("-inf")))
-        .otherwise(F.lit(None).cast("double"))
     )
 
 
-def is_float_cell(col) -> Column:
-    return float_cell(col).isNotNull()
+def is_string(col) -> Column:
+    """True for a variant that holds a JSON string."""
+    return F.schema_of_variant(_c(col)) == "STRING"
+
+
+def number(col) -> Column:
+    """A variant's JSON number as a double; null for every other type."""
+    kind = F.schema_of_variant(_c(col))
+    return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(_c(col), "$", "double"))
+
+
+def float_cell(col) -> Column:
+    """A variant cell as a double, or null when it is not a float."""
+    v = _c(col)
+    return F.when(is_string(v), float_text(F.try_variant_get(v, "$", "string"))).otherwise(F.try_variant_get(v, "$", "double"))
 
 
 def usable(col) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationseries.functions.time import parse_iso_instant
-from stationseries.functions.values import float_cell
+from stationseries.functions.values import float_cell, is_string, number
 from stationseries.schema import IDENTIFIER_KEY, PARAMS
 
 CORRUPT = "_corrupt_record"
@@ -56,19 +56,19 @@ JSON_OPTIONS = {
 def coverage_schema(params=PARAMS, cell_type: T.DataType = T.DoubleType()) -> T.StructType:
     """Only the paths the checks read.
 
-    Times are text.  Measure cells and coordinates use ``cell_type``:
-    doubles for the fast path, text for documents with an element that is
-    not a JSON number (one such element makes the whole double array
-    unreadable).  A field of the wrong type comes back null on its own and
-    leaves its siblings intact.
+    Times are text.  Coordinates and the identifier are variants, which keep
+    their JSON type.  Measure cells use ``cell_type``: doubles for the fast
+    path, variants for documents with an element that is not a JSON number
+    (one such element makes the whole double array unreadable).  A field of
+    the wrong type comes back null on its own and leaves its siblings intact.
     """
     text_values = T.StructType([T.StructField("values", T.ArrayType(T.StringType()))])
     cell_values = T.StructType([T.StructField("values", T.ArrayType(cell_type))])
-    number_values = T.StructType([T.StructField("values", T.ArrayType(cell_type))])
+    typed_values = T.StructType([T.StructField("values", T.ArrayType(T.VariantType()))])
     axes = T.StructType(
         [
-            T.StructField("x", number_values),
-            T.StructField("y", number_values),
+            T.StructField("x", typed_values),
+            T.StructField("y", typed_values),
             T.StructField("t", text_values),
         ]
     )
@@ -76,50 +76,27 @@ def coverage_schema(params=PARAMS, cell_type: T.DataType = T.DoubleType()) -> T.
         [
             T.StructField("domain", T.StructType([T.StructField("axes", axes)])),
             T.StructField("ranges", T.StructType([T.StructField(p, cell_values) for p in params])),
-            T.StructField(IDENTIFIER_KEY, T.StringType()),
+            T.StructField(IDENTIFIER_KEY, T.VariantType()),
             T.StructField(CORRUPT, T.StringType()),
         ]
     )
 
 
-# Reads any well-formed object without a type conflict: every declared field
-# is text.  A corrupt record here means the body itself is not JSON.
-_SHELL_SCHEMA = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("ranges", T.StringType()),
-        T.StructField(IDENTIFIER_KEY, T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
-# First character of the identifier's value in the raw text: a quote means
-# a JSON string, anything else (digit, t/f, n, [ or {) is not one.
-_IDENTIFIER_TOKEN = r'"inspiregloss:Identifier"\s*:\s*(\S)'
-# First character of the first x or y value in the raw text; on the text
-# path it tells a JSON number (digit, minus, bare NaN or Infinity) from a
-# string with the same text.
-_COORD_TOKEN = r'"{axis}"\s*:\s*\{{[^{{}}]*?"values"\s*:\s*\[\s*(\S)'
-_NUMBER_START = "^[-0-9NI]$"
-
-
-# A JSON string literal, matched possessively so long texts cannot backtrack.
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-# A closing bracket directly followed by the start of another value.
-_VALUE_AFTER_CLOSE = r"[}\]]\s*[\[{\"0-9tfnNI-]"
+# Follows the body in the array that it is read in.
+_END = "end of body"
 
 
-def single_value(body: Column) -> Column:
-    """False when text follows the first JSON value.
+def one_object(body: Column) -> Column:
+    """True when ``body`` is exactly one JSON object.
 
-    Spark's reader stops after the first value, so trailing text is found
-    here: with string literals blanked out, one object has as many opening
-    as closing braces, and no value ever follows a closing bracket directly.
+    Spark's reader stops after the first value, so the body is read as the
+    first of two elements of an array: further values make the array longer,
+    and other text after the object makes it unreadable.  No field of the
+    object is kept, so its content is only passed over.
     """
-    bare = F.regexp_replace(body, _STRING_LITERAL, '""')
-    opens = F.length(bare) - F.length(F.regexp_replace(bare, r"\{", ""))
-    closes = F.length(bare) - F.length(F.regexp_replace(bare, r"\}", ""))
-    return (opens == closes) & ~bare.rlike(_VALUE_AFTER_CLOSE)
+    inside = F.concat(F.lit("["), body, F.lit(f', {{"{_END}": true}}]'))
+    items = F.from_json(inside, T.ArrayType(T.StructType([T.StructField(_END, T.BooleanType())])), JSON_OPTIONS)
+    return F.coalesce((F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_END], F.lit(False))
 
 
 def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
@@ -137,58 +114,43 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
 
     ``json_ok``; ``t`` (time texts); one ``ARRAY<DOUBLE>`` per measure whose
     elements are null where the cell is not a float; ``raw_<p>`` with the
-    cell texts, only for documents that needed the text path (null
-    otherwise); ``x`` and ``y`` (first coordinate when it is a number);
-    ``identifier`` (when it is a JSON string).  A measure array is null when
-    absent or not an array.  Rows with status 300 or above are not decoded.
+    cell texts, only for documents with a type conflict (null otherwise);
+    ``x`` and ``y`` (first coordinate when it is a number); ``identifier``
+    (when it is a JSON string).  A measure array is null when absent or not
+    an array.  Rows with status 300 or above are not decoded.
 
     Documents whose cells are all JSON numbers (or bare NaN/Infinity, or
     null) are decoded once with double cells; only documents with a type
-    conflict are decoded again with text cells, and only bodies that fail
-    both are checked against the all-text shell.
+    conflict are decoded again, with variant cells for the values and text
+    cells for the report of bad ones.
     """
     params = tuple(params)
     body = F.col("body")
     cols = [c for c in responses.columns if c != "body"]
-    fast = F.when(F.col("status") < 300, F.from_json(body, coverage_schema(params), JSON_OPTIONS))
-    df = _once(responses, [*cols, "body"], _fast=fast, _token=F.regexp_extract(body, _IDENTIFIER_TOKEN, 1))
-    conflict = F.col("_fast").isNotNull() & F.col("_fast")[CORRUPT].isNotNull()
-    text = F.when(conflict, F.from_json(body, coverage_schema(params, T.StringType()), JSON_OPTIONS))
-    df = _once(
-        df,
-        [*cols, "body", "_fast", "_token"],
-        _text=text,
-        _x_token=F.when(conflict, F.regexp_extract(body, _COORD_TOKEN.format(axis="x"), 1)),
-        _y_token=F.when(conflict, F.regexp_extract(body, _COORD_TOKEN.format(axis="y"), 1)),
-    )
-    shell = F.from_json(body, _SHELL_SCHEMA, JSON_OPTIONS)
-    closes = F.rtrim(body, F.lit(" \t\r\n")).endswith("}") & single_value(body)
-    structurally = (
-        F.when(F.col("_fast").isNull(), F.lit(False))
-        .when(F.col("_fast")[CORRUPT].isNull(), F.lit(True))
-        .when(F.col("_text")[CORRUPT].isNull(), F.lit(True))
-        .otherwise(shell.isNotNull() & shell[CORRUPT].isNull())
-    )
-    ok = F.when(F.col("status") < 300, F.coalesce(body.isNotNull() & closes & structurally, F.lit(False)))
-    df = _once(df, [*cols, "_fast", "_token", "_text", "_x_token", "_y_token"], json_ok=ok)
-    use_text = F.col("_text").isNotNull()
+    good = F.col("status") < 300
+    fast = F.when(good, F.from_json(body, coverage_schema(params), JSON_OPTIONS))
+    df = _once(responses, [*cols, "body"], _fast=fast, json_ok=F.when(good, one_object(body)))
+    conflict = F.col("json_ok") & F.col("_fast")[CORRUPT].isNotNull()
+
+    def again(cell_type):
+        return F.when(conflict, F.from_json(body, coverage_schema(params, cell_type), JSON_OPTIONS))
+
+    df = _once(df, [*cols, "_fast", "json_ok"], _typed=again(T.VariantType()), _text=again(T.StringType()))
+    use_typed = F.col("_typed").isNotNull()
 
     def field(get):
-        return F.when(F.col("json_ok"), F.when(use_text, get(F.col("_text"))).otherwise(get(F.col("_fast"))))
+        return F.when(F.col("json_ok"), get(F.col("_fast")))
 
     def coordinate(axis):
-        typed = F.get(F.col("_fast")["domain"]["axes"][axis]["values"], 0)
-        first = F.get(F.col("_text")["domain"]["axes"][axis]["values"], 0)
-        number = F.when(F.col(f"_{axis}_token").rlike(_NUMBER_START), float_cell(first))
-        return F.when(F.col("json_ok"), F.when(use_text, number).otherwise(typed))
+        return field(lambda d: number(F.get(d["domain"]["axes"][axis]["values"], 0)))
 
     measures = []
     for p in params:
         typed = F.col("_fast")["ranges"][p]["values"]
-        texts = F.col("_text")["ranges"][p]["values"]
-        value = F.when(use_text, F.transform(texts, float_cell)).otherwise(typed)
+        cells = F.col("_typed")["ranges"][p]["values"]
+        value = F.when(use_typed, F.transform(cells, float_cell)).otherwise(typed)
         measures.append(F.when(F.col("json_ok"), value).alias(p))
-        measures.append(F.when(F.col("json_ok") & use_text, texts).alias(f"raw_{p}"))
+        measures.append(F.when(F.col("json_ok"), F.col("_text")["ranges"][p]["values"]).alias(f"raw_{p}"))
     out = df.select(
         *cols,
         "json_ok",
@@ -196,7 +158,7 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
         *measures,
         coordinate("x").alias("x"),
         coordinate("y").alias("y"),
-        F.when(F.col("_token") == '"', field(lambda d: d[IDENTIFIER_KEY])).alias("identifier"),
+        field(lambda d: F.when(is_string(d[IDENTIFIER_KEY]), F.try_variant_get(d[IDENTIFIER_KEY], "$", "string"))).alias("identifier"),
     )
     out = out.withColumn("ts", instants(F.col("t")))
     # Metadata columns pass through the generator untouched, which keeps

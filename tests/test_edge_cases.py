@@ -109,6 +109,15 @@ CASES.append((32, 200, SECOND, None))
 CASES.append((33, 200, variant(_set(["domain", "axes", "x", "values"], [5.18, "s"])), None))
 CASES.append((34, 200, GOOD + ' {"another": "object"}', "malformed_json"))
 CASES.append((35, 200, GOOD + "}", "malformed_json"))
+CASES += [
+    (37, 200, GOOD + ",{}", "malformed_json"),
+    (38, 200, GOOD + "],[{}", "malformed_json"),
+    (39, 200, variant(_set(["domain", "axes", "x", "values"], ["NaN"])), "bad_location"),
+    (40, 200, variant(_set(["ranges", "ff_10m_10", "values"], ["true", 2.0, 3.0])), "bad_value"),
+    # A nested field of the identifier's name, before the real one, decides nothing.
+    (41, 200, json.dumps({"note": {"inspiregloss:Identifier": 5}, **BASE}), None),
+    (42, 200, json.dumps({"note": {"inspiregloss:Identifier": "5"}, **BASE, "inspiregloss:Identifier": 6260}), "missing_identifier"),
+]
 CASES.append((36, 200, variant(_set(["inspiregloss:Identifier"], "06260 } { [")), None))
 
 

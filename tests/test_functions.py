@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stationseries.functions.time import hour_bucket, parse_iso_instant, utc_day
-from stationseries.functions.values import float_cell
+from stationseries.functions.values import float_cell, float_text
 
 PIECES = ["0", "1", "7", "12", "_", ".", "e", "E", "+", "-", " ", "\t", "\n", "nan", "NaN", "inf", "Infinity", "d", "x", ",", "1_000"]
 texts = st.lists(st.sampled_from(PIECES), min_size=0, max_size=6).map("".join)
@@ -23,9 +23,9 @@ def python_float(text):
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(texts, min_size=40, max_size=40))
-def test_float_cell_agrees_with_python_float(spark, values):
+def test_float_text_agrees_with_python_float(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    got = {r["i"]: r["f"] for r in df.select("i", float_cell("v").alias("f")).collect()}
+    got = {r["i"]: r["f"] for r in df.select("i", float_text("v").alias("f")).collect()}
     for i, v in enumerate(values):
         want = python_float(v)
         g = got[i]
@@ -37,16 +37,13 @@ def test_float_cell_agrees_with_python_float(spark, values):
             assert g == want, (v, g, want)
 
 
-def test_float_cell_tokens_from_json(spark):
-    # Text as Spark's JSON reader writes back non-string tokens.
-    cases = {'"NaN"': "nan", '"Infinity"': math.inf, '"-Infinity"': -math.inf, "true": 1.0, "false": 0.0, "[1]": None, '{"a":1}': None}
-    df = spark.createDataFrame([(k,) for k in cases], "v string")
-    got = {r["v"]: r["f"] for r in df.select("v", float_cell("v").alias("f")).collect()}
-    for k, want in cases.items():
-        if want == "nan":
-            assert math.isnan(got[k])
-        else:
-            assert got[k] == want
+def test_float_cell_follows_the_json_type(spark):
+    cells = ["NaN", "Infinity", "-Infinity", "true", "false", "5", "1.5e3", '"5"', '" nan "', '"true"', '"\\"NaN\\""', "null", "[1]", '{"a":1}']
+    want = ["nan", math.inf, -math.inf, 1.0, 0.0, 5.0, 1500.0, 5.0, "nan", None, None, None, None, None]
+    df = spark.createDataFrame([(f'{{"v": [{", ".join(cells)}]}}',)], "body string")
+    read = F.from_json("body", "v array<variant>", {"allowNonNumericNumbers": "true"})["v"]
+    got = df.select(F.transform(read, float_cell).alias("f")).first()["f"]
+    assert ["nan" if g is not None and math.isnan(g) else g for g in got] == want
 
 
 def test_time_buckets_ignore_the_session_zone(spark):
