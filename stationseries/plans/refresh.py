@@ -15,11 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.operators import rollup
-from stationseries.plans.store import Store
-from stationseries.session import has_at_most, new_work_dir
-
-# Largest number of day partitions one refresh lists by name.
-MAX_REWRITE_DAYS = 100_000
+from stationseries.plans.store import Store, on_days
+from stationseries.session import new_work_dir
 
 
 def _land(store: Store, df: DataFrame, label: str) -> DataFrame:
@@ -42,11 +39,8 @@ def refresh_range(store: Store, start, end) -> tuple[dt.datetime, dt.datetime]:
     # Only days that hold stored buckets need replacing; days that gain
     # buckets receive them with the content.  Both come from the data, not
     # from the calendar span of the window.
-    stored_days = stored.select("day").distinct()
-    if not has_at_most(stored_days, MAX_REWRITE_DAYS):
-        raise RuntimeError("too many stored days for one refresh; refresh a shorter range")
-    days = sorted(r["day"] for r in stored_days.collect())
-    store.overwrite_hourly_days(content, days)
+    stored_days = _land(store, stored.select("day").distinct(), "stored-days")
+    store.overwrite_hourly_days(content, stored_days)
     return s, e
 
 
@@ -69,19 +63,15 @@ def refresh_changed(store: Store) -> int:
     buckets are rewritten; a second run finds nothing to do.
     """
     stored = store.hourly()
-    readings = store.readings()
-    changed = _land(store, rollup.changed_buckets(stored, readings), "changed-buckets")
+    changed = _land(store, rollup.changed_buckets(stored, store.readings()), "changed-buckets")
     n_changed = changed.count()
     if n_changed == 0:
         return 0
-    days_df = rollup.with_day(changed).select("day").distinct()
-    if not has_at_most(days_df, MAX_REWRITE_DAYS):
-        raise RuntimeError("too many changed days for one refresh; refresh by range instead")
-    days = sorted(r["day"] for r in days_df.collect())
+    days = rollup.with_day(changed).select("day").distinct()
     keys = changed.select("hour_bucket", "location_id")
-    day_rows = store.hourly(with_day=True).where(F.col("day").isin(days)).drop("day")
+    day_rows = on_days(store.hourly(with_day=True), days).drop("day")
     keep = day_rows.join(keys, ["hour_bucket", "location_id"], "left_anti")
-    affected = readings.withColumn("hour_bucket", rollup.hour_bucket("timestamp")).join(
+    affected = on_days(store.readings(with_day=True), days).drop("day").withColumn("hour_bucket", rollup.hour_bucket("timestamp")).join(
         keys, ["hour_bucket", "location_id"], "left_semi"
     )
     fresh = rollup.hourly_averages(affected.drop("hour_bucket"))

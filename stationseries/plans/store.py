@@ -211,14 +211,15 @@ class Store:
         self._publish(version)
         return version
 
-    def overwrite_hourly_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+    def overwrite_hourly_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Replace the day partitions of ``rows`` and of ``days`` with ``rows``.
 
-        ``days`` lists stored days that must be replaced even if ``rows``
-        holds nothing for them; each receives one marker row whose keys are
-        null, so it is still overwritten.  Readers skip marker rows.
+        ``days`` has a column ``day`` of stored days that must be replaced
+        even if ``rows`` holds nothing for them; each receives one marker row
+        whose keys are null, so it is still overwritten.  Readers skip marker
+        rows.  Neither input may read the rollup itself.
         """
-        markers = self.spark.createDataFrame([(d,) for d in days], "day date")
+        markers = days.where("day is not null").select("day").distinct()
         for c in S.HOURLY_ROLLUP.fields:
             markers = markers.withColumn(c.name, F.lit(None).cast(c.dataType))
         content = rows.select(*S.HOURLY_COLUMNS).withColumn("day", utc_day("hour_bucket"))
@@ -254,6 +255,19 @@ def write_day_partitions(spark: SparkSession, rows: DataFrame, path: str, time_c
     Store(spark, path)._write_days(rows, path, time_col, mode)
 
 
+def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``rows`` of a day-partitioned table whose ``day`` is in ``days``.
+
+    Days before the first and after the last are never listed; those between
+    are left to the join, which prunes partitions while it runs.
+    """
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return rows.where(F.lit(False))
+    within = F.col("day").between(F.lit(first), F.lit(last))
+    return rows.where(within).join(days.where(within).select("day").distinct(), "day", "left_semi")
+
+
 def _time_range(df: DataFrame, col: str, start, end) -> DataFrame:
     start, end = as_instant(start), as_instant(end)
     if start is not None:
