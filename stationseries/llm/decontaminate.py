@@ -10,6 +10,7 @@ the document also repeats its question and its answer nearly word for word.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -30,13 +31,17 @@ ITEMS_A_PASS = 4096
 BLOCK = 4
 K1, B = 1.2, 0.75
 SHINGLE = 5
-_FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_MARKS = b"\"'().,;:!?"
+#: Words by which inserted or missing ones may shift a short answer from its place after the question.
+SLACK = 2
+#: Lower case for A-Z, and a space for every ASCII symbol.
+_FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+#: UTF-8 of Latin-1 symbols and of general and CJK punctuation.
+_WIDE_MARKS = re.compile(rb"\xc2[\x80-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf]|\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x84\x88-\x9f]")
 
 
 def folded_words(text: bytes) -> list[bytes]:
-    """Words in lower case (A-Z) without common punctuation."""
-    return text.translate(_FOLD, _MARKS).split()
+    """Words in lower case (A-Z), split at white space and symbols."""
+    return (text if text.isascii() else _WIDE_MARKS.sub(b" ", text)).translate(_FOLD).split()
 
 
 def answer_start(text: bytes) -> int:
@@ -110,19 +115,33 @@ class Index:
                 item[0], item[1] = (p[at][0] if at < len(p) else end), at
 
     def overlaps(self, item: int, words: list[bytes]) -> tuple[float, float]:
-        """Shares of the question's and of the answer's word shingles that ``words`` repeat.
+        """Shares of the question and of the answer that ``words`` repeat, by word shingles.
 
         A shingle belongs to the part in which it ends.  An item of one
-        sentence is all question; its answer share is then the same.
+        sentence is all question; its answer share is then the same.  A
+        change at the question's end doesn't count against the answer:
+        shingles wholly inside the answer are enough, and an answer shorter
+        than a shingle is compared word by word where the question puts it.
         """
         _, own, answer = self.items[item]
         size = min(SHINGLE, len(own))
-        there = set(zip(*(words[i:] for i in range(size))))
-        hits = [s in there for s in zip(*(own[i:] for i in range(size)))]
+        own_at = defaultdict(list)
+        for k, shingle in enumerate(zip(*(own[i:] for i in range(size)))):
+            own_at[shingle].append(k)
+        hits, starts = [False] * (len(own) - size + 1), set()
+        for at, shingle in enumerate(zip(*(words[i:] for i in range(size)))):
+            for k in own_at.get(shingle, ()):
+                hits[k] = True
+                starts.add(at - k)
         cut = max(0, answer - size + 1)
-        question, answered = hits[:cut], hits[cut:]
         share = lambda x: sum(x) / len(x)
-        return (share(question or hits), share(answered or hits))
+        answered = share(hits[cut:] or hits)
+        if inside := hits[answer:]:
+            answered = max(answered, share(inside))
+        elif short := own[answer:]:
+            places = {max(0, start + answer + shift) for start in starts for shift in range(-SLACK, SLACK + 1)}
+            answered = max((sum(map(bytes.__eq__, short, words[p : p + len(short)])) / len(short) for p in places), default=0.0)
+        return share(hits[:cut] or hits), answered
 
 
 def _search(index: Index, words: list[list[bytes]], threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
@@ -172,8 +191,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
 
     ``threshold`` is the BM25 score as a share of what the whole item would
     score against itself; ``overlap`` is the least share of the question's
-    and of the answer's five-word shingles that the document must repeat.
-    The answer is an item's last sentence.
+    and of the answer's five-word shingles that the document must repeat; of
+    an answer of fewer words, the share of its words.  The answer is an
+    item's last sentence.
 
     An index is built and broadcast for about ``ITEMS_A_PASS`` items at a
     time.  Items and documents without words, and null texts, never match.

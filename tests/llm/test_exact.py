@@ -112,6 +112,28 @@ def test_leaked_items(spark, texts):
     assert decontaminate.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_short_answers(spark):
+    # Made-up items and documents.
+    question = "Ka lomi ter ansho vel driku pune mi teran shovel loka ne anter vosh miru"
+    items = spark.createDataFrame([(1, f"{question}. Drivel punka."), (2, f"Lo {question[::-1]}. Vel ter mi ansho lo ka.")], "item_id long, text string")
+    texts = {
+        1: f"x {question}. Drivel punka.&&& onti***",
+        2: f"x {question}xx. Drivel punka. And on",
+        3: f"x {question}\u2014\u201cDrivel punka\u201d",
+        4: f"x {question}. Another end",
+        5: f"Lo {question[::-1]}xx. Vel ter mi ansho lo ka.$$$ on",
+        6: f"Drivel punka. {question}. Another end",
+    }
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_items(table(spark, texts), items).collect()} == {(1, 1), (2, 1), (3, 1), (5, 2)}
+
+
+def test_items_followed_by_symbols(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = {(786, 6), (1281, 37), (8811, 115), (9757, 115), (7140, 169)}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where(F.col("doc_id").isin([d for d, _ in held]))
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).collect()} >= held
+
+
 def test_wand_finds_every_entry_above_the_threshold(texts):
     index = decontaminate.Index([(i, t.encode()) for i, t in texts.items() if t and len(t) < 900])
     for text in list(texts.values())[:40]:
