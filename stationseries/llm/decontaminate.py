@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import repeat
 
@@ -51,26 +51,37 @@ def answer_start(text: bytes) -> int:
     return len(folded_words(body[: cut + 1])) if cut >= 0 else 0
 
 
+def _parts(words: list[bytes]) -> list[list[bytes]]:
+    """An item's entries: itself or, if it is longer than half a passage, its parts."""
+    return [words[k : k + HALF] for k in range(0, len(words), HALF)]
+
+
 class Index:
-    """BM25 postings of test items; an item's weights sum to 1."""
+    """BM25 postings of test items; an item's weights sum to 1.
+
+    If ``items`` are only some of a benchmark's, ``rarity`` gives the number
+    of entries of the whole benchmark, their mean length, and in how many
+    of them each word occurs.
+    """
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int, bytes]], rarity: tuple[int, float, Mapping[bytes, int]] | None = None):
         self.items = [(i, words, answer_start(text)) for i, text in items if (words := folded_words(text))]
-        # An entry is an item or, if that is longer than half a passage, a part of it.
-        entries = [(n, words[k : k + HALF]) for n, (_, words, _) in enumerate(self.items) for k in range(0, len(words), HALF)]
+        entries = [(n, part) for n, (_, words, _) in enumerate(self.items) for part in _parts(words)]
         self.item_of = [n for n, _ in entries]
         seen_in = Counter(w for _, words in entries for w in set(words))
-        mean = sum(len(words) for _, words in entries) / max(1, len(entries))
+        count, mean = len(entries), sum(len(words) for _, words in entries) / max(1, len(entries))
         self.vocabulary = {w: i for i, w in enumerate(seen_in)}
         self.postings: list[list[tuple[int, float]]] = [[] for _ in seen_in]
+        if rarity:
+            count, mean, seen_in = rarity
         for e, (_, words) in enumerate(entries):
             norm = K1 * (1 - B + B * len(words) / mean)
-            weights = {w: math.log(1 + (len(entries) - seen_in[w] + 0.5) / (seen_in[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
+            weights = {w: math.log(1 + (count - seen_in[w] + 0.5) / (seen_in[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
             total = sum(weights.values())
             for w, weight in weights.items():
                 self.postings[self.vocabulary[w]].append((e, weight / total))
         self.highest = [max(weight for _, weight in p) for p in self.postings]
-        self.bounds = np.zeros((len(seen_in), -(-len(entries) // BLOCK)), np.float32)
+        self.bounds = np.zeros((len(self.postings), -(-len(entries) // BLOCK)), np.float32)
         for t, p in enumerate(self.postings):
             for e, weight in p:
                 self.bounds[t, e // BLOCK] = max(self.bounds[t, e // BLOCK], weight)
@@ -186,6 +197,27 @@ def _search(index: Index, words: list[list[bytes]], threshold: float, overlap: f
         yield d, item, score, *shares[d, item]
 
 
+def _entry_counts(items: DataFrame) -> DataFrame:
+    """``part, word, entries, words``: how many entries of each part hold a word.
+
+    The row without a word counts all entries of the part and their words.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            entries, words = Counter(), Counter()
+            for number, text in zip(piece.column("part").to_pylist(), encoded(piece.column("text"))):
+                for entry in _parts(folded_words(text)):
+                    entries.update((number, w) for w in {None, *entry})
+                    words[number, None] += len(entry)
+            rows = [(*key, n, words[key]) for key, n in entries.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+    schema = pa.schema([("part", pa.int64()), ("word", pa.binary()), ("entries", pa.int64()), ("words", pa.int64())])
+    counted = items.select("part", "text").mapInArrow(run, "part long, word binary, entries long, words long")
+    return counted.groupBy("part", "word").agg(F.sum("entries").alias("entries"), F.sum("words").alias("words"))
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` of every leak.
 
@@ -196,7 +228,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
     item's last sentence.
 
     An index is built and broadcast for about ``ITEMS_A_PASS`` items at a
-    time.  Items and documents without words, and null texts, never match.
+    time; the rarity of words is that in all items.  Items and documents without words, and null texts, never match.
     Repeated documents or items give repeated matches.  Without items the
     result is empty.
     """
@@ -204,10 +236,21 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, score double, question_overlap double, answer_overlap double"
     known = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     passes = max(1, math.ceil(known.count() / ITEMS_A_PASS))
+    known = known.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    if passes > 1:
+        counts = _entry_counts(known).checkpoint()
+        overall = counts.groupBy("word").agg(F.sum("entries").alias("entries"), F.sum("words").alias("words")).checkpoint()
+        total = overall.where("word is null").first()
+
+    def rarity(number: int) -> tuple[int, float, dict[bytes, int]] | None:
+        if passes == 1 or total is None:
+            return None
+        seen_in = overall.join(counts.where(F.col("part") == number).select("word"), "word").select("word", "entries").toArrow()
+        return total["entries"], total["words"] / total["entries"], dict(zip(*(c.to_pylist() for c in seen_in.columns)))
 
     def one_pass(number: int) -> DataFrame:
-        part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        index = Index([(r["item_id"], r["text"].encode()) for r in part.orderBy("item_id", "text").collect()])
+        part = known.where(F.col("part") == number)
+        index = Index([(r["item_id"], r["text"].encode()) for r in part.orderBy("item_id", "text").collect()], rarity(number))
         sent = spark.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -134,6 +134,14 @@ def test_items_followed_by_symbols(spark):
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).collect()} >= held
 
 
+def test_scores_do_not_depend_on_the_number_of_passes(spark, texts, docs, monkeypatch):
+    items = docs.where("doc_id < 30").select(F.col("doc_id").alias("item_id"), "text")
+    scores = lambda: {(r["doc_id"], r["item_id"]): pytest.approx(r["score"]) for r in decontaminate.leaked_items(docs, items).collect()}
+    whole = scores()
+    monkeypatch.setattr(decontaminate, "ITEMS_A_PASS", 8)
+    assert whole and {k: v.expected for k, v in scores().items()} == whole
+
+
 def test_wand_finds_every_entry_above_the_threshold(texts):
     index = decontaminate.Index([(i, t.encode()) for i, t in texts.items() if t and len(t) < 900])
     for text in list(texts.values())[:40]:
