@@ -20,11 +20,13 @@ from stationseries.session import new_work_dir
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
+#: Part of each half of the mix that the languages named below share; the others, and texts of unknown language, share the rest by size.
+NAMED_LANGUAGES = 0.95
 #: The mix: half of the tokens from long texts, and shares of languages in each half.
 MIX_TARGETS = {
     "long": 0.5,
     "short": 0.5,
-    **{f"{size}/{lang}": share for size in ("long", "short") for lang, share in (("en", 0.55), ("de", 0.18), ("fr", 0.17), ("es", 0.10))},
+    **{f"{size}/{lang}": NAMED_LANGUAGES * share for size in ("long", "short") for lang, share in (("en", 0.55), ("de", 0.18), ("fr", 0.17), ("es", 0.10))},
 }
 
 

@@ -65,15 +65,21 @@ def plan_budgets(sizes: DataFrame, levels: list[str], targets: Mapping[str, floa
 
     ``targets`` maps paths such as ``"web"`` or ``"web/en"`` to a share of
     the parent's budget.  Siblings without a target divide what is left by
-    their size.  A leaf can give ``max_epochs`` times its tokens at most.
+    their size; if the targets leave nothing, they get nothing.  A leaf can
+    give ``max_epochs`` times its tokens at most, and a parent what its
+    children with a weight can give.
     """
-    above = None
-    for depth in range(1, len(levels) + 1):
+    nodes = sizes.groupBy(*levels).agg(F.sum("tokens").cast("double").alias("tokens")).withColumn("room", F.col("tokens") * max_epochs)
+    layers = []
+    for depth in range(len(levels), 0, -1):
         own = levels[:depth]
-        nodes = sizes.groupBy(*own).agg(F.sum("tokens").cast("double").alias("tokens"))
-        nodes = _weights(nodes, own, targets).withColumn("room", F.col("tokens") * max_epochs).withColumn("node", F.col(own[-1]))
+        weighted = _weights(nodes, own, targets).withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(F.lit(0.0)))
+        layers.append((own, weighted.withColumn("node", F.col(own[-1]))))
+        nodes = weighted.groupBy(*own[:-1]).agg(F.sum("tokens").alias("tokens"), F.sum("room").alias("room"))
+    above = None
+    for own, nodes in reversed(layers):
         nodes = nodes.withColumn("budget", F.lit(float(budget))) if above is None else nodes.join(above, own[:-1])
-        above = _share(nodes, own[:-1]).select(*own, "budget", *(["tokens"] if depth == len(levels) else []))
+        above = _share(nodes, own[:-1]).select(*own, "budget", *(["tokens"] if own == levels else []))
     return above
 
 

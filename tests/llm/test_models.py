@@ -48,6 +48,19 @@ def test_budgets_go_to_siblings_before_ancestors(spark):
     assert got == {("a", "x"): 10.0, ("a", "y"): round(a - 10, 6), ("b", "z"): 50.0, ("b", "w"): 50.0, ("c", "v"): round(900 - a, 6)}
 
 
+def test_budget_of_children_without_weight_goes_to_other_parents(spark):
+    sizes = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 900)], "d string, s string, tokens long")
+    plan = mixing.plan_budgets(sizes, ["d", "s"], {"a": 0.5, "b": 0.5, "a/x": 1.0}, 800.0, 1)
+    assert {(r["d"], r["s"]): round(r["budget"], 6) for r in plan.collect()} == {("a", "x"): 10.0, ("a", "y"): 0.0, ("b", "z"): 790.0}
+
+
+def test_other_and_unknown_languages_enter_the_mix(spark):
+    langs = ["en", "de", "fr", "es", "nl", None]
+    sizes = spark.createDataFrame([(d, lang or "unknown", 1000) for d in ("long", "short") for lang in langs], "d string, lang string, tokens long")
+    got = {(r["d"], r["lang"]): r["budget"] for r in mixing.plan_budgets(sizes, ["d", "lang"], jobs.MIX_TARGETS, 2000.0, 4).collect()}
+    assert all(got[d, "nl"] == pytest.approx(25) == got[d, "unknown"] and got[d, "en"] == pytest.approx(522.5) for d in ("long", "short"))
+
+
 def test_mix_keeps_to_budgets_and_repeats(spark):
     texts = {i: "w " * (1 + i % 5) for i in range(3000)} | {9000: None}
     docs = table(spark, texts)
