@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, the mix's budgets, and licence inheritance."""
 
 import os
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,24 @@ def test_licenses(spark):
         1: ("MIT", None), 2: ("Apache-2.0", None), 3: ("Apache-2.0", "a"), 4: ("MIT", ""),
         5: ("MIT", None), 6: (None, None), 7: ("Apache-2.0", "a"), 8: ("MIT", ""),
     }
+
+
+def test_wrapped_licenses(spark):
+    # Made-up files around the real licence texts.
+    full = {name: texts[-1] for name, texts in licenses.TEMPLATES.items()}
+    comment = lambda text, mark: "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+    header = textwrap.fill(licenses.NOTICES["GPL-3.0"][-1], 70)
+    files = {
+        1: ("m/LICENSE", full["MIT"].replace("<year> <copyright holders>", "2021 Ada Example"), "MIT"),
+        2: ("m/a.c", "int a;", "MIT"),
+        3: ("b/LICENSE", f"Copyright (c) 2020, Example Org\n\n{full['BSD-2-Clause']}", "BSD-2-Clause"),
+        4: ("c/COPYING", full["GPL-3.0"], "GPL-3.0"),
+        5: ("d/a.c", f"/*\n{comment(full['BSD-3-Clause'], ' *')}\n */\nint a;\n\nint b;", "BSD-3-Clause"),
+        6: ("d/b.c", f"/*\n{comment(full['BSD-2-Clause'], ' *')}\n */\n\nint b;", "BSD-2-Clause"),
+        7: ("d/c.py", f"{comment('Reads a table. Copyright 2020 Example.', '#')}\n{comment(header, '#')}\nimport os", "GPL-3.0"),
+        8: ("d/d.rs", "// SPDX-License-Identifier: MIT\nfn a() {}", "MIT"),
+        9: ("d/e.rs", "// SPDX-License-Identifier: ISC\nfn a() {}", None),
+        10: ("d/f.js", f"{comment(full['MIT'].split(chr(10), 4)[-1], '//')}\nlet a", "MIT"),
+    }
+    df = spark.createDataFrame([(i, path, text) for i, (path, text, _) in files.items()], "doc_id long, path string, text string")
+    assert {r["doc_id"]: r["license"] for r in licenses.scan_licenses(df).collect()} == {i: name for i, (_, _, name) in files.items()}
