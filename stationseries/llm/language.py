@@ -19,14 +19,16 @@ from stationseries.llm.text import encoded, pieces
 
 #: Bytes in an n-gram, and bits of its hash.
 GRAM, BITS = 4, 16
-#: Training documents of one language at most, about; languages at most, the commonest first.
-MAX_SAMPLE, MAX_LANGUAGES = 800, 64
+#: Training documents of one language at most, about.
+MAX_SAMPLE = 800
 #: What a change of language costs, and a language in a script that it doesn't use, in units of log-likelihood.
 SWITCH, WRONG_SCRIPT = 12.0, 30.0
 #: A language is written in a script if so large a share of its letters is.
 SCRIPT_SHARE = 0.02
 UNKNOWN = "und"
 PIECE_BYTES = 8 << 20
+#: Languages from which on texts are worked on in smaller pieces, as a word has a score in each.
+MANY_LANGUAGES = 16
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c in b"\t\n\x0b\x0c\r" else c for c in range(256))
 _ASCII_LETTERS = bytes([*range(65, 91), *range(97, 123)])
 
@@ -90,20 +92,46 @@ class _Words:
 
 
 class Model:
-    def __init__(self, names: list[str], grams: np.ndarray, scripts: np.ndarray):
-        """``grams`` and ``scripts``: counts by language (rows) and n-gram or script."""
-        self.names = names
-        self.grams = np.log((grams + 0.5) / (grams.sum(axis=1, keepdims=True) + 0.5 * (1 << BITS))).astype(np.float32)
+    def __init__(self, names: list[str], grams: list[tuple[np.ndarray, np.ndarray]], scripts: np.ndarray):
+        """``grams``: the n-grams that occur in each language, and their counts; ``scripts``: counts by language (rows) and script."""
+        self.names, self.grams = names, grams
         used = scripts[:, 1:] >= SCRIPT_SHARE * scripts[:, 1:].sum(axis=1, keepdims=True)
         # A script that no language uses tells nothing, nor does a word without letters.
         self.cost = np.c_[np.zeros(len(names)), np.where(used | ~used.any(axis=0), 0, WRONG_SCRIPT)].astype(np.float32)
 
+    def table(self, language: int) -> np.ndarray:
+        """Log-likelihood of every n-gram in a language."""
+        places, counts = self.grams[language]
+        total = counts.sum() + 0.5 * (1 << BITS)
+        table = np.full(1 << BITS, np.log(0.5 / total), np.float32)
+        table[places] = np.log((counts + 0.5) / total)
+        return table
+
     def label(self, words: _Words) -> np.ndarray:
-        """Language number of every word."""
+        """Language number of every word.
+
+        Only languages that use one of a text's scripts are tried on it, so
+        texts with the same scripts are labelled together.
+        """
         script = words.script()
-        own = np.stack([words.sums(table[words.grams]) - cost[script] for table, cost in zip(self.grams, self.cost)], axis=1)
-        own[script == 0] = 0
-        return viterbi(own, words.sizes)
+        seen = np.zeros(len(words.sizes), np.int64)
+        np.bitwise_or.at(seen, words.text, np.where(script > 0, 1 << script, 0))
+        groups = []
+        for scripts in np.unique(seen):
+            used = [s for s in range(1, len(SCRIPTS) + 1) if scripts >> s & 1]
+            tried = np.flatnonzero((self.cost[:, used] == 0).any(axis=1)) if used else np.zeros(1, np.int64)
+            inside = np.flatnonzero(seen[words.text] == scripts)
+            groups.append((tried, inside, words.sizes[seen == scripts], np.zeros((len(inside), len(tried)), np.float32)))
+        for language, cost in enumerate(self.cost):
+            columns = [(own, k, inside) for tried, inside, _, own in groups if (k := np.searchsorted(tried, language)) < len(tried) and tried[k] == language]
+            if columns:
+                score = np.where(script > 0, words.sums(self.table(language)[words.grams]) - cost[script], 0)
+                for own, k, inside in columns:
+                    own[:, k] = score[inside]
+        labels = np.zeros(len(script), np.int64)
+        for tried, inside, sizes, own in groups:
+            labels[inside] = tried[viterbi(own, sizes)]
+        return labels
 
 
 def viterbi(own: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -117,8 +145,9 @@ def viterbi(own: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) -> np.nd
     longest = int(sizes.max(initial=0))
     # How many sequences have more than t words.
     active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(longest), side="right")
-    came = np.empty(own.shape, np.int8)
-    stay = np.arange(own.shape[1], dtype=np.int8)
+    kind = np.min_scalar_type(own.shape[1])
+    came = np.empty(own.shape, kind)
+    stay = np.arange(own.shape[1], dtype=kind)
     total = np.zeros((len(sizes), own.shape[1]), np.float32)
     for t in range(longest):
         k = active[t]
@@ -129,7 +158,7 @@ def viterbi(own: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) -> np.nd
         np.maximum(now, jump, out=now)
         now += own[at]
         now -= now.max(axis=1, keepdims=True)
-    labels = np.zeros(len(own), np.int8)
+    labels = np.zeros(len(own), kind)
     state = total.argmax(axis=1)
     for t in range(longest - 1, -1, -1):
         k = active[t]
@@ -143,32 +172,34 @@ def fit(docs: DataFrame, learn_from: Column | str = "true", max_sample: int = MA
     """Learn from ``text`` and ``lang`` of about ``max_sample`` documents of each language.
 
     Documents are taken by a hash of their id.  The counts are summed on the
-    cluster; at most ``MAX_LANGUAGES`` tables of ``2 ** BITS`` numbers reach
-    the driver.
+    cluster; those of n-grams that occur, ``2 ** BITS`` a language at most,
+    reach the driver.
     """
     known = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null").where(learn_from)
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = known.groupBy("lang").count().collect()
     names = sorted(r["lang"] for r in sizes)
     number = {name: i for i, name in enumerate(names)}
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], max_sample / r["count"]))) if sizes else F.lit(None)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)) if sizes else known.limit(0)
-    width = (1 << BITS) + len(SCRIPTS) + 1
+    shares = docs.sparkSession.createDataFrame([(r["lang"], number[r["lang"]], max_sample / r["count"]) for r in sizes], "lang string, number long, share double")
+    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("text", "number")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), width), np.int64)
         for piece in pieces(batches, max_bytes=PIECE_BYTES):
-            texts, langs = encoded(piece.column("text")), np.array([number[x] for x in piece.column("lang").to_pylist()])
+            texts, langs = encoded(piece.column("text")), piece.column("number").to_numpy()
             for lang in np.unique(langs):
                 words = _Words([texts[i] for i in np.flatnonzero(langs == lang)])
                 inside = np.flatnonzero(words.scripts[1 : len(words.grams) + 1])
-                sums[lang] += np.r_[np.bincount(words.grams[inside], minlength=1 << BITS), np.bincount(words.scripts, minlength=len(SCRIPTS) + 1)]
-        lang, place = np.nonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(place), pa.array(sums[lang, place])], ["lang", "place", "n"])
+                sums = np.r_[np.bincount(words.grams[inside], minlength=1 << BITS), np.bincount(words.scripts, minlength=len(SCRIPTS) + 1)]
+                place = np.flatnonzero(sums)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), lang)), pa.array(place), pa.array(sums[place])], ["lang", "place", "n"])
 
     found = chosen.mapInArrow(count, "lang long, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.zeros((len(names), width))
-    sums[found.column("lang").to_numpy(), found.column("place").to_numpy()] = found.column("n").to_numpy()
-    return Model(names, sums[:, : 1 << BITS], sums[:, 1 << BITS :])
+    lang, place, n = (found.column(c).to_numpy() for c in ("lang", "place", "n"))
+    is_gram = place < 1 << BITS
+    scripts = np.zeros((len(names), len(SCRIPTS) + 1))
+    scripts[lang[~is_gram], place[~is_gram] - (1 << BITS)] = n[~is_gram]
+    order = np.flatnonzero(is_gram)[np.argsort(lang[is_gram], kind="stable")]
+    ends = np.searchsorted(lang[order], np.arange(1, len(names)))
+    return Model(names, list(zip(np.split(place[order], ends), np.split(n[order], ends))) if names else [], scripts)
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
@@ -186,11 +217,11 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         names = pa.array([*model.names, UNKNOWN])
-        for piece in pieces(batches, max_bytes=PIECE_BYTES):
+        for piece in pieces(batches, max_bytes=PIECE_BYTES * MANY_LANGUAGES // max(MANY_LANGUAGES, len(model.names))):
             texts = [t if model.names and has_letter(t) else b"" for t in encoded(piece.column("text"))]
             words = _Words(texts)
             count = len(model.names)
-            labels = model.label(words) if len(words.start) else np.zeros(0, np.int8)
+            labels = model.label(words) if len(words.start) else np.zeros(0, np.int64)
             length = np.bincount(words.text * max(1, count) + labels, weights=words.end - words.start, minlength=len(texts) * max(1, count)).reshape(len(texts), -1)
             total = length.sum(axis=1)
             best = np.where(total > 0, length.argmax(axis=1), count)

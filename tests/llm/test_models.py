@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, the mix's budgets, and licence inheritance."""
 
 import os
+import random
 import textwrap
 
 import pytest
@@ -32,6 +33,18 @@ def test_languages(spark):
     assert all((found[i]["lang"], found[i]["score"], found[i]["spans"]) == ("und", 0.0, []) for i in (2, 3, 4))
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with syllables of its own; the last ones are rarer.
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    syllables = {f"l{n:03}": ["".join(rng.choices(letters, k=3)) for _ in range(12)] for n in range(150)}
+    say = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(60))
+    rows = [(lang, say(lang)) for n, lang in enumerate(syllables) for _ in range(3 if n < 100 else 2)] + [("ru", "привет как дела сегодня хорошо " * 9)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    found = language.identify_languages(docs, language.fit(docs)).withColumnRenamed("lang", "found").join(docs, "doc_id")
+    assert found.where("found = lang").count() == len(rows)
+
+
 def test_models_without_labels(spark):
     docs = table(spark, corpus(n=5))
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
