@@ -201,7 +201,7 @@ def wind_speed_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int
     return forecast.wind_speed_forecast(history, horizon_hours)
 
 
-def gap_imputation_model(spark: SparkSession, tables_dir: str, max_gap: int = 144) -> DataFrame:
+def gap_imputation_model(spark: SparkSession, tables_dir: str, max_gap: int | None = None) -> DataFrame:
     """Values for missing ten-minute slots from station history and neighbours."""
     from stationseries.operators import forecast
 

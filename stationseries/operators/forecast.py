@@ -7,8 +7,9 @@ readings and never hold a station's history in one task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.functions.time import MICROS_PER_HOUR, SLOT_MICROS, add_micros, on_grid, utc_hour_of_day
@@ -80,33 +81,47 @@ def wind_speed_forecast(history: DataFrame, horizon_hours: int = 24, as_of=None)
     )
 
 
+#: Ten-minute slots of a day.
+DAY_SLOTS = 144
 LINEAR_MEASURES = [p for p in PARAMS if p != "dd_10"]
 
 
-def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int = 144, radius_km: float = 50.0) -> DataFrame:
-    """Fill missing ten-minute slots from the station's history and its neighbours.
+def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int | None = None, radius_km: float = 50.0) -> DataFrame:
+    """Fill missing ten-minute values from the station's history and its neighbours.
 
-    Missing slots are those of gaps of at most ``max_gap`` slots between two
-    grid readings of a station.  Each linear measure is the station's mean
+    Filled are the slots between two grid readings of a station, in gaps of
+    at most ``max_gap`` slots if that is given, and the null and NaN cells of
+    grid readings, whose other cells stay as they are.  Each linear measure is the station's mean
     for that UTC hour of day plus the mean anomaly (value minus their own
     hour-of-day mean) of stations within ``radius_km`` that reported the
     slot; without such neighbours the hour-of-day mean alone.  Wind
-    direction is the neighbours' vector-mean direction, else null.
+    direction is the neighbours' vector-mean direction, else the station's for
+    that hour of day.  A measure that the station never reported at that hour
+    stays null.
     ``method`` says which applied; ``n_neighbours`` how many reported.
     """
     grid = series.grid_readings(readings)
     pairs = series.consecutive_pairs(grid, [])
     span = F.col("slot") - F.col("prev_slot")
-    gaps = pairs.where((span > 1) & (span <= max_gap + 1))
-    slots = gaps.select(
-        "location_id", F.explode(F.sequence(F.col("prev_slot") + 1, F.col("slot") - 1)).alias("slot")
-    ).withColumn("timestamp", F.timestamp_micros(F.col("slot") * F.lit(SLOT_MICROS)))
+    gaps = pairs.where(span > 1 if max_gap is None else (span > 1) & (span <= max_gap + 1))
+    first, last = F.col("prev_slot") + 1, F.col("slot") - 1
+    # A gap can last for years: its days are dealt out before their slots are listed.
+    day_of = lambda slot: F.floor(slot / DAY_SLOTS)
+    days = gaps.select("location_id", first.alias("first"), last.alias("last"), F.explode(F.sequence(day_of(first), day_of(last))).alias("gap_day"))
+    begin = F.col("gap_day") * DAY_SLOTS
+    inside = F.sequence(F.greatest("first", begin), F.least("last", begin + DAY_SLOTS - 1))
+    empty = days.repartition("location_id", "gap_day").select("location_id", F.explode(inside).alias("slot"))
+    stored = grid.groupBy("location_id", "day", "slot").agg(*[F.min(F.when(usable(p), F.col(p))).alias(f"s_{p}") for p in PARAMS])
+    partial = stored.where(reduce(Column.__or__, (F.col(f"s_{p}").isNull() for p in PARAMS))).drop("day")
+    slots = partial.unionByName(empty, allowMissingColumns=True).withColumn("timestamp", F.timestamp_micros(F.col("slot") * F.lit(SLOT_MICROS)))
     slots = slots.withColumn("hod", utc_hour_of_day("timestamp"))
 
     base = readings.where(on_grid("timestamp")).dropDuplicates(["location_id", "timestamp"])
     base = base.withColumn("hod", utc_hour_of_day("timestamp"))
     normals = base.groupBy("location_id", "hod").agg(
-        *[F.avg(F.when(usable(p), F.col(p))).alias(f"n_{p}") for p in LINEAR_MEASURES]
+        *[F.avg(F.when(usable(p), F.col(p))).alias(f"n_{p}") for p in LINEAR_MEASURES],
+        F.avg(F.when(usable("dd_10"), F.sin(F.radians("dd_10")))).alias("n_s"),
+        F.avg(F.when(usable("dd_10"), F.cos(F.radians("dd_10")))).alias("n_c"),
     )
     normals_b = normals
     anomalies = base.join(normals_b, ["location_id", "hod"]).select(
@@ -128,12 +143,12 @@ def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int = 144, ra
         F.count(F.lit(1)).alias("n_neighbours"),
     )
     out = slots.join(normals_b, ["location_id", "hod"], "left").join(mixed, ["location_id", "timestamp"], "left")
-    direction = F.pmod(F.degrees(F.atan2("_s", "_c")), F.lit(360.0))
+    direction = F.pmod(F.degrees(F.coalesce(F.atan2("_s", "_c"), F.atan2("n_s", "n_c"))), F.lit(360.0))
     return out.select(
         "timestamp",
         "location_id",
-        direction.alias("dd_10"),
-        *[(F.col(f"n_{p}") + F.coalesce(F.col(f"m_{p}"), F.lit(0.0))).alias(p) for p in LINEAR_MEASURES],
+        F.coalesce("s_dd_10", direction).alias("dd_10"),
+        *[F.coalesce(f"s_{p}", F.col(f"n_{p}") + F.coalesce(F.col(f"m_{p}"), F.lit(0.0))).alias(p) for p in LINEAR_MEASURES],
         F.coalesce("n_neighbours", F.lit(0)).cast("long").alias("n_neighbours"),
         F.when(F.col("n_neighbours") > 0, F.lit("neighbours")).otherwise(F.lit("climatology")).alias("method"),
     ).select("timestamp", "location_id", *PARAMS, "n_neighbours", "method")

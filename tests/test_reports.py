@@ -352,3 +352,24 @@ def test_gap_imputation_beats_station_mean_on_held_out_slots(spark, tmp_path):
     model = np.mean([abs(p["guess"] - p["truth"]) for p in pairs])
     flat = np.mean([abs(means[p["location_id"]] - p["truth"]) for p in pairs])
     assert model < flat
+
+
+def test_long_gaps_and_unusable_cells_are_imputed(spark):
+    from pyspark.sql import functions as F
+
+    from stationseries import schema
+    from stationseries.operators import forecast
+
+    # Made-up readings: a day of values, three days without any, another day; one has a null and a NaN cell.
+    start = dt.datetime(2024, 10, 1, tzinfo=UTC)
+    slots = [*range(144), *range(4 * 144, 5 * 144)]
+    rows = spark.createDataFrame([(1, start + dt.timedelta(minutes=10 * s), s) for s in slots], "location_id int, timestamp timestamp, s int")
+    value = {p: F.lit(5.0) for p in schema.PARAMS}
+    value["t_dryb_10"] = F.when(F.col("s") != 7, 5.0)
+    value["ff_10m_10"] = F.when(F.col("s") == 7, float("nan")).otherwise(5.0)
+    value["dd_10"] = F.when(F.col("s") == 7, 9.0).otherwise(5.0)
+    readings = rows.select("location_id", "timestamp", *(c.alias(p) for p, c in value.items()))
+    stations = spark.createDataFrame([(1, 5.0, 52.0)], "id int, x_coordinate double, y_coordinate double")
+    got = {(r["timestamp"].replace(tzinfo=UTC) - start) // dt.timedelta(minutes=10): r for r in forecast.impute_gaps(readings, stations).collect()}
+    assert sorted(got) == [7, *range(144, 4 * 144)]
+    assert all(r[p] == pytest.approx(9.0 if (s, p) == (7, "dd_10") else 5.0, abs=0.5) for s, r in got.items() for p in schema.PARAMS)
