@@ -116,9 +116,7 @@ class Store:
         """
         store = cls(spark, root)
         version = uuid.uuid4().hex
-        locations.select(*[f.name for f in S.STATION_LOCATIONS.fields]).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(store.locations_path)
+        locations.select(*[f.name for f in S.STATION_LOCATIONS.fields]).write.mode("errorifexists").parquet(store.locations_path)
         if readings is None:
             readings = spark.createDataFrame([], S.TEN_MINUTE_READINGS)
         store._write_days(
@@ -146,7 +144,7 @@ class Store:
         """
         store = cls(spark, root)
         version = uuid.uuid4().hex
-        source.locations().coalesce(1).write.mode("errorifexists").parquet(store.locations_path)
+        source.locations().write.mode("errorifexists").parquet(store.locations_path)
         rollup = source.hourly() if hourly else spark.createDataFrame([], S.HOURLY_ROLLUP)
         store._write_days(rollup.select(*S.HOURLY_COLUMNS), store.hourly_path, "hour_bucket", "errorifexists")
         spark.createDataFrame([], S.REJECTS).write.mode("errorifexists").parquet(store.rejects_path)
@@ -194,9 +192,7 @@ class Store:
 
     # -- writes --------------------------------------------------------
     def append_locations(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in S.STATION_LOCATIONS.fields]).coalesce(1).write.mode("append").parquet(
-            self.locations_path
-        )
+        rows.select(*[f.name for f in S.STATION_LOCATIONS.fields]).write.mode("append").parquet(self.locations_path)
 
     def append_rejects(self, rows: DataFrame) -> None:
         rows.select(*[f.name for f in S.REJECTS.fields]).write.mode("append").parquet(self.rejects_path)

@@ -123,3 +123,21 @@ def test_insert_new_readings_equals_what_a_load_appends(spark):
     assert {(r["timestamp"].astimezone(dt.timezone.utc), r["location_id"]): (r["doc_seq"], r["pos"]) for r in got} == {
         k: (v[0], v[1]) for k, v in new_readings.items()
     }
+
+
+def test_station_table_is_written_by_several_tasks(spark, tmp_path):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from stationseries import schema
+    from stationseries.plans.store import Store
+
+    # Made-up stations.
+    row = [F.col("id").cast(f.dataType).alias(f.name) if f.name == "id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.STATION_LOCATIONS.fields]
+    stations = spark.range(0, 400, 1, 4).select(*row)
+    store = Store.create(spark, str(tmp_path / "a"), stations)
+    written = lambda path: len(list(Path(path).glob("part-*")))
+    assert written(store.locations_path) == 4 and store.locations().count() == 400
+    store.append_locations(stations)
+    assert written(store.locations_path) == 8 and store.locations().count() == 800
