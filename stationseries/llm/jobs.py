@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationseries.llm import decontaminate, language, mixing, quality, records, rules, simhash, superkmers, toxicity
+from stationseries.llm import decontaminate, infill, language, mixing, ngram_model, quality, records, resampling, rules, simhash, superkmers, toxicity
 from stationseries.llm.text import held_out
 from stationseries.session import new_work_dir
 
@@ -111,3 +111,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, out = table(spark, tables_dir, "documents"), held_out(F.col("doc_id"), 4, 2)
     found = language.identify_languages(docs, language.fit(docs, ~out))
     return found.select("doc_id", out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("spans").alias("n_spans"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark's texts, with every document's weight."""
+    drawn = resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from nine tenths of them."""
+    docs, out = table(spark, tables_dir, "documents"), held_out(F.col("doc_id"), 10, 0)
+    scored = ngram_model.score_texts(docs, ~out)
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents rearranged for filling in the middle, each checked by restoring it."""
+    made = infill.fill_in_middle(table(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("text")).alias("output_sha256"),
+        digest(infill.restored(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
