@@ -60,3 +60,9 @@ def usable(col) -> Column:
     """Neither null nor NaN."""
     c = _c(col)
     return c.isNotNull() & ~F.isnan(c)
+
+
+def finite(col) -> Column:
+    """Neither null, NaN nor infinite."""
+    c = _c(col)
+    return usable(c) & (F.abs(c) != float("inf"))

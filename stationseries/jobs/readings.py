@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationseries.functions.values import usable
-from stationseries.operators import models, quality, rollup, series, spatial, stats
+from stationseries.functions.values import finite, usable
+from stationseries.operators import energy, forecast, models, quality, rollup, series, spatial, stats
+from stationseries.plans.store import as_instant
 from stationseries.schema import PARAMS, READING_COLUMNS
 from stationseries.sources import tables
 
@@ -206,3 +209,25 @@ def gap_imputation_model(spark: SparkSession, tables_dir: str, max_gap: int | No
     from stationseries.operators import forecast
 
     return forecast.impute_gaps(_readings(spark, tables_dir), tables.station_locations(spark, tables_dir), max_gap)
+
+
+def wind_power_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly wind power per square metre and air density per station."""
+    return energy.wind_power_density(tables.ten_minute_readings(spark, tables_dir))
+
+
+def wind_forecast_backtest(spark: SparkSession, tables_dir: str, first_origin: str = "2024-10-25T00:00:00Z") -> DataFrame:
+    """Day-ahead wind speed forecasts for past days, beside what came and the last value known."""
+    hourly = rollup.hourly_averages(tables.ten_minute_readings(spark, tables_dir)).where(finite("ff_10m_10"))
+    history = hourly.select("location_id", "hour_bucket", F.col("ff_10m_10").alias("speed"))
+    return forecast.forecast_backtest(history, as_instant(first_origin))
+
+
+def weather_at_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly wind, pressure and temperature at positions without readings, from the nearest stations."""
+    readings, stations = tables.ten_minute_readings(spark, tables_dir), tables.station_locations(spark, tables_dir)
+    measures = ["ff_10m_10", "p_nap_msl_10", "t_dryb_10"]
+    hourly = rollup.hourly_averages(readings).where(reduce(Column.__and__, map(finite, measures)))
+    sites = stations.join(readings.select(F.col("location_id").alias("id")).distinct(), "id", "left_anti")
+    found = spatial.estimate_at(sites, stations, hourly.select("hour_bucket", "location_id", *measures), measures)
+    return found.select("hour_bucket", "site_id", *measures, "n_stations", "nearest_km")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationseries.operators import rollup
-from stationseries.plans import ingest, refresh
+from stationseries.plans import ingest, refresh, scrape
 from stationseries.plans.imports import checked_documents, fresh_store, open_imported
-from stationseries.plans.store import as_instant, write_day_partitions
+from stationseries.plans.daytable import write_days
+from stationseries.plans.store import as_instant
 from stationseries.schema import HOURLY_COLUMNS, PARAMS, READING_COLUMNS
 from stationseries.session import new_work_dir
-from stationseries.sources import tables
+from stationseries.sources import requests, tables
 
 DEFAULT_NOW = "2025-02-16T00:00:00Z"
 
@@ -48,7 +51,7 @@ def hourly_averages_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means of all stored readings, written partitioned by UTC day."""
     hourly = rollup.hourly_averages(tables.ten_minute_readings(spark, tables_dir))
     path = new_work_dir(spark, "hourly")
-    write_day_partitions(spark, hourly, path, "hour_bucket", "errorifexists")
+    write_days(hourly, path, "hour_bucket")
     return spark.read.parquet(path).select(*HOURLY_COLUMNS)
 
 
@@ -106,7 +109,7 @@ def lookup_station_hours(
     end: str = "2024-10-08T00:00:00Z",
 ) -> DataFrame:
     """One station's stored hourly rows in ``[start, end)``."""
-    return open_imported(spark, tables_dir).hourly(location_id, start, end)
+    return open_imported(spark, tables_dir, readings=False).hourly(location_id, start, end)
 
 
 def compact_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +123,40 @@ def readings_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-
     """Distinct readings loaded at or before ``cutoff``."""
     r = tables.ten_minute_readings(spark, tables_dir)
     return r.where(F.col("inserted_at") <= F.lit(as_instant(cutoff))).dropDuplicates(["location_id", "timestamp"])
+
+
+def refresh_policy_schedule(
+    spark: SparkSession,
+    tables_dir: str,
+    first_run: str = "2024-11-05T00:00:00Z",
+    last_run: str = "2024-11-25T00:00:00Z",
+) -> DataFrame:
+    """The rollup after the scheduled refresh has run every 10 minutes over a span of load times."""
+    store = fresh_store(spark, tables_dir, "refresh-schedule")
+    refresh.refresh_schedule(store, first_run, last_run)
+    return store.hourly()
+
+
+def scrape_to_hourly(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """The rollup after a whole scheduled run; landed responses stand in for the API."""
+    store = fresh_store(spark, tables_dir, "scrape")
+    plan = requests.request_plan(tables.scrape_targets(spark, tables_dir))
+    asked = requests.with_landed_answers(plan, tables.api_responses(spark, tables_dir))
+    scrape.run(store, asked, requests.landed_transport, now=now)
+    return ingest.with_coordinates(store, store.hourly()).select("hour_bucket", "location_id", "x_coordinate", "y_coordinate", *PARAMS, "n_readings")
+
+
+def rejected_documents(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """The rejects that are stored after loading all documents twice."""
+    store, checked = fresh_store(spark, tables_dir, "rejects", hourly=False), checked_documents(spark, tables_dir)
+    for load_time in (as_instant(now), as_instant(now) + dt.timedelta(hours=1)):
+        ingest.load(store, None, now=load_time, checked=checked)
+    return store.rejects()
+
+
+def salvage_rejected_documents(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Readings recovered from documents that failed only for bad cells or want of an identifier."""
+    store, checked = fresh_store(spark, tables_dir, "salvage", hourly=False), checked_documents(spark, tables_dir)
+    ingest.load(store, None, now=now, checked=checked)
+    added = ingest.salvage(store, checked, now=now).new_readings
+    return ingest.with_coordinates(store, added).select("timestamp", "location_id", "x_coordinate", "y_coordinate", *PARAMS, "doc_seq", "pos")

@@ -116,7 +116,8 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
     elements are null where the cell is not a float; ``raw_<p>`` with the
     cell texts, only for documents with a type conflict (null otherwise);
     ``x`` and ``y`` (first coordinate when it is a number); ``identifier``
-    (when it is a JSON string).  A measure array is null when absent or not
+    (when it is a JSON string); ``no_identifier`` (when it is absent or JSON
+    null).  A measure array is null when absent or not
     an array.  Rows with status 300 or above are not decoded.
 
     Documents whose cells are all JSON numbers (or bare NaN/Infinity, or
@@ -159,6 +160,7 @@ def parse_responses(responses: DataFrame, params=PARAMS) -> DataFrame:
         coordinate("x").alias("x"),
         coordinate("y").alias("y"),
         field(lambda d: F.when(is_string(d[IDENTIFIER_KEY]), F.try_variant_get(d[IDENTIFIER_KEY], "$", "string"))).alias("identifier"),
+        field(lambda d: d[IDENTIFIER_KEY].isNull() | F.is_variant_null(d[IDENTIFIER_KEY])).alias("no_identifier"),
     )
     out = out.withColumn("ts", instants(F.col("t")))
     # Metadata columns pass through the generator untouched, which keeps
@@ -253,6 +255,15 @@ def with_checks(docs: DataFrame, params=PARAMS) -> DataFrame:
     )
 
 
+def salvageable() -> Column:
+    """True for a rejected document whose only faults are cells that are not floats or a missing identifier.
+
+    All other checks must pass, also those after the first that failed.
+    """
+    named = F.col("identifier").isNotNull() | F.col("no_identifier")
+    return F.coalesce(~F.col("accepted") & F.col("sound") & ~F.col("bad_timestamp") & F.col("location_ok") & named, F.lit(False))
+
+
 def spread_documents(responses: DataFrame) -> DataFrame:
     """Hash-partition batch responses by ``doc_seq`` before decoding.
 

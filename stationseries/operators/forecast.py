@@ -9,10 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationseries.functions.time import MICROS_PER_HOUR, SLOT_MICROS, add_micros, on_grid, utc_hour_of_day
+from stationseries.functions.time import MICROS_PER_HOUR, SLOT_MICROS, add_micros, day_start, on_grid, utc_day, utc_hour_of_day
 from stationseries.functions.values import usable
 from stationseries.operators import series, spatial
 from stationseries.operators.rollup import hourly_averages
@@ -52,6 +52,7 @@ def wind_speed_forecast(history: DataFrame, horizon_hours: int = 24, as_of=None)
     clim = h.groupBy("location_id", "hod").agg(F.avg("speed").alias("clim"))
     clim_b = clim
     anom = h.join(clim_b, ["location_id", "hod"]).withColumn("a", F.col("speed") - F.col("clim"))
+    mean = h.groupBy("location_id").agg(F.avg("speed").alias("mean"))
     prev = anom.select(
         "location_id", add_micros("hour_bucket", F.lit(MICROS_PER_HOUR)).alias("hour_bucket"), F.col("a").alias("a_prev")
     )
@@ -68,6 +69,8 @@ def wind_speed_forecast(history: DataFrame, horizon_hours: int = 24, as_of=None)
     )
     steps = steps.withColumn("forecast_hour", add_micros("issued_hour", F.col("horizon").cast("long") * F.lit(MICROS_PER_HOUR)))
     steps = steps.withColumn("hod", utc_hour_of_day("forecast_hour")).join(clim_b, ["location_id", "hod"], "left")
+    # An hour of day that the station never reported has the station's mean.
+    steps = steps.join(mean, "location_id").withColumn("clim", F.coalesce("clim", "mean"))
     phi_col = F.coalesce(F.col("phi"), F.lit(0.0))
     value = F.col("clim") + F.pow(phi_col, F.col("horizon")) * F.col("a0")
     return steps.select(
@@ -81,6 +84,46 @@ def wind_speed_forecast(history: DataFrame, horizon_hours: int = 24, as_of=None)
     )
 
 
+#: Hours that the station's mean counts for in its mean of an hour of day, and a weight that keeps factors learned from little near 0.
+PRIOR_HOURS, PRIOR_ERROR = 3.0, 20.0
+
+
+def forecast_backtest(history: DataFrame, first_origin: dt.datetime) -> DataFrame:
+    """Day-ahead forecasts for past hours, each as it could have been made at the midnight before.
+
+    ``history`` has ``location_id, hour_bucket, speed``.  A station's forecast
+    for an hour of day is its mean there, drawn towards its mean of all hours
+    while days are few, plus a part of how far its latest hour lies from that.
+    The part is what would have been best on the days before.  Everything is
+    a running sum over earlier days, so no model is fitted anew for any
+    midnight and later readings change nothing.
+
+    Returns ``location_id, hour_bucket, origin, actual, persistence,
+    forecast`` from ``first_origin``, a UTC midnight, on, for stations with
+    an earlier hour.
+    """
+    h = history.select("location_id", "hour_bucket", "speed", utc_day("hour_bucket").alias("day"), utc_hour_of_day("hour_bucket").alias("hod"))
+    daily = h.groupBy("location_id", "day").agg(F.max_by("speed", "hour_bucket").alias("last"), F.sum("speed").alias("total"), F.count(F.lit(1)).alias("n"))
+    # One row a day here, and one a day and hour below: no window holds more than a station's days.
+    before = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = daily.select("location_id", "day", F.last("last").over(before).alias("persistence"), (F.sum("total").over(before) / F.sum("n").over(before)).alias("mean"))
+    same_hour = Window.partitionBy("location_id", "hod").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda value: F.coalesce(F.sum(value).over(same_hour), F.lit(0.0))
+    usual = (earlier(F.col("speed")) + F.col("mean") * PRIOR_HOURS) / (earlier(F.lit(1.0)) + PRIOR_HOURS)
+    rows = h.join(known.where("persistence is not null"), ["location_id", "day"]).withColumn("usual", usual)
+    rows = rows.withColumn("apart", F.col("persistence") - F.col("usual"))
+    part = earlier(F.col("apart") * (F.col("speed") - F.col("usual"))) / (earlier(F.col("apart") * F.col("apart")) + PRIOR_ERROR)
+    value = F.col("usual") + F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("part"))) * F.col("apart")
+    return rows.withColumn("part", part).where(F.col("hour_bucket") >= F.lit(first_origin)).select(
+        "location_id",
+        "hour_bucket",
+        day_start("day").alias("origin"),
+        F.col("speed").alias("actual"),
+        "persistence",
+        F.greatest(F.lit(0.0), value).alias("forecast"),
+    )
+
+
 #: Ten-minute slots of a day.
 DAY_SLOTS = 144
 LINEAR_MEASURES = [p for p in PARAMS if p != "dd_10"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationseries.functions.geo import EARTH_RADIUS_KM, TIE_DECIMALS, haversine_km
@@ -101,6 +101,70 @@ def nearest_station(stations: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
+def nearest_stations(points: DataFrame, stations: DataFrame, k: int) -> DataFrame:
+    """``id, station_id, distance_km, place``: the ``k`` nearest stations of each point, nearest first.
+
+    Both tables have ``id, x, y``; equal distances go to the lower id, and a
+    point is not its own neighbour.  The search widens as in
+    :func:`nearest_station`, until ``k`` candidates lie within a cell's width.
+    """
+    pending, settled, width = points.select("id", "x", "y"), [], START_WIDTH
+    d = F.round(haversine_km(F.col("x_a"), F.col("y_a"), F.col("x_b"), F.col("y_b")), TIE_DECIMALS)
+    order = Window.partitionBy("id").orderBy("distance_km", "station_id")
+    while True:
+        pairs = _near(pending, stations, width).select(F.col("id_a").alias("id"), F.col("id_b").alias("station_id"), d.alias("distance_km"))
+        best = pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).checkpoint()
+        if width >= 2:
+            settled.append(best)
+            break
+        covered = 2 * EARTH_RADIUS_KM * math.asin(width / 2) * (1 - 1e-9)
+        done = best.where((F.col("place") == k) & (F.col("distance_km") <= covered)).select("id")
+        settled.append(best.join(done, "id", "left_semi"))
+        pending = pending.join(done, "id", "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+        width = min(width * 4, 2.0)
+    return reduce(DataFrame.unionByName, settled)
+
+
+def estimate_at(sites: DataFrame, stations: DataFrame, hourly: DataFrame, measures: list[str], k: int = 3) -> DataFrame:
+    """Hourly measures at ``sites`` from the ``k`` nearest stations that reported in the hour.
+
+    ``hourly`` has ``hour_bucket, location_id`` and the measures, all usable.
+    Stations weigh by the inverse square of their distance; one at the site
+    itself counts alone.  Adds ``n_stations`` and ``nearest_km``.
+
+    First each site's eight nearest stations are looked at.  Only sites with
+    hours in which too few of those reported are searched farther, eight
+    times as many stations at a time.
+    """
+    known = stations.select("id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
+    seen = hourly.join(known.select(F.col("id").alias("location_id")), "location_id", "left_semi").withColumnRenamed("location_id", "station_id").checkpoint()
+    reporting = known.join(seen.select(F.col("station_id").alias("id")).distinct(), "id", "left_semi").checkpoint()
+    hours = seen.groupBy("hour_bucket").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("wanted")).checkpoint()
+    n_hours, n_stations = hours.count(), reporting.count()
+    pending = sites.select("id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
+    key, looked_at, found = ["site_id", "hour_bucket"], 8, []
+    at_site = F.min("distance_km") == 0
+    weight = F.lit(1.0) / (F.col("distance_km") * F.col("distance_km"))
+    while True:
+        near = nearest_stations(pending, reporting, looked_at).withColumnRenamed("id", "site_id")
+        offered = near.join(seen, "station_id")
+        if found:
+            offered = offered.join(reduce(DataFrame.unionByName, found).select(*key), key, "left_anti")
+        chosen = offered.withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy("place"))).where(F.col("n") <= k)
+        chosen = chosen.withColumn("weight", F.when(F.col("distance_km") > 0, weight))
+        means = [F.when(at_site, F.min_by(m, "place")).otherwise(F.sum(F.col(m) * F.col("weight")) / F.sum("weight")).alias(m) for m in measures]
+        counts = [F.count(F.lit(1)).alias("_taken"), F.when(at_site, 1).otherwise(F.count(F.lit(1))).cast("long").alias("n_stations")]
+        made = chosen.groupBy(*key).agg(*means, *counts, F.min("distance_km").alias("nearest_km"))
+        found.append(made.join(hours, "hour_bucket").where("_taken = wanted").drop("_taken", "wanted").checkpoint())
+        full = reduce(DataFrame.unionByName, found).groupBy(F.col("site_id").alias("id")).count().where(F.col("count") == n_hours)
+        pending = pending.join(full, "id", "left_anti").checkpoint()
+        if looked_at >= n_stations or pending.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        looked_at *= 8
+
+
 def proximity_components(stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     pts = stations.select("id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
     linked = connected_components(pairs_within(pts, radius_km).select("id_a", "id_b"))

@@ -1,8 +1,8 @@
 """Start stores from a folder of exported tables.
 
-``open_imported`` imports once per tables folder and session work root and
-reuses the result for read-only queries; ``fresh_store`` makes a private
-copy for a job that writes.
+``open_imported`` keeps one import per tables folder below the work root and
+brings it up to date from changed files; ``fresh_store`` starts a private
+store from it for a job that writes.
 """
 
 from __future__ import annotations
@@ -10,18 +10,22 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationseries.functions.time import utc_day
+from stationseries.plans.daytable import DayTable, day_list
 from stationseries.plans.store import Store
-from stationseries.session import new_work_dir, work_root
+from stationseries.schema import READING_KEY
+from stationseries.session import new_work_dir, read_or_empty, work_root
 from stationseries.sources import tables
 
 # Bumped whenever the import layout changes, so older imports are not reused.
-IMPORT_LAYOUT = "5"
+IMPORT_LAYOUT = "6"
 
 
 def _code_digest(*modules) -> str:
@@ -39,9 +43,10 @@ def _code_digest(*modules) -> str:
 def _store_code() -> str:
     import sys
 
+    from stationseries.plans import daytable
     from stationseries.plans import store as store_module
 
-    return _code_digest(store_module, sys.modules[__name__])
+    return _code_digest(store_module, daytable, sys.modules[__name__])
 
 
 def _checks_code() -> str:
@@ -63,12 +68,6 @@ def source_files(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame
     return found.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
 
-def _listing_digest(files: DataFrame) -> str:
-    """One value for a set of files, whatever their order; any rewritten, added or removed file changes it."""
-    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modified").cast("decimal(38,0)"))).first()
-    return f"{row[0]}:{row[1]}"
-
-
 def _completed(spark: SparkSession, base: str) -> str | None:
     """The folder of the newest finished build below ``base``, if any.
 
@@ -90,41 +89,73 @@ def _mark_done(spark: SparkSession, attempt: str) -> None:
     spark.createDataFrame([(finished,)], "value string").coalesce(1).write.text(f"{attempt}/done")
 
 
+def _same_form(path) -> Column:
+    """File names as both listings and scans give them, with one slash after the scheme."""
+    return F.regexp_replace(path, r"^(\w+:)/+", "$1/")
+
+
+def source_days(files: DataFrame, table: DayTable) -> DataFrame:
+    """The ``files`` with each UTC ``day`` that they hold rows of; a file without rows has a null day."""
+    names = [r["path"] for r in files.select("path").collect()]
+    if not names:
+        return files.withColumn("day", F.lit(None).cast("date"))
+    rows = files.sparkSession.read.schema(table.schema).parquet(*names)
+    held = rows.select(_same_form("_metadata.file_path").alias("file"), utc_day(table.time_col).alias("day")).distinct()
+    return files.join(held, _same_form("path") == F.col("file"), "left").select(*files.columns, "day")
+
+
+def follow_source(spark: SparkSession, tables_dir: str, name: str, table: DayTable, distinct_key: Iterable[str] = ()) -> list[dt.date]:
+    """Bring ``table`` in line with the files of a source table; returns the days written.
+
+    Beside the table lies a map from source files to the days made from them.
+    If files were added, changed or removed, the days that they hold or held
+    are read again, from the files that hold them, and written; all other
+    days are inherited.
+    """
+    record, current = f"{table.root}/sources", source_files(spark, tables_dir, name)
+    imports = read_or_empty(spark, record, "path string, length long, modified long, day date, number int")
+    number = imports.agg(F.max("number")).first()[0] or 0
+    known = imports.where(F.col("number") == number).drop("number")
+    # Checkpointed, as they are used several times and tell what the files held when they were read.
+    added = source_days(current.join(known, current.columns, "left_anti"), table).checkpoint()
+    gone = known.join(current, current.columns, "left_anti").checkpoint()
+    if number and added.isEmpty() and gone.isEmpty():
+        return []
+    made_from = known.join(current, current.columns, "left_semi").unionByName(added).distinct().checkpoint()
+    days = day_list(added.unionByName(gone))
+    names = [r["path"] for r in made_from.where(F.col("day").isin(days)).select("path").distinct().collect()]
+    rows = spark.read.schema(table.schema).parquet(*names) if names else spark.createDataFrame([], table.schema)
+    table.replace(rows.where(utc_day(table.time_col).isin(days)), days, distinct_key)
+    made_from.withColumn("number", F.lit(number + 1)).write.mode("append").parquet(record)
+    return days
+
+
 def fresh_store(spark: SparkSession, tables_dir: str, label: str, hourly: bool = True) -> Store:
     """A new, writable store holding the tables of ``tables_dir``.
 
-    It is a shallow clone of a shared import in which each reading key is
-    stored once: the readings are inherited, not copied.
+    It starts from a shared import in which each reading key is stored once:
+    readings and rollup are inherited, not copied.
     """
     base = open_imported(spark, tables_dir, distinct=True)
     return Store.clone(spark, new_work_dir(spark, label), base, hourly=hourly)
 
 
-def open_imported(spark: SparkSession, tables_dir: str, refresh: bool = False, distinct: bool = False) -> Store:
+def open_imported(spark: SparkSession, tables_dir: str, distinct: bool = False, readings: bool = True) -> Store:
     """A shared, day-partitioned import of ``tables_dir`` for read-only use.
 
     The tables are copied exactly as stored, copies included, or with each
-    reading key once when ``distinct``.  Later calls reuse the import as long
-    as every source file is unchanged; otherwise, or with ``refresh=True``,
-    the tables are imported again.
+    reading key once when ``distinct``; stations are read where they are.
+    The import is kept below the work root and follows its source files: a
+    changed file costs its own days.  ``readings=False`` brings only the
+    rollup up to date.
     """
     kind = "distinct" if distinct else "exact"
-    sources = _listing_digest(source_files(spark, tables_dir, "station_locations", "ten_minute_readings", "hourly_rollup"))
-    key = f"{IMPORT_LAYOUT}:{_store_code()}:{kind}:{tables_dir.rstrip('/')}:{sources}"
-    base = f"{work_root(spark)}/imported-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
-    done = None if refresh else _completed(spark, base)
-    if done is not None:
-        return Store(spark, f"{done}/store")
-    attempt = f"{base}/attempt-{uuid.uuid4().hex}"
-    store = Store.create(
-        spark,
-        f"{attempt}/store",
-        tables.station_locations(spark, tables_dir),
-        tables.ten_minute_readings(spark, tables_dir),
-        tables.hourly_rollup(spark, tables_dir),
-        distinct_readings=distinct,
-    )
-    _mark_done(spark, attempt)
+    key = f"{IMPORT_LAYOUT}:{_store_code()}:{kind}:{tables_dir.rstrip('/')}"
+    root = f"{work_root(spark)}/imported-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    store = Store(spark, root, locations_path=tables.table_path(tables_dir, "station_locations"))
+    if readings:
+        follow_source(spark, tables_dir, "ten_minute_readings", store.reading_days, READING_KEY if distinct else ())
+    follow_source(spark, tables_dir, "hourly_rollup", store.hourly_days)
     return store
 
 

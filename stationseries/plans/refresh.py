@@ -1,28 +1,23 @@
 """Refresh the stored hourly rollup of a :class:`Store`.
 
-Every refresh rewrites whole UTC day partitions of the rollup and only the
-days it touches.  A partly covered day keeps its other hours: the stored
-rows of those hours are carried into the rewritten partition.  New day
-contents are landed in the work folder before the overwrite, because the
-overwrite replaces files the computation reads.
+A refresh writes the UTC days that it touches and nothing else; the rollup
+inherits all other days.  A partly covered day keeps its other hours: their
+stored rows are carried into its new version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationseries.operators import rollup
-from stationseries.plans.store import Store, on_days
+from stationseries.operators import rollup, schedule
+from stationseries.plans.daytable import day_list
+from stationseries.plans.store import Store, as_instant
 from stationseries.session import new_work_dir
 
-
-def _land(store: Store, df: DataFrame, label: str) -> DataFrame:
-    path = new_work_dir(store.spark, label)
-    df.write.parquet(path)
-    return store.spark.read.parquet(path)
+#: The name under which :func:`refresh_changed` follows the log of readings.
+READER = "hourly"
 
 
 def refresh_range(store: Store, start, end) -> tuple[dt.datetime, dt.datetime]:
@@ -33,14 +28,10 @@ def refresh_range(store: Store, start, end) -> tuple[dt.datetime, dt.datetime]:
     """
     s, e = rollup.align_window(start, end)
     first, last = s.date(), (e - dt.timedelta(microseconds=1)).date()
-    stored = store.hourly(with_day=True).where(F.col("day").between(F.lit(first), F.lit(last)))
-    readings = store.readings(s, e)
-    content = _land(store, rollup.refreshed_range(stored.drop("day"), readings, s, e), "hourly-range")
-    # Only days that hold stored buckets need replacing; days that gain
-    # buckets receive them with the content.  Both come from the data, not
-    # from the calendar span of the window.
-    stored_days = _land(store, stored.select("day").distinct(), "stored-days")
-    store.overwrite_hourly_days(content, stored_days)
+    # Only the first and the last day can hold hours outside the window.
+    edges = store.hourly(days={first, last})
+    content = rollup.refreshed_range(edges, store.readings(s, e), s, e)
+    store.replace_hourly_days(content, [day for day in store.hourly_days.folders() if first <= day <= last])
     return s, e
 
 
@@ -55,26 +46,42 @@ def refresh_policy(store: Store, now, start_offset_months: int = 1, end_offset=d
     return refresh_range(store, start, end)
 
 
+def refresh_schedule(store: Store, first_run, last_run) -> None:
+    """Leave the rollup as :func:`refresh_policy` would, run every 10 minutes from ``first_run`` to ``last_run``.
+
+    Each run would see only the readings loaded by then.  Every bucket is
+    computed once, as its last run would have; buckets that no run reached
+    keep their values.
+    """
+    hours = schedule.last_refresh_of_hours(store.spark, as_instant(first_run), as_instant(last_run)).checkpoint()
+    days = day_list(rollup.with_day(hours))
+    kept = store.hourly(days=days).join(hours, "hour_bucket", "left_anti")
+    fresh = schedule.known_at_last_refresh(store.readings(days=days), hours)
+    store.replace_hourly_days(kept.unionByName(fresh), days)
+
+
 def refresh_changed(store: Store) -> int:
     """Recompute only buckets whose reading count changed; returns their number.
 
     Readings are insert-only, so a bucket whose count matches its stored
-    ``n_readings`` is up to date.  Only the day partitions holding changed
-    buckets are rewritten; a second run finds nothing to do.
+    ``n_readings`` is up to date.  Only days whose readings were written
+    since the last call are looked at (at first all days of both tables), and
+    of these only the ones with changed buckets are written.
     """
-    stored = store.hourly()
-    changed = _land(store, rollup.changed_buckets(stored, store.readings()), "changed-buckets")
+    seen, position = store.position(READER), store.reading_days.last_write()
+    days = store.reading_days.changed_days(seen or 0)
+    if seen is None:
+        days = {*days, *store.hourly_days.folders()}
+    changed_path = new_work_dir(store.spark, "changed-buckets")
+    rollup.changed_buckets(store.hourly(days=days), store.readings(days=days)).write.parquet(changed_path)
+    changed = store.spark.read.parquet(changed_path)
     n_changed = changed.count()
-    if n_changed == 0:
-        return 0
-    days = rollup.with_day(changed).select("day").distinct()
-    keys = changed.select("hour_bucket", "location_id")
-    day_rows = on_days(store.hourly(with_day=True), days).drop("day")
-    keep = day_rows.join(keys, ["hour_bucket", "location_id"], "left_anti")
-    affected = on_days(store.readings(with_day=True), days).drop("day").withColumn("hour_bucket", rollup.hour_bucket("timestamp")).join(
-        keys, ["hour_bucket", "location_id"], "left_semi"
-    )
-    fresh = rollup.hourly_averages(affected.drop("hour_bucket"))
-    content = _land(store, keep.unionByName(fresh), "hourly-changed")
-    store.overwrite_hourly_days(content, days)
+    if n_changed:
+        touched = day_list(rollup.with_day(changed))
+        keys = changed.select("hour_bucket", "location_id")
+        keep = store.hourly(days=touched).join(keys, ["hour_bucket", "location_id"], "left_anti")
+        affected = store.readings(days=touched).withColumn("hour_bucket", rollup.hour_bucket("timestamp"))
+        fresh = rollup.hourly_averages(affected.join(keys, ["hour_bucket", "location_id"], "left_semi").drop("hour_bucket"))
+        store.replace_hourly_days(keep.unionByName(fresh), touched)
+    store.remember(READER, position)
     return n_changed

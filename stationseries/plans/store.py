@@ -2,17 +2,16 @@
 
 Layout below ``root``::
 
-    locations/                  station table (small, append-only)
-    readings/v=<version>/day=YYYY-MM-DD/   ten-minute readings by UTC day
-    hourly/day=YYYY-MM-DD/      stored hourly rollup by UTC day
-    rejects/                    rejected documents with their reason
-    manifest/                   one row per readings version (append-only)
-
-Readings are append-only within a version; compaction writes a complete new
-version and only then appends it to the manifest, so readers never see a
-half-written table.  A version may also inherit the readings folders of
-another store (a shallow clone): they are read, never written, so a clone
-costs no copy of the readings.  Rows inside day partitions are sorted by
+    locations/   station table (small, append-only)
+    readings/    ten-minute readings by UTC day
+    hourly/      stored hourly rollup by UTC day
+    rejects/     rejected documents with their reason
+    landed/      responses as they were fetched, numbered
+    positions/   how far the log of readings was followed, by reader
+
+Readings and rollup are :class:`~stationseries.plans.daytable.DayTable`
+tables: a write adds folders for the days that it touches and inherits the
+rest, and their logs tell which days changed.  Rows inside a day are sorted by
 (location_id, timestamp), so Parquet min/max statistics skip row groups for
 station and time filters.
 
@@ -23,26 +22,16 @@ recovered by replaying it, which the insert-ignore load makes harmless.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationseries import schema as S
-from stationseries.functions.time import utc_day
+from stationseries.plans.daytable import DayTable
+from stationseries.session import read_or_empty
 
-_MANIFEST = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("inherits", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _with_day(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("day", T.DateType())])
+_POSITIONS = "reader string, write long"
 
 
 def as_instant(value) -> dt.datetime | None:
@@ -56,46 +45,13 @@ def as_instant(value) -> dt.datetime | None:
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, locations_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    # -- paths ---------------------------------------------------------
-    @property
-    def locations_path(self) -> str:
-        return f"{self.root}/locations"
-
-    @property
-    def hourly_path(self) -> str:
-        return f"{self.root}/hourly"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
-    def readings_path(self) -> str:
-        """The folder that receives this store's appends."""
-        return f"{self.root}/readings/v={self._current()['version']}"
-
-    def readings_folders(self) -> list[str]:
-        """Every folder holding readings of the current version."""
-        current = self._current()
-        return [f"{self.root}/readings/v={current['version']}", *(current["inherits"] or [])]
-
-    def readings_version(self) -> str:
-        return self._current()["version"]
-
-    def _current(self):
-        return (
-            self.spark.read.schema(_MANIFEST)
-            .parquet(self.manifest_path)
-            .orderBy(F.col("created_at").desc(), F.col("version").desc())
-            .first()
-        )
+        self.locations_path, self.rejects_path = locations_path or f"{self.root}/locations", f"{self.root}/rejects"
+        self.landed_path, self.positions_path = f"{self.root}/landed", f"{self.root}/positions"
+        self.reading_days = DayTable(spark, f"{self.root}/readings", S.TEN_MINUTE_READINGS, "timestamp")
+        self.hourly_days = DayTable(spark, f"{self.root}/hourly", S.HOURLY_ROLLUP, "hour_bucket")
 
     # -- creation ------------------------------------------------------
     @classmethod
@@ -115,161 +71,88 @@ class Store:
         copies the table exactly as it is, copies included.
         """
         store = cls(spark, root)
-        version = uuid.uuid4().hex
-        locations.select(*[f.name for f in S.STATION_LOCATIONS.fields]).write.mode("errorifexists").parquet(store.locations_path)
-        if readings is None:
-            readings = spark.createDataFrame([], S.TEN_MINUTE_READINGS)
-        store._write_days(
-            readings.select(*S.READING_COLUMNS),
-            f"{root.rstrip('/')}/readings/v={version}",
-            "timestamp",
-            "errorifexists",
-            distinct_key=("location_id", "timestamp") if distinct_readings else None,
-        )
-        if hourly is None:
-            hourly = spark.createDataFrame([], S.HOURLY_ROLLUP)
-        store._write_days(hourly.select(*S.HOURLY_COLUMNS), store.hourly_path, "hour_bucket", "errorifexists")
-        spark.createDataFrame([], S.REJECTS).write.mode("errorifexists").parquet(store.rejects_path)
-        store._publish(version)
+        store.append_locations(locations)
+        if readings is not None:
+            store.reading_days.append(readings, S.READING_KEY if distinct_readings else ())
+        if hourly is not None:
+            store.hourly_days.append(hourly)
         return store
 
     @classmethod
     def clone(cls, spark: SparkSession, root: str, source: "Store", hourly: bool = True) -> "Store":
-        """A new store sharing ``source``'s readings without copying them.
+        """A new store that starts with the tables of ``source``.
 
-        Stations and (optionally) the rollup are copied, as loads and
-        refreshes rewrite them; the readings folders of ``source`` are
-        inherited read-only and new readings go to the clone's own folder.
-        ``source`` must not be written to while clones use it.
+        Only the station table is copied; readings and rollup are inherited.
         """
         store = cls(spark, root)
-        version = uuid.uuid4().hex
-        source.locations().write.mode("errorifexists").parquet(store.locations_path)
-        rollup = source.hourly() if hourly else spark.createDataFrame([], S.HOURLY_ROLLUP)
-        store._write_days(rollup.select(*S.HOURLY_COLUMNS), store.hourly_path, "hour_bucket", "errorifexists")
-        spark.createDataFrame([], S.REJECTS).write.mode("errorifexists").parquet(store.rejects_path)
-        empty = spark.createDataFrame([], S.TEN_MINUTE_READINGS)
-        store._write_readings(empty, f"{store.root}/readings/v={version}", "errorifexists")
-        store._publish(version, source.readings_folders())
+        store.append_locations(source.locations())
+        store.reading_days.inherit(source.reading_days)
+        if hourly:
+            store.hourly_days.inherit(source.hourly_days)
         return store
 
-    def _publish(self, version: str, inherits: list[str] | None = None) -> None:
-        row = [(version, dt.datetime.now(dt.timezone.utc), list(inherits or []))]
-        self.spark.createDataFrame(row, _MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
-
     # -- reads ---------------------------------------------------------
     def locations(self) -> DataFrame:
         return self.spark.read.schema(S.STATION_LOCATIONS).parquet(self.locations_path)
 
-    def readings(self, start=None, end=None, with_day: bool = False) -> DataFrame:
-        """Stored readings with ``start <= timestamp < end``.
+    def readings(self, start=None, end=None, with_day: bool = False, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """Stored readings with ``start <= timestamp < end``, or those of ``days``."""
+        rows = _time_range(self.reading_days, start, end, days)
+        return rows if with_day else rows.drop("day")
 
-        The bounds are also applied to the ``day`` partition column, so
-        only the days in the range are listed and read.
-        """
-        schema = _with_day(S.TEN_MINUTE_READINGS)
-        parts = []
-        for path in self.readings_folders():
-            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-            parts.append(_time_range(df, "timestamp", start, end))
-        df = parts[0]
-        for part in parts[1:]:
-            df = df.unionByName(part)
-        return df if with_day else df.drop("day")
-
-    def hourly(self, location_id=None, start=None, end=None, with_day: bool = False) -> DataFrame:
-        df = self.spark.read.schema(_with_day(S.HOURLY_ROLLUP)).option("basePath", self.hourly_path).parquet(
-            self.hourly_path
-        )
-        df = df.where(F.col("location_id").isNotNull())
+    def hourly(self, location_id=None, start=None, end=None, with_day: bool = False, days: Iterable[dt.date] | None = None) -> DataFrame:
+        rows = _time_range(self.hourly_days, start, end, days)
         if location_id is not None:
-            df = df.where(F.col("location_id") == F.lit(location_id))
-        df = _time_range(df, "hour_bucket", start, end)
-        return df if with_day else df.drop("day")
+            rows = rows.where(F.col("location_id") == F.lit(location_id))
+        return rows if with_day else rows.drop("day")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(S.REJECTS).parquet(self.rejects_path)
+        return read_or_empty(self.spark, self.rejects_path, S.REJECTS)
+
+    def landed(self) -> DataFrame:
+        return read_or_empty(self.spark, self.landed_path, S.API_RESPONSES)
 
     # -- writes --------------------------------------------------------
     def append_locations(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in S.STATION_LOCATIONS.fields]).write.mode("append").parquet(self.locations_path)
+        rows.select(*S.STATION_LOCATIONS.fieldNames()).write.mode("append").parquet(self.locations_path)
 
     def append_rejects(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in S.REJECTS.fields]).write.mode("append").parquet(self.rejects_path)
+        rows.select(*S.REJECTS.fieldNames()).write.mode("append").parquet(self.rejects_path)
+
+    def append_landed(self, rows: DataFrame) -> None:
+        rows.select(*S.API_RESPONSES.fieldNames()).write.mode("append").parquet(self.landed_path)
 
     def append_readings(self, rows: DataFrame) -> None:
-        self._write_readings(rows, self.readings_path(), "append")
-
-    def replace_readings(self, rows: DataFrame) -> str:
-        """Write ``rows`` as a complete new version, then make it current."""
-        version = uuid.uuid4().hex
-        self._write_readings(rows, f"{self.root}/readings/v={version}", "errorifexists")
-        self._publish(version)
-        return version
-
-    def overwrite_hourly_days(self, rows: DataFrame, days: DataFrame) -> None:
-        """Replace the day partitions of ``rows`` and of ``days`` with ``rows``.
-
-        ``days`` has a column ``day`` of stored days that must be replaced
-        even if ``rows`` holds nothing for them; each receives one marker row
-        whose keys are null, so it is still overwritten.  Readers skip marker
-        rows.  Neither input may read the rollup itself.
-        """
-        markers = days.where("day is not null").select("day").distinct()
-        for c in S.HOURLY_ROLLUP.fields:
-            markers = markers.withColumn(c.name, F.lit(None).cast(c.dataType))
-        content = rows.select(*S.HOURLY_COLUMNS).withColumn("day", utc_day("hour_bucket"))
-        content = content.unionByName(markers.select(*S.HOURLY_COLUMNS, "day"))
-        self._write_days(content, self.hourly_path, "hour_bucket", "overwrite", dynamic=True)
-
-    def _write_readings(self, rows: DataFrame, path: str, mode: str) -> None:
-        self._write_days(rows.select(*S.READING_COLUMNS), path, "timestamp", mode)
-
-    def _write_days(
-        self, rows: DataFrame, path: str, time_col: str, mode: str, dynamic: bool = False, distinct_key=None
-    ) -> None:
-        """Write rows by UTC day, range-partitioned so a large day spans several files.
-
-        ``distinct_key`` keeps one row per key; the range partitioning
-        already clusters equal keys, so this adds no shuffle.
-        """
-        self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        key = "location_id"
-        if "day" not in rows.columns:
-            rows = rows.withColumn("day", utc_day(time_col))
-        rows = rows.repartitionByRange("day", key, time_col)
-        if distinct_key:
-            rows = rows.dropDuplicates([*distinct_key, "day"])
-        out = rows.sortWithinPartitions("day", key, time_col).write.mode(mode).partitionBy("day")
-        if dynamic:
-            out = out.option("partitionOverwriteMode", "dynamic")
-        out.parquet(path)
-
-
-def write_day_partitions(spark: SparkSession, rows: DataFrame, path: str, time_col: str, mode: str) -> None:
-    """Write ``rows`` below ``path`` partitioned by the UTC day of ``time_col``."""
-    Store(spark, path)._write_days(rows, path, time_col, mode)
-
-
-def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The ``rows`` of a day-partitioned table whose ``day`` is in ``days``.
-
-    Days before the first and after the last are never listed; those between
-    are left to the join, which prunes partitions while it runs.
-    """
-    first, last = days.agg(F.min("day"), F.max("day")).first()
-    if first is None:
-        return rows.where(F.lit(False))
-    within = F.col("day").between(F.lit(first), F.lit(last))
-    return rows.where(within).join(days.where(within).select("day").distinct(), "day", "left_semi")
-
-
-def _time_range(df: DataFrame, col: str, start, end) -> DataFrame:
+        self.reading_days.append(rows)
+
+    def replace_readings(self, rows: DataFrame) -> None:
+        """Make ``rows`` the stored readings; they may come from this store."""
+        self.reading_days.replace(rows, self.reading_days.folders())
+
+    def replace_hourly_days(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
+        """Make ``rows`` the rollup of ``days``; they may come from this store."""
+        self.hourly_days.replace(rows, days)
+
+    # -- followed changes ----------------------------------------------
+    def position(self, reader: str) -> int | None:
+        """The last write of readings that ``reader`` has dealt with."""
+        known = read_or_empty(self.spark, self.positions_path, _POSITIONS)
+        return known.where(F.col("reader") == reader).agg(F.max("write")).first()[0]
+
+    def remember(self, reader: str, write: int) -> None:
+        self.spark.createDataFrame([(reader, write)], _POSITIONS).coalesce(1).write.mode("append").parquet(self.positions_path)
+
+
+def _time_range(table: DayTable, start, end, days) -> DataFrame:
     start, end = as_instant(start), as_instant(end)
+    first = last = None
     if start is not None:
-        df = df.where(F.col(col) >= F.lit(start)).where(F.col("day") >= F.lit(start.astimezone(dt.timezone.utc).date()))
+        first = start.astimezone(dt.timezone.utc).date()
     if end is not None:
-        last_day = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()
-        df = df.where(F.col(col) < F.lit(end)).where(F.col("day") <= F.lit(last_day))
-    return df
-
+        last = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()
+    rows = table.read(first, last, days)
+    if start is not None:
+        rows = rows.where(F.col(table.time_col) >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col(table.time_col) < F.lit(end))
+    return rows

@@ -98,5 +98,6 @@ TABLES: dict[str, T.StructType] = {
     "scrape_targets": SCRAPE_TARGETS,
 }
 
+READING_KEY = ("location_id", "timestamp")
 READING_COLUMNS: list[str] = [f.name for f in TEN_MINUTE_READINGS.fields]
 HOURLY_COLUMNS: list[str] = [f.name for f in HOURLY_ROLLUP.fields]
