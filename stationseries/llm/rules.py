@@ -17,13 +17,13 @@ SYMBOLS = "#*$%&|<>"
 #: Words in the windows that are looked for twice in a text.
 WINDOW = 8
 
-#: Common function words of English, German, French and Spanish.
-STOP_WORDS = [
-    *("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "at", "by", "be", "this", "are", "from", "or", "an"),
-    *("der", "die", "und", "das", "den", "von", "zu", "mit", "sich", "des", "auf", "für", "ist", "im", "dem", "nicht", "ein", "eine", "als", "auch"),
-    *("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par", "sur", "au", "avec", "pas"),
-    *("el", "los", "y", "del", "se", "las", "por", "con", "no", "para", "su", "al", "lo", "como"),
-]
+#: Common function words by language.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "at", "by", "be", "this", "are", "from", "or", "an"),
+    "de": ("der", "die", "und", "das", "den", "von", "zu", "mit", "sich", "des", "auf", "für", "ist", "im", "dem", "nicht", "ein", "eine", "als", "auch"),
+    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par", "sur", "au", "avec", "pas"),
+    "es": ("el", "los", "y", "del", "se", "las", "por", "con", "no", "para", "su", "al", "lo", "como"),
+}
 
 #: Measure, least and greatest value that is kept; None leaves a side open.
 THRESHOLDS = [
@@ -46,13 +46,16 @@ def measure(docs: DataFrame) -> DataFrame:
     ``SYMBOLS``, ``n_dup_lines`` lines with a word that equal an earlier
     line, and ``n_repeat_words`` words in windows of ``WINDOW`` words that
     the text holds twice or more, the first included.  Windows are compared
-    by a 64-bit hash within their text.  A null text counts as empty; ratios
-    of an empty text are 0.
+    by a 64-bit hash within their text.  ``n_stop_words`` is null for a text
+    whose ``lang`` has no list of them, or is unknown.  A null text counts as
+    empty.
     """
+    listed = F.col("lang").isin(*STOP_WORDS) if "lang" in docs.columns else F.lit(False)
     # Columns that a lambda reads are projected first: within the lambda they would be computed anew for each element.
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("plain", one_spaced(F.col("text")))
+    text = docs.select("doc_id", listed.alias("listed"), F.coalesce("text", F.lit("")).alias("text")).withColumn("plain", one_spaced(F.col("text")))
     split = text.select(
         "doc_id",
+        "listed",
         "text",
         F.length(F.replace("plain", F.lit(" "))).cast("long").alias("word_chars"),
         F.array_remove(F.split("plain", " "), "").alias("words"),
@@ -73,17 +76,18 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda a, i: F.struct((a["n"] + F.least(F.lit(WINDOW), i - a["last"])).alias("n"), i.alias("last")),
         lambda a: a["n"],
     )
-    return placed.select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        "word_chars",
-        _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size(F.filter("lines", lambda x: F.ltrim(x).substr(1, 1).isin("-", "*", "•"))).cast("long").alias("n_bullet_lines"),
-    )
+    measures = {
+        "n_words": F.size("words"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": _count(F.col("text"), SYMBOLS),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": F.coalesce(covered, F.lit(0)),
+        "n_lines": F.size("lines"),
+        "n_stop_words": F.when(F.col("listed"), F.size(F.filter("words", lambda w: w.isin([w for ws in STOP_WORDS.values() for w in ws])))),
+        "n_bullet_lines": F.size(F.filter("lines", lambda x: F.ltrim(x).substr(1, 1).isin("-", "*", "•"))),
+    }
+    # Filters on the measures stop at a generator; below it they would compute the arrays anew for each word.
+    return placed.select("doc_id", F.inline(F.array(F.struct(*(m.cast("long").alias(name) for name, m in measures.items())))))
 
 
 def judge(measures: DataFrame, thresholds: list[tuple[str, float | None, float | None]] = THRESHOLDS, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
@@ -91,7 +95,8 @@ def judge(measures: DataFrame, thresholds: list[tuple[str, float | None, float |
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` percent of their words in repeated
-    windows.  A text is kept if it passes that and every threshold.
+    windows.  A text is kept if it passes that and every threshold; a null
+    ratio passes.  Ratios of an empty text are 0.
     """
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     ratios = {
@@ -101,8 +106,8 @@ def judge(measures: DataFrame, thresholds: list[tuple[str, float | None, float |
         "dup_line_share": F.col("n_dup_lines") / lines,
         "bullet_line_share": F.col("n_bullet_lines") / lines,
     }
-    sides = [(ratios[m] >= low if low is not None else None, ratios[m] <= high if high is not None else None) for m, low, high in thresholds]
-    passed = reduce(Column.__and__, (side for pair in sides for side in pair if side is not None), F.lit(True))
+    sides = [ratios[m] >= low for m, low, _ in thresholds if low is not None] + [ratios[m] <= high for m, _, high in thresholds if high is not None]
+    passed = reduce(Column.__and__, (F.coalesce(side, F.lit(True)) for side in sides), F.lit(True))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return measures.select("*", *(c.alias(name) for name, c in ratios.items()), failed.alias("base_failed"), (~failed & passed).alias("kept"))
 

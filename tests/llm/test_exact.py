@@ -2,6 +2,7 @@
 
 import collections
 import os
+import time
 import zlib
 
 import numpy as np
@@ -80,6 +81,28 @@ def test_rules(docs, texts):
         assert r["base_failed"] == (len(w) < 20 or 100 * len(repeated) > 30 * len(w)) and not (r["base_failed"] and r["kept"])
 
 
+def test_rules_can_be_filtered(spark):
+    # Made-up text of 20,000 words, half of them repeated.
+    text = " ".join(f"the w{i % 15000}x" for i in range(10000)) + " and " + " ".join(f"the w{i}x" for i in range(5000))
+    judged = rules.apply_rules(spark.createDataFrame([(1, text, "en"), (2, "the end", "en")], "doc_id long, text string, lang string"))
+
+    def seconds(df):
+        start = time.monotonic()
+        df.collect()
+        return time.monotonic() - start
+
+    whole = min(seconds(judged) for _ in range(2))
+    assert seconds(judged.where("not kept")) < 3 * whole + 3
+
+
+def test_languages_without_stop_words_are_kept(spark):
+    # Made-up ordinary sentences.
+    russian = "Вчера вечером соседи долго обсуждали погоду, урожай и цены на рынке, а потом пили чай с вареньем и слушали старое радио на кухне."
+    polish = "Wczoraj wieczorem sąsiedzi długo rozmawiali o pogodzie, zbiorach i cenach na targu, potem pili herbatę z konfiturą i słuchali starego radia w kuchni."
+    docs = spark.createDataFrame([(1, russian, "ru"), (2, polish, "pl"), (3, polish, "en"), (4, polish, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["kept"] for r in rules.apply_rules(docs).collect()} == {1: True, 2: True, 3: False, 4: True}
+
+
 def test_token_records_round_trip(spark, docs, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     out, tokenizer = f"file://{tmp_path}", Tokenizer.from_file(path)
