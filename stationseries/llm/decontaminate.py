@@ -1,20 +1,22 @@
 """Finding benchmark items inside training documents.
 
-The test items form a small inverted index with BM25 weights.  Every passage
-of every document is a query against it.  Upper bounds per block of items
-dismiss most passages at once; the others go through block-max WAND, which
-returns every item above the threshold.  An item counts as leaked only if
-the document also repeats its question and its answer nearly word for word.
+The test items form an inverted index with BM25 weights.  Every passage of
+every document is a query against it.  An item can only reach the threshold
+if the passage holds enough of its rarest words, which dismisses most passages
+at once; the others go through block-max WAND, which returns every item above
+the threshold.  An item counts as leaked only if the document also repeats its
+question and its answer nearly word for word.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,11 @@ from stationseries.llm.text import encoded, pieces
 #: Words in half a passage; passages overlap by half, so that an entry of the index lies whole in one.
 HALF = 64
 #: Items in one broadcast index.  A larger benchmark is searched in several passes.
-ITEMS_A_PASS = 4096
+ITEMS_A_PASS = 1 << 16
+#: Share of an entry's weight that a passage must hold in the entry's rarest words, at least, to be looked at closer.
+RAREST = 0.1
+#: Matches of rarest words that are summed at once.
+MATCHES = 1 << 21
 #: Entries whose highest weights are kept together.
 BLOCK = 4
 K1, B = 1.2, 0.75
@@ -51,6 +57,17 @@ def answer_start(text: bytes) -> int:
     return len(folded_words(body[: cut + 1])) if cut >= 0 else 0
 
 
+def _by_term(term: np.ndarray, entry: np.ndarray, weight: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each term's postings start, and the entries and weights of all terms one after another."""
+    order = np.argsort(term, kind="stable")
+    return np.r_[0, np.cumsum(np.bincount(term, minlength=n_terms))], entry[order], weight[order]
+
+
+def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each range, ``size`` of them."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def _parts(words: list[bytes]) -> list[list[bytes]]:
     """An item's entries: itself or, if it is longer than half a passage, its parts."""
     return [words[k : k + HALF] for k in range(0, len(words), HALF)]
@@ -61,35 +78,100 @@ class Index:
 
     If ``items`` are only some of a benchmark's, ``rarity`` gives the number
     of entries of the whole benchmark, their mean length, and in how many
-    of them each word occurs.
+    of them each word occurs.  ``threshold`` is the lowest that passages will
+    be searched with.
     """
 
-    def __init__(self, items: list[tuple[int, bytes]], rarity: tuple[int, float, Mapping[bytes, int]] | None = None):
-        self.items = [(i, words, answer_start(text)) for i, text in items if (words := folded_words(text))]
+    def __init__(self, items: list[tuple[int, bytes]], rarity: tuple[int, float, Mapping[bytes, int]] | None = None, threshold: float = 0.6):
+        known: dict[bytes, bytes] = {}
+        self.items = [(i, [known.setdefault(w, w) for w in words], answer_start(text)) for i, text in items if (words := folded_words(text))]
         entries = [(n, part) for n, (_, words, _) in enumerate(self.items) for part in _parts(words)]
         self.item_of = [n for n, _ in entries]
-        seen_in = Counter(w for _, words in entries for w in set(words))
+        counted = [Counter(words) for _, words in entries]
+        seen_in = Counter(chain.from_iterable(counted))
         count, mean = len(entries), sum(len(words) for _, words in entries) / max(1, len(entries))
         self.vocabulary = {w: i for i, w in enumerate(seen_in)}
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in seen_in]
         if rarity:
             count, mean, seen_in = rarity
-        for e, (_, words) in enumerate(entries):
-            norm = K1 * (1 - B + B * len(words) / mean)
-            weights = {w: math.log(1 + (count - seen_in[w] + 0.5) / (seen_in[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
-            total = sum(weights.values())
-            for w, weight in weights.items():
-                self.postings[self.vocabulary[w]].append((e, weight / total))
-        self.highest = [max(weight for _, weight in p) for p in self.postings]
-        self.bounds = np.zeros((len(self.postings), -(-len(entries) // BLOCK)), np.float32)
-        for t, p in enumerate(self.postings):
-            for e, weight in p:
-                self.bounds[t, e // BLOCK] = max(self.bounds[t, e // BLOCK], weight)
-
-    def above(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """Entries whose weights for the distinct ``terms`` reach the threshold, by block-max WAND."""
+        held = np.fromiter((seen_in[w] for w in self.vocabulary), np.float64, len(self.vocabulary))
+        term = np.fromiter((self.vocabulary[w] for words in counted for w in words), np.int32)
+        times = np.fromiter(chain.from_iterable(words.values() for words in counted), np.float64)
+        entry = np.repeat(np.arange(len(entries), dtype=np.int32), list(map(len, counted)))
+        norm = K1 * (1 - B + B * np.array([len(words) for _, words in entries]) / mean) if entries else np.zeros(0)
+        weight = np.log(1 + (count - held[term] + 0.5) / (held[term] + 0.5)) * times * (K1 + 1) / (times + norm[entry])
+        weight /= np.bincount(entry, weights=weight, minlength=len(entries))[entry]
+
+        order = np.lexsort((held[term], entry))
+        before = np.cumsum(weight[order]) - weight[order]
+        # The weights of each entry sum to 1; all words but the rarest together stay below the threshold.
+        rarest = before - entry[order] < 1 - threshold + RAREST
+        chosen = np.sort(order[rarest])
+        #: Weight of each entry outside its rarest words.
+        self.other = 1 - np.bincount(entry[chosen], weights=weight[chosen], minlength=len(entries))
+        self.rarest = _by_term(term[chosen], entry[chosen], weight[chosen], len(self.vocabulary))
+        #: Words of each entry with their weights, one entry after another.
+        self.words_at, self.word, self.weight = np.r_[0, np.cumsum(np.bincount(entry, minlength=len(entries)))], term, weight
+        self.all = _by_term(term, entry, weight, len(self.vocabulary))
+
+    def postings(self, term: int, blocks: np.ndarray | None = None) -> list[tuple[int, float]]:
+        """Entries that hold a word, in order, with its weight in each; of all blocks or some."""
+        at, entry, weight = self.all
+        entry, weight = entry[at[term] : at[term + 1]], weight[at[term] : at[term + 1]]
+        if blocks is not None:
+            start, end = np.searchsorted(entry, [blocks * BLOCK, (blocks + 1) * BLOCK])
+            inside = _spread(start, end - start)
+            entry, weight = entry[inside], weight[inside]
+        return list(zip(entry.tolist(), weight.tolist()))
+
+    def promising(self, keys: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Passages, and for each a block of entries of which one may be above the threshold.
+
+        ``keys`` are sorted and distinct: a passage's number times the size
+        of the vocabulary, plus a word.  Entries are found by their rarest
+        words; of those that could still reach the threshold with all their
+        other words, these are looked up too.
+        """
+        at, entry, weight = self.rarest
+        n_terms, n_entries = len(self.vocabulary), len(self.other)
+        passage, term = keys // max(1, n_terms), keys % max(1, n_terms)
+        if not len(keys):
+            return passage, passage
+        sizes = (at[1:] - at[:-1])[term]
+        starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+        group = np.cumsum(np.add.reduceat(sizes, starts)) // MATCHES
+        cuts = [*starts[np.r_[True, group[1:] != group[:-1]]].tolist(), len(passage)]
+        found = [np.zeros(0, np.int64)]
+        for i, j in pairwise(cuts):
+            match = _spread(at[term[i:j]], sizes[i:j])
+            pair = np.repeat(passage[i:j], sizes[i:j]) * n_entries + entry[match]
+            order = np.argsort(pair, kind="stable")
+            pair = pair[order]
+            first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]][: len(pair)])
+            if not len(first):
+                continue
+            able = pair[first][np.add.reduceat(weight[match][order], first) + self.other[pair[first] % n_entries] >= threshold - 1e-6]
+            for part in np.array_split(able, len(able) * HALF // MATCHES + 1):
+                own = part % n_entries
+                n = (self.words_at[1:] - self.words_at[:-1])[own]
+                word = _spread(self.words_at[own], n)
+                wanted = np.repeat(part // n_entries, n) * n_terms + self.word[word]
+                held = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+                score = np.bincount(np.repeat(np.arange(len(part)), n), weights=self.weight[word] * held, minlength=len(part))
+                found.append(part[score >= threshold - 1e-6])
+        able = np.concatenate(found)
+        n_blocks = n_entries // BLOCK + 1
+        return np.divmod(np.unique(able // n_entries * n_blocks + able % n_entries // BLOCK), n_blocks)
+
+    def above(self, terms: list[int], threshold: float, blocks: np.ndarray | None = None) -> list[tuple[int, float]]:
+        """Entries, of some blocks or all, whose weights for the distinct ``terms`` reach the threshold, by block-max WAND."""
         end = len(self.item_of)
-        lists = [[self.postings[t][0][0], 0, t] for t in terms]
+        postings = {t: p for t in terms if (p := self.postings(t, blocks))}
+        highest = {t: max(w for _, w in p) for t, p in postings.items()}
+        bounds: dict[int, dict[int, float]] = {t: {} for t in postings}
+        for t, p in postings.items():
+            for e, w in p:
+                bounds[t][e // BLOCK] = max(w, bounds[t].get(e // BLOCK, 0.0))
+        lists = [[p[0][0], 0, t] for t, p in postings.items()]
         found = []
         while True:
             lists.sort()
@@ -97,7 +179,7 @@ class Index:
             for k, (entry, _, t) in enumerate(lists):
                 if entry == end:
                     break
-                bound += self.highest[t]
+                bound += highest[t]
                 if bound >= threshold:
                     pivot = k
                     break
@@ -107,23 +189,23 @@ class Index:
             while pivot + 1 < len(lists) and lists[pivot + 1][0] == entry:
                 pivot += 1
             here = lists[: pivot + 1]
-            if self.bounds[[t for _, _, t in here], entry // BLOCK].sum() < threshold - 1e-4:
+            if sum(bounds[t].get(entry // BLOCK, 0.0) for _, _, t in here) < threshold - 1e-6:
                 # Nothing up to the block's end, or to the next list's entry, can reach the threshold.
                 target = (entry // BLOCK + 1) * BLOCK
                 if pivot + 1 < len(lists):
                     target = min(target, lists[pivot + 1][0])
             else:
-                score = sum(self.postings[t][at][1] for e, at, t in here if e == entry) + sum(
-                    w for e, at, t in here if e < entry for x, w in self.postings[t][at:] if x == entry
-                )
-                if score >= threshold:
-                    found.append((entry, score))
                 target = entry + 1
+            score = 0.0
             for item in here:
-                p, at = self.postings[item[2]], item[1]
-                while at < len(p) and p[at][0] < target:
-                    at += 1
+                p, at = postings[item[2]], item[1]
+                at = bisect_left(p, (entry,), at)
+                if target == entry + 1 and at < len(p) and p[at][0] == entry:
+                    score += p[at][1]
+                at = bisect_left(p, (target,), at)
                 item[0], item[1] = (p[at][0] if at < len(p) else end), at
+            if score >= threshold:
+                found.append((entry, score))
 
     def overlaps(self, item: int, words: list[bytes]) -> tuple[float, float]:
         """Shares of the question and of the answer that ``words`` repeat, by word shingles.
@@ -177,16 +259,12 @@ def _search(index: Index, words: list[list[bytes]], threshold: float, overlap: f
     keys.sort()
     keys = keys[np.r_[True, keys[1:] != keys[:-1]][: len(keys)]]
     passage = keys // max(1, none)
-    begin = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]][: len(keys)])
-    if not len(begin):
-        return
-    bound = np.add.reduceat(index.bounds[keys % none], begin, axis=0).max(axis=1)
-    ends = np.r_[begin[1:], len(keys)]
     best: dict[tuple[int, int], float] = defaultdict(float)
     shares: dict[tuple[int, int], tuple[float, float]] = {}
-    for n in np.flatnonzero(bound >= threshold - 1e-4):
-        k = passage[begin[n]]
-        for entry, score in index.above((keys[begin[n] : ends[n]] % none).tolist(), threshold):
+    able, blocks = index.promising(keys, threshold)
+    for k in np.unique(able).tolist():
+        first, last = np.searchsorted(passage, [k, k + 1])
+        for entry, score in index.above((keys[first:last] % none).tolist(), threshold, blocks[able == k]):
             key = (int(doc[k]), index.item_of[entry])
             _, own, _ = index.items[key[1]]
             around = words[key[0]][max(0, inside[k] - len(own)) : inside[k] + 2 * HALF + len(own)]
@@ -250,7 +328,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
 
     def one_pass(number: int) -> DataFrame:
         part = known.where(F.col("part") == number)
-        index = Index([(r["item_id"], r["text"].encode()) for r in part.orderBy("item_id", "text").collect()], rarity(number))
+        index = Index([(r["item_id"], r["text"].encode()) for r in part.orderBy("item_id", "text").collect()], rarity(number), threshold)
         sent = spark.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

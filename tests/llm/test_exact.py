@@ -3,6 +3,7 @@
 import collections
 import os
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -166,15 +167,35 @@ def test_scores_do_not_depend_on_the_number_of_passes(spark, texts, docs, monkey
 
 
 def test_wand_finds_every_entry_above_the_threshold(texts):
-    index = decontaminate.Index([(i, t.encode()) for i, t in texts.items() if t and len(t) < 900])
+    index = decontaminate.Index([(i, t.encode()) for i, t in texts.items() if t and len(t) < 900], threshold=0.05)
     for text in list(texts.values())[:40]:
         terms = sorted({index.vocabulary[w] for w in decontaminate.folded_words((text or "").encode()) if w in index.vocabulary})
         scores = collections.defaultdict(float)
         for t in terms:
-            for entry, weight in index.postings[t]:
+            for entry, weight in index.postings(t):
                 scores[entry] += weight
         for least in (0.05, 0.2, 0.6):
-            assert {e for e, _ in index.above(terms, least)} >= {e for e, s in scores.items() if s >= least + 1e-9}
+            wanted = {e: s for e, s in scores.items() if s >= least + 1e-9}
+            found = dict(index.above(terms, least))
+            assert all(found[e] == pytest.approx(s) for e, s in wanted.items())
+            passages, blocks = index.promising(3 * len(index.vocabulary) + np.array(terms, int), least)
+            assert set(passages.tolist()) <= {3} and set(blocks.tolist()) >= {e // decontaminate.BLOCK for e in wanted}
+            within = dict(index.above(terms, least, blocks))
+            assert set(wanted) <= set(within) and all(within[e] == pytest.approx(scores[e]) for e in within)
+
+
+def test_large_benchmarks_fit_in_little_memory():
+    # Made-up items of 100 words, one text that holds two of them, and much that is none.
+    rng = np.random.default_rng(9)
+    word = lambda n: [b"w%d" % i for i in (rng.zipf(1.3, n) % 60000).tolist()]
+    items = [(i, b" ".join(word(90)) + b". " + b" ".join(word(10))) for i in range(20000)]
+    texts = [word(2000) for _ in range(100)] + [[*word(50), *decontaminate.folded_words(items[7][1]), *word(70), *decontaminate.folded_words(items[19999][1])]]
+    tracemalloc.start()
+    index = decontaminate.Index(items)
+    found = {(d, index.items[i][0]) for d, i, *_ in decontaminate._search(index, texts, 0.6, 0.8)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(100, 7), (100, 19999)} and peak < 800e6
 
 
 def test_empty_tables(spark, docs, tmp_path):
