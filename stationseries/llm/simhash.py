@@ -89,9 +89,11 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int, parts: int = PARTS,
     )
     near = F.explode(F.array(*map(F.lit, _near_offsets(max_bits, parts))))
     left = tiles.select("*", near.alias("offset")).select(
-        F.col("members").alias("left"), (F.col("signature") + F.col("offset")).alias("signature"), "offset", F.col("split").alias("left_split")
+        F.col("members").alias("left"), (F.col("signature") + F.col("offset")).alias("signature"), F.when(F.col("offset") == 0, F.col("split")).otherwise(0).alias("from")
     )
-    pairs = left.join(tiles, "signature").where("offset <> 0 or left_split <= split").select("left", F.col("members").alias("right"))
+    # A tile is sent to each tile of the other signature by name, so that the pairs of a common signature spread over tasks.
+    aimed = left.join(F.broadcast(splits), "signature").select("left", "signature", F.explode(F.sequence("from", F.col("splits") - 1)).alias("split"))
+    pairs = aimed.join(tiles, ["signature", "split"]).select("left", F.col("members").alias("right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
