@@ -13,11 +13,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     ``learn_from`` is a condition on ``doc_id``.  Documents are taken in the
     order of a hash of their id, so the sample doesn't depend on how the
     tables are stored.  Null labels and ids are left out; of contradicting
-    labels for one id the larger counts.
+    labels for one id the larger counts, and of rows that repeat an id the
+    one with the greatest values.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).where(learn_from)
     chosen = known.groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.join(F.broadcast(chosen), "doc_id")
+    others = F.max(F.struct(*[c for c in docs.columns if c != "doc_id"])).alias("row")
+    return docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(others).select("doc_id", "row.*", "label")
 
 
 class Adam:
