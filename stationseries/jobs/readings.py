@@ -67,8 +67,7 @@ def network_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's most recent stored reading."""
-    cols = READING_COLUMNS
-    out = stats.latest_per_station(_readings(spark, tables_dir), cols)
+    out = stats.latest_per_station(tables.ten_minute_readings(spark, tables_dir), READING_COLUMNS)
     return out.select("location_id", "timestamp", *PARAMS, "inserted_at")
 
 

@@ -185,12 +185,14 @@ def network_hourly(readings: DataFrame, params=PARAMS) -> DataFrame:
 
 
 def latest_per_station(readings: DataFrame, columns: list[str]) -> DataFrame:
-    """Each station's reading with the greatest timestamp (combined map-side)."""
-    others = [c for c in columns if c not in ("location_id", "timestamp")]
-    best = F.max(F.struct("timestamp", *others)).alias("_r")
-    return readings.groupBy("location_id").agg(best).select(
-        "location_id", F.col("_r")["timestamp"].alias("timestamp"), *[F.col("_r")[c].alias(c) for c in others]
-    )
+    """Each station's reading with the greatest timestamp; repeated rows count once.
+
+    Only the latest times are aggregated.  They are as few as the stations,
+    so the readings are then picked by them without a shuffle.
+    """
+    latest = readings.groupBy("location_id").agg(F.max("timestamp").alias("timestamp")).alias("latest")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"latest.{c}")) for c in ("location_id", "timestamp")]
+    return readings.alias("r").join(latest, same, "left_semi").select(*columns).dropDuplicates(["location_id", "timestamp"])
 
 
 def station_summary(locations: DataFrame, readings: DataFrame) -> DataFrame:
