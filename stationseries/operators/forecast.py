@@ -9,11 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationseries.functions.time import MICROS_PER_HOUR, SLOT_MICROS, add_micros, day_start, on_grid, utc_day, utc_hour_of_day
-from stationseries.functions.values import usable
+from stationseries.functions.time import MICROS_PER_HOUR, SLOT_MICROS, add_micros, day_start, utc_day, utc_hour_of_day
+from stationseries.functions.values import finite, usable
 from stationseries.operators import series, spatial
 from stationseries.operators.rollup import hourly_averages
 from stationseries.schema import PARAMS
@@ -124,8 +126,8 @@ def forecast_backtest(history: DataFrame, first_origin: dt.datetime) -> DataFram
     )
 
 
-#: Ten-minute slots of a day.
-DAY_SLOTS = 144
+#: Ten-minute slots of a day, and how many of them one task fills at a time.
+DAY_SLOTS, SLOTS_AT_ONCE = 144, 12
 LINEAR_MEASURES = [p for p in PARAMS if p != "dd_10"]
 
 
@@ -142,6 +144,9 @@ def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int | None =
     that hour of day.  A measure that the station never reported at that hour
     stays null.
     ``method`` says which applied; ``n_neighbours`` how many reported.
+
+    A reading is sent to the few areas that need it, not to each neighbour:
+    their number grows with the density of the network.
     """
     grid = series.grid_readings(readings)
     pairs = series.consecutive_pairs(grid, [])
@@ -153,45 +158,58 @@ def impute_gaps(readings: DataFrame, stations: DataFrame, max_gap: int | None =
     days = gaps.select("location_id", first.alias("first"), last.alias("last"), F.explode(F.sequence(day_of(first), day_of(last))).alias("gap_day"))
     begin = F.col("gap_day") * DAY_SLOTS
     inside = F.sequence(F.greatest("first", begin), F.least("last", begin + DAY_SLOTS - 1))
-    empty = days.repartition("location_id", "gap_day").select("location_id", F.explode(inside).alias("slot"))
-    stored = grid.groupBy("location_id", "day", "slot").agg(*[F.min(F.when(usable(p), F.col(p))).alias(f"s_{p}") for p in PARAMS])
-    partial = stored.where(reduce(Column.__or__, (F.col(f"s_{p}").isNull() for p in PARAMS))).drop("day")
-    slots = partial.unionByName(empty, allowMissingColumns=True).withColumn("timestamp", F.timestamp_micros(F.col("slot") * F.lit(SLOT_MICROS)))
-    slots = slots.withColumn("hod", utc_hour_of_day("timestamp"))
-
-    base = readings.where(on_grid("timestamp")).dropDuplicates(["location_id", "timestamp"])
-    base = base.withColumn("hod", utc_hour_of_day("timestamp"))
-    normals = base.groupBy("location_id", "hod").agg(
-        *[F.avg(F.when(usable(p), F.col(p))).alias(f"n_{p}") for p in LINEAR_MEASURES],
-        F.avg(F.when(usable("dd_10"), F.sin(F.radians("dd_10")))).alias("n_s"),
-        F.avg(F.when(usable("dd_10"), F.cos(F.radians("dd_10")))).alias("n_c"),
-    )
-    normals_b = normals
-    anomalies = base.join(normals_b, ["location_id", "hod"]).select(
-        F.col("location_id").alias("neighbour_id"),
-        "timestamp",
-        *[(F.when(usable(p), F.col(p)) - F.col(f"n_{p}")).alias(f"a_{p}") for p in LINEAR_MEASURES],
-        F.when(usable("dd_10"), F.sin(F.radians("dd_10"))).alias("_s"),
-        F.when(usable("dd_10"), F.cos(F.radians("dd_10"))).alias("_c"),
-    )
-    pts = stations.select("id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
-    links = spatial.pairs_within(pts, radius_km).select(
-        F.col("id_a").alias("location_id"), F.col("id_b").alias("neighbour_id")
-    )
-    offered = slots.join(links, "location_id").join(anomalies, ["neighbour_id", "timestamp"])
-    mixed = offered.groupBy("location_id", "timestamp").agg(
-        *[F.avg(f"a_{p}").alias(f"m_{p}") for p in LINEAR_MEASURES],
-        F.avg("_s").alias("_s"),
-        F.avg("_c").alias("_c"),
-        F.count(F.lit(1)).alias("n_neighbours"),
+    empty = days.repartition("location_id", "gap_day").select("location_id", F.explode(inside).alias("slot"), F.lit(False).alias("reported"))
+    stored = grid.select("location_id", "slot", F.lit(True).alias("reported"), *[F.when(usable(p), F.col(p)).alias(f"s_{p}") for p in PARAMS])
+    timestamp = F.timestamp_micros(F.col("slot") * F.lit(SLOT_MICROS))
+    slots = stored.unionByName(empty, allowMissingColumns=True).withColumn("hod", utc_hour_of_day(timestamp))
+
+    known = lambda p: F.when(finite(p), F.col(p))
+    normals = grid.groupBy("location_id", utc_hour_of_day("timestamp").alias("hod")).agg(
+        *[F.avg(known(p)).alias(f"n_{p}") for p in LINEAR_MEASURES],
+        F.avg(F.sin(F.radians(known("dd_10")))).alias("n_s"),
+        F.avg(F.cos(F.radians(known("dd_10")))).alias("n_c"),
     )
-    out = slots.join(normals_b, ["location_id", "hod"], "left").join(mixed, ["location_id", "timestamp"], "left")
+    # Stations without a position have no neighbours; they are dealt out by their ids.
+    placed = slots.join(normals, ["location_id", "hod"], "left").join(spatial.areas(stations, radius_km), "location_id", "left")
+    placed = placed.withColumn("inside", F.coalesce("inside", F.lit(True))).where("inside or reported")
+    placed = placed.withColumn("area", F.coalesce("area", F.pmod("location_id", F.lit(64)).cast("string")))
+    made = [f"m_{p}" for p in LINEAR_MEASURES] + ["_s", "_c"]
+
+    def mix(table: pa.Table) -> pa.Table:
+        column = lambda name: table.column(name).to_numpy()
+        _, first, station = np.unique(column("location_id"), return_index=True, return_inverse=True)
+        times, slot = np.unique(column("slot"), return_inverse=True)
+        towards = np.radians(column("s_dd_10").astype(float))
+        apart = [column(f"s_{p}").astype(float) - column(f"n_{p}").astype(float) for p in LINEAR_MEASURES]
+        with np.errstate(invalid="ignore"):
+            cells = np.stack([*apart, np.sin(towards), np.cos(towards), np.where(column("reported"), 1.0, np.nan)], axis=1)
+        held = np.isfinite(cells)
+        # Sums and counts of all measures and slots at once: one row for each station.
+        parts = np.zeros((len(first), len(times), 2, cells.shape[1]))
+        parts[station, slot, 0], parts[station, slot, 1] = np.where(held, cells, 0), held
+        flat, mixed = parts.reshape(len(first), -1), np.zeros(parts.shape)
+        points = np.stack([column(c)[first].astype(float) for c in ("cx", "cy", "cz")], axis=1)
+        asked = np.flatnonzero(column("inside")[first] & ~np.isnan(points[:, 0]))
+        for own, around, near in spatial.neighbours(points, asked, radius_km):
+            mixed[own] = (near.astype(float) @ flat[around]).reshape(len(own), *parts.shape[1:])
+        total, n = mixed[station, slot, 0], mixed[station, slot, 1]
+        means = np.divide(total, n, out=np.full(total.shape, np.nan), where=n > 0)
+        found = table.select(kept)
+        for i, name in enumerate(made):
+            found = found.append_column(name, pa.array(means[:, i], from_pandas=True))
+        found = found.append_column("n_neighbours", pa.array(n[:, -1].astype(np.int64)))
+        lacking = reduce(np.logical_or, (np.isnan(column(f"s_{p}").astype(float)) for p in PARAMS))
+        return found.filter(pa.array(column("inside") & lacking))
+
+    kept = ["location_id", "slot", *[f"s_{p}" for p in PARAMS], *[f"n_{p}" for p in LINEAR_MEASURES], "n_s", "n_c"]
+    types = [f"{name} {placed.schema[name].dataType.simpleString()}" for name in kept] + [f"{name} double" for name in made]
+    out = placed.groupBy("area", F.floor(F.col("slot") / SLOTS_AT_ONCE).alias("part")).applyInArrow(mix, ", ".join([*types, "n_neighbours long"]))
     direction = F.pmod(F.degrees(F.coalesce(F.atan2("_s", "_c"), F.atan2("n_s", "n_c"))), F.lit(360.0))
     return out.select(
-        "timestamp",
+        timestamp.alias("timestamp"),
         "location_id",
         F.coalesce("s_dd_10", direction).alias("dd_10"),
         *[F.coalesce(f"s_{p}", F.col(f"n_{p}") + F.coalesce(F.col(f"m_{p}"), F.lit(0.0))).alias(p) for p in LINEAR_MEASURES],
-        F.coalesce("n_neighbours", F.lit(0)).cast("long").alias("n_neighbours"),
+        "n_neighbours",
         F.when(F.col("n_neighbours") > 0, F.lit("neighbours")).otherwise(F.lit("climatology")).alias("method"),
     ).select("timestamp", "location_id", *PARAMS, "n_neighbours", "method")

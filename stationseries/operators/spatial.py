@@ -9,8 +9,10 @@ are special.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,16 @@ from stationseries.operators.graph import connected_components
 START_WIDTH = 0.0044
 
 
+def _straight(radius_km: float) -> float:
+    """The straight line, in earth radii, between points ``radius_km`` apart on the globe."""
+    return 2 * math.sin(min(math.pi, radius_km / EARTH_RADIUS_KM) / 2)
+
+
+def _unit(lon, lat) -> dict:
+    """Coordinates in space of a place on a globe of radius 1."""
+    return {"cx": F.cos(lat) * F.cos(lon), "cy": F.cos(lat) * F.sin(lon), "cz": F.sin(lat)}
+
+
 def _near(points: DataFrame, stations: DataFrame, width: float) -> DataFrame:
     """Pairs (a from ``points``, b from ``stations``), a != b, in adjacent cells ``width`` earth radii wide.
 
@@ -28,8 +40,7 @@ def _near(points: DataFrame, stations: DataFrame, width: float) -> DataFrame:
     """
 
     def placed(df: DataFrame, side: str) -> DataFrame:
-        lon, lat = F.radians("x"), F.radians("y")
-        unit = {"cx": F.cos(lat) * F.cos(lon), "cy": F.cos(lat) * F.sin(lon), "cz": F.sin(lat)}
+        unit = _unit(F.radians("x"), F.radians("y"))
         named = [F.col(c).alias(f"{c}_{side}") for c in ("id", "x", "y")]
         return df.select(*named, *(F.floor(u / width).cast("long").alias(c) for c, u in unit.items()))
 
@@ -66,11 +77,54 @@ def candidate_pairs(stations: DataFrame, size_deg: float) -> DataFrame:
 
 def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
     """Ordered pairs of distinct stations at most ``radius_km`` apart, with ``distance_km``."""
-    straight = 2 * math.sin(min(math.pi, radius_km / EARTH_RADIUS_KM) / 2)
+    straight = _straight(radius_km)
     d = haversine_km(F.col("x_a"), F.col("y_a"), F.col("x_b"), F.col("y_b"))
     return _near(stations, stations, straight * (1 + 1e-9) + 1e-12).withColumn("distance_km", d).where(F.col("distance_km") <= radius_km)
 
 
+#: Most stations whose neighbours are looked up at once.
+BLOCK = 256
+
+
+def areas(stations: DataFrame, radius_km: float) -> DataFrame:
+    """``location_id, area, inside, cx, cy, cz``: the areas in which a station's values are needed.
+
+    A station lies ``inside`` one area and is needed in each other one that
+    has a station of its own and begins within ``radius_km``.  Areas are four
+    times as wide as that, so a station is in two or three on average,
+    however dense the network is.
+    """
+    reach = _straight(radius_km)
+    width = max(4 * reach, 1e-6)
+    placed = stations.dropDuplicates(["id"]).select(F.col("id").alias("location_id"), *(u.alias(c) for c, u in _unit(F.radians("x_coordinate"), F.radians("y_coordinate")).items()))
+    cell = lambda shift: [F.floor((F.col(c) + shift) / width) for c in ("cx", "cy", "cz")]
+    homes = placed.withColumn("home", F.concat_ws(" ", *cell(0)))
+    spread = homes
+    for axis, first, last in zip("xyz", cell(-reach), cell(reach)):
+        spread = spread.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+    spread = spread.withColumn("area", F.concat_ws(" ", "_x", "_y", "_z")).join(homes.select(F.col("home").alias("area")).distinct(), "area", "left_semi")
+    return spread.select("location_id", "area", (F.col("area") == F.col("home")).alias("inside"), "cx", "cy", "cz")
+
+
+def neighbours(points: np.ndarray, asked: np.ndarray, radius_km: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which ``points`` lie within ``radius_km`` of those ``asked`` for, a block at a time.
+
+    Yields the numbers of some points asked for, of the points around them,
+    and a matrix that is true where two of these are neighbours.
+    """
+    reach = max(_straight(radius_km), 1e-12)
+    if not len(asked):
+        return
+    block = np.unique(np.floor(points[asked] / reach), axis=0, return_inverse=True)[1].ravel()
+    order = np.argsort(block, kind="stable")
+    for members in np.split(asked[order], np.flatnonzero(np.diff(block[order])) + 1):
+        for own in np.split(members, range(BLOCK, len(members), BLOCK)):
+            at = points[own]
+            around = np.flatnonzero(((points >= at.min(axis=0) - reach) & (points <= at.max(axis=0) + reach)).all(axis=1))
+            apart = sum((at[:, None, i] - points[around, i]) ** 2 for i in range(3))
+            yield own, around, (apart <= reach * reach) & (own[:, None] != around)
+
+
 def nearest_station(stations: DataFrame) -> DataFrame:
     """For every station its nearest other station (ties to the lowest id).
 
