@@ -13,10 +13,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationseries.functions.geo import EARTH_RADIUS_KM, TIE_DECIMALS, haversine_km
+from stationseries.functions.time import utc_day
 from stationseries.operators.graph import connected_components
 
 #: Cell width, in earth radii, with which the nearest-station search starts (about 28 km).
@@ -252,26 +254,44 @@ def near_duplicates(stations: DataFrame, eps: float = 0.002) -> DataFrame:
     )
 
 
+def medians(values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``near`` the median of the ``values`` it marks, and their number; NaN is no value."""
+    order = np.argsort(values)[: np.count_nonzero(~np.isnan(values))]
+    if not len(order):
+        return np.full(len(near), np.nan), np.zeros(len(near), np.int64)
+    rank = near[:, order].cumsum(axis=1, dtype=np.int32)
+    n, ordered = rank[:, -1].astype(np.int64), values[order]
+    middle = [ordered[np.minimum((rank <= place[:, None]).sum(axis=1), len(order) - 1)] for place in ((n - 1) // 2, n // 2)]
+    return np.where(n > 0, middle[0] * 0.5 + middle[1] * 0.5, np.nan), n
+
+
 def neighbour_outliers(
     hourly_t: DataFrame, stations: DataFrame, radius_km: float = 25.0, limit: float = 5.0, min_neighbours: int = 3
 ) -> DataFrame:
     """Hourly values far from the median of neighbouring stations' values.
 
-    ``hourly_t`` has ``hour_bucket, location_id, value``.  Each hour's value
-    of a station is sent to every station within ``radius_km`` (a join on
-    the neighbour list, whose size is bounded by station density), and the
-    median per (hour, station) is exact.
+    ``hourly_t`` has ``hour_bucket, location_id, value``.  A day's values
+    are sent to the few areas that need them, not to every neighbour, whose
+    number grows with the density of the network.  The median per (hour,
+    station) is exact.
     """
-    pts = stations.select("id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
-    links = pairs_within(pts, radius_km).select(F.col("id_a").alias("location_id"), F.col("id_b").alias("neighbour_id"))
-    offered = hourly_t.select("hour_bucket", F.col("location_id").alias("neighbour_id"), F.col("value").alias("nv")).join(
-        links, "neighbour_id"
-    )
-    med = offered.groupBy("hour_bucket", "location_id").agg(
-        F.median("nv").alias("neighbour_median"), F.count(F.lit(1)).alias("n_neighbours")
-    )
-    med = med.where(F.col("n_neighbours") >= min_neighbours)
-    out = hourly_t.join(med, ["hour_bucket", "location_id"])
-    return out.where(F.abs(F.col("value") - F.col("neighbour_median")) > limit).select(
-        "hour_bucket", "location_id", "value", "neighbour_median", "n_neighbours"
-    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        _, first, station = np.unique(table.column("location_id").to_numpy(), return_index=True, return_inverse=True)
+        hours, hour = np.unique(table.column("hour_bucket").cast(pa.int64()).to_numpy(), return_inverse=True)
+        values = np.full((len(hours), len(first)), np.nan)
+        values[hour, station] = table.column("value").to_numpy()
+        points = np.stack([table.column(c).to_numpy()[first] for c in ("cx", "cy", "cz")], axis=1)
+        inside = table.column("inside").to_numpy()
+        median, n = np.full(values.shape, np.nan), np.zeros(values.shape, np.int64)
+        for own, around, near in neighbours(points, np.flatnonzero(inside[first]), radius_km):
+            for i, row in enumerate(values):
+                median[i, own], n[i, own] = medians(row[around], near)
+        found = table.select(["hour_bucket", "location_id", "value"])
+        found = found.append_column("neighbour_median", pa.array(median[hour, station])).append_column("n_neighbours", pa.array(n[hour, station]))
+        return found.filter(pa.array(inside & (n[hour, station] >= min_neighbours)))
+
+    rows = hourly_t.join(areas(stations, radius_km), "location_id").withColumn("day", utc_day("hour_bucket"))
+    id_type = hourly_t.schema["location_id"].dataType.simpleString()
+    schema = f"hour_bucket timestamp, location_id {id_type}, value double, neighbour_median double, n_neighbours long"
+    return rows.groupBy("area", "day").applyInArrow(compare, schema).where(F.abs(F.col("value") - F.col("neighbour_median")) > limit)

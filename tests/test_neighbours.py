@@ -40,6 +40,20 @@ def test_values_go_to_few_areas_however_dense_the_network(spark, network):
     assert all((b, home[a]) in held for a, p in network.items() for b, q in network.items() if distance_km(p, q) <= 25)
 
 
+def test_medians_of_neighbours(spark, network):
+    rng = np.random.default_rng(5)
+    values = {(h, i): float(rng.integers(0, 60)) / 4 for h in (0, 5, 30) for i in network if rng.random() < 0.7}
+    rows = spark.createDataFrame([(START + dt.timedelta(hours=h), i, v) for (h, i), v in values.items()], "hour_bucket timestamp, location_id long, value double")
+    expected = {}
+    for (h, i), v in values.items():
+        others = [values[h, j] for j, q in network.items() if j != i and (h, j) in values and distance_km(network[i], q) <= 25]
+        if len(others) >= 3 and abs(v - statistics.median(others)) > 2:
+            expected[h, i] = (v, statistics.median(others), len(others))
+    found = spatial.neighbour_outliers(rows, table(spark, network), 25.0, 2.0).collect()
+    hour = lambda r: round((r["hour_bucket"].timestamp() - START.timestamp()) / 3600)
+    assert expected and {(hour(r), r["location_id"]): tuple(r)[2:] for r in found} == expected
+
+
 def test_gaps_take_the_mean_anomaly_of_neighbours(spark, network):
     # Station 0 misses the slots of one hour; station 999 has no position.
     series = {(i, s): 10.0 + i % 7 + (s * (i + 3)) % 5 for i in [*network, 999] for s in range(12) if not (i in (0, 999) and 3 <= s < 6)}
