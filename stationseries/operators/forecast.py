@@ -50,7 +50,8 @@ def wind_speed_forecast(history: DataFrame, horizon_hours: int = 24, as_of=None)
     if as_of is not None:
         cutoff = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
         h = h.where(F.col("hour_bucket") < F.lit(cutoff))
-    h = h.withColumn("hod", utc_hour_of_day("hour_bucket"))
+    # Written out, as it is used five times: the readings behind it are averaged once.
+    h = h.withColumn("hod", utc_hour_of_day("hour_bucket")).checkpoint()
     clim = h.groupBy("location_id", "hod").agg(F.avg("speed").alias("clim"))
     clim_b = clim
     anom = h.join(clim_b, ["location_id", "hod"]).withColumn("a", F.col("speed") - F.col("clim"))
