@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationseries.functions.time import utc_day
-from stationseries.session import read_or_empty
+from stationseries.session import read_or_empty, task_count
 
 _DAY = re.compile(r"/day=(\d{4}-\d\d-\d\d)/")
 _LOG = "write long, day date, folders array<string>"
@@ -48,10 +48,14 @@ def write_days(rows: DataFrame, path: str, time_col: str, distinct_key: Iterable
     puts equal keys together, so this adds no shuffle.
     """
     rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows = rows.withColumn("day", utc_day(time_col)).repartitionByRange("day", "location_id", time_col)
+    order = ["day", "location_id", time_col]
+    # Dropping copies takes memory for every row, so their number decides on the tasks.
+    tasks = task_count(rows) if distinct_key else None
+    rows = rows.withColumn("day", utc_day(time_col))
+    rows = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     if distinct_key:
         rows = rows.dropDuplicates([*distinct_key, "day"])
-    rows.sortWithinPartitions("day", "location_id", time_col).write.partitionBy("day").parquet(path)
+    rows.sortWithinPartitions(*order).write.partitionBy("day").parquet(path)
 
 
 class DayTable:
