@@ -1,17 +1,15 @@
 """Log-probabilities of texts under a smoothed n-gram model of the corpus.
 
-A word's probability is that of its class after the class of the word before
-it, times the word's share of its class.  The commonest words are classes of
-their own; any other word belongs to the class of its last two bytes.  There
-are at most ``CLASSES`` squared pairs of classes, however large the corpus, so
-their counts fit a filter of bounded size that is sent to every worker.
-
-The filter is a Bloom filter of quantised counts: a pair seen 2**k times or
-more is entered with the levels 1 to k + 1.  A reader asks for one level after
-another until one is missing; the last one found tells the count's magnitude.
-
-Exact counts of words have no such bound.  Those of the commonest words are
-sent to the workers, and all others are joined.
+A word's probability after the word before it comes from the count of the pair,
+smoothed by the word's own share of the corpus.  Counts of pairs are kept in a
+Bloom filter of quantised counts: a pair seen 2**k times or more is entered with
+the levels 1 to k + 1.  A reader asks for one level after another until one is
+missing; the last one found tells the count's magnitude.
+
+Different pairs grow with the corpus, and so does the filter.  It is cut into
+parts of bounded size, and texts send their pairs to the parts that hold them.
+Counts of single words are exact.  Those of the commonest words are sent to the
+workers; all others are joined, and kept beside the pairs that end in them.
 """
 
 from __future__ import annotations
@@ -29,18 +27,24 @@ from pyspark.sql import functions as F
 
 from stationseries.llm.text import encoded, pieces
 
-#: Classes of words, and how many of them are classes of word endings.
-CLASSES, ENDINGS = 2048, 512
 #: Words at most whose exact counts are sent to every worker.
 TABLE_WORDS = 1 << 18
-#: Bits of the filter for each entry, bits set for each, and parts that are built side by side.
-BITS, HASHES, PARTS = 12, 8, 64
+#: Bits of the filter for each entry, and bits set for each, all in one block of 64.
+BITS, HASHES = 16, 5
+#: Training tokens for each part of the filter, and parts at least.
+PART_TOKENS, PARTS = 4_000_000, 16
 #: Added to every word's count.
 ADDED = 0.1
+#: Weight of a word's share of the corpus, in tokens, beside the pairs seen after a word.
+PRIOR = 300.0
 #: Stands after the last word of a text; no word holds it.
 END = b"\n"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x632BE59BD9B4E0)
+#: Marks codes of words outside the table.
+_RARE = np.uint64(1 << 31)
+_WORD = np.uint64(0xFFFFFFFF)
 
 
 def _tokens(piece: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
@@ -61,27 +65,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The commonest words with their counts, and the class of every word."""
+    """The commonest words with their counts, and a code for every word."""
 
     def __init__(self, words: list[bytes], counts: list[int]):
-        common = sorted(zip(words, counts), key=lambda x: (-x[1], x[0]))
-        self.number = {w: i for i, (w, _) in enumerate(common)}
-        self.counts = np.array([n for _, n in common], np.int64)
-        own = CLASSES - ENDINGS
-        self.classes = np.array([ENDINGS + i if i < own else self.ending(w) for i, (w, _) in enumerate(common)], np.int64)
-
-    @staticmethod
-    def ending(word: bytes) -> int:
-        return zlib.crc32(word[-2:]) % ENDINGS
+        self.number = {w: i for i, w in enumerate(words)}
+        self.counts = np.array(counts, np.int64)
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's number in the table, -1 for words outside it, and its class."""
+        """Each word's number in the table, -1 for words outside it, and its code: the number or a marked hash."""
         number = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
-        rare = np.flatnonzero(number < 0)
-        found = np.zeros(len(words), np.int64)
-        found[number >= 0] = self.classes[number[number >= 0]]
-        found[rare] = [self.ending(words[i]) for i in rare.tolist()]
-        return number, found
+        codes, rare = number.astype(np.uint64), np.flatnonzero(number < 0)
+        codes[rare] = np.fromiter((zlib.crc32(words[i]) for i in rare.tolist()), np.uint64, len(rare)) >> np.uint64(1) | _RARE
+        return number, codes
 
 
 def common_words(counts: DataFrame, most: int) -> Vocabulary:
@@ -98,140 +93,178 @@ def common_words(counts: DataFrame, most: int) -> Vocabulary:
     return Vocabulary(table.column("word").to_pylist(), table.column("n").to_pylist())
 
 
-def pair_codes(classes: np.ndarray, sizes: np.ndarray, end_class: int) -> np.ndarray:
-    """Each token's class beside that of the token before it; a text starts after an end mark."""
-    before = np.r_[end_class, classes[:-1]]
-    before[np.cumsum(sizes) - sizes] = end_class
-    return before * CLASSES + classes
+def pair_codes(codes: np.ndarray, sizes: np.ndarray, end_code: np.uint64) -> np.ndarray:
+    """Each word beside the word before it; a text starts after an end mark."""
+    before = np.r_[end_code, codes[:-1]]
+    before[np.cumsum(sizes) - sizes] = end_code
+    return before << np.uint64(32) | codes
 
 
-class CountFilter:
-    """Quantised counts of pairs in a Bloom filter, cut into parts of equal size by the pair."""
+def parts_of(pairs: np.ndarray, n_parts: int) -> np.ndarray:
+    """The part that holds each pair; all pairs that end in the same rare word share one."""
+    word = pairs & _WORD
+    mixed = np.where(word & _RARE, word, pairs) * _MIX
+    return ((mixed >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.uint16 if n_parts <= 1 << 16 else np.int64)
+
+
+def summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs in ascending order, each with the sum of its counts."""
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)])
+    return pairs[starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
-    def __init__(self, parts: np.ndarray):
-        self.parts = parts
 
-    def false_share(self) -> float:
-        """Share of absent pairs that are found all the same."""
-        return float((np.bitwise_count(self.parts).mean() / 8) ** HASHES)
+class CountFilter:
+    """Quantised counts of pairs in a Bloom filter."""
+
+    def __init__(self, blocks: bytes):
+        self.blocks = np.frombuffer(blocks, np.uint64)
 
     @staticmethod
-    def places(pairs: np.ndarray, level: np.ndarray | int, n_bits: int) -> np.ndarray:
-        """The bits, ``HASHES`` rows of them, that stand for a pair with a level."""
-        h = (pairs.astype(np.uint64) * np.uint64(64) + np.uint64(level)) * _MIX
+    def places(pairs: np.ndarray, level: int, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+        """The block for each pair with a level, and the bits that stand for it there."""
+        h = (pairs + np.uint64(level) * _STEP) * _MIX
         h = (h ^ (h >> np.uint64(32))) * _MIX
-        first, stride = h >> np.uint64(32), h & np.uint64(0xFFFFFFFF) | np.uint64(1)
-        return (first + np.arange(HASHES, dtype=np.uint64)[:, None] * stride) % np.uint64(n_bits)
+        bits = np.zeros(len(h), np.uint64)
+        for i in range(HASHES):
+            bits |= np.uint64(1) << (h >> np.uint64(6 * i) & np.uint64(63))
+        h = (h ^ (h >> np.uint64(31))) * _MIX
+        return (h >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32), bits
 
     @classmethod
-    def part(cls, pairs: np.ndarray, levels: np.ndarray, n_bits: int) -> bytes:
-        """One part holding the pairs with all their levels."""
-        bits = np.zeros(n_bits, bool)
+    def holding(cls, pairs: np.ndarray, levels: np.ndarray) -> CountFilter:
+        """A filter that holds the pairs with all their levels."""
+        blocks = np.zeros(1 + int(levels.sum()) * BITS // 64, np.uint64)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[cls.places(pairs[levels >= level], level, n_bits)] = True
-        return np.packbits(bits, bitorder="little").tobytes()
+            np.bitwise_or.at(blocks, *cls.places(pairs[levels >= level], level, len(blocks)))
+        return cls(blocks.tobytes())
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The highest level that each pair has with all levels below it; 0 if it has none."""
         found, left, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
         while len(left):
             level += 1
-            at = self.places(pairs[left], level, self.parts.shape[1] * 8)
-            held = self.parts[pairs[left] % PARTS, at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-            left = left[held.all(axis=0)]
+            at, bits = self.places(pairs[left], level, len(self.blocks))
+            left = left[self.blocks[at] & bits == bits]
             found[left] = level
         return found
 
 
 def magnitude(level: np.ndarray) -> np.ndarray:
-    """The count that a level stands for: 1, or the middle of its range."""
-    return np.where(level > 1, np.exp2(level - 0.5), level)
+    """The count that a level stands for: 1, or about the mean of its range, where small counts prevail."""
+    return np.where(level > 1, 1.25 * np.exp2(level - 1.0), level)
 
 
 @dataclass
 class Model:
-    """Everything that a worker needs; no part of it grows beyond a fixed size."""
+    """A fitted model; only ``words`` is sent to every worker, and has a bounded size."""
 
     words: Vocabulary
-    filter: CountFilter
-    #: By class: occurrences, smoothed share of all tokens, and as a context: pairs seen and different ones.
-    class_tokens: np.ndarray
-    class_share: np.ndarray
-    followed: np.ndarray
-    followers: np.ndarray
+    #: ``part`` and the contents of each :class:`Part`, and their number.
+    parts: DataFrame
+    n_parts: int
     #: Training tokens, and the sum of all smoothed counts of words.
     tokens: int
     smoothed_tokens: float
 
-    def log_probabilities(self, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Of each token, without the factor that is its own word's smoothed count."""
-        distinct, back = np.unique(pairs, return_inverse=True)
-        before, now = distinct // CLASSES, distinct % CLASSES
-        seen = magnitude(self.filter.levels(distinct))
-        weight = np.maximum(self.followers[before], 1)
-        chance = (seen + weight * self.class_share[now]) / (self.followed[before] + weight)
-        return np.log10(chance)[back] - np.log10(self.class_tokens[classes])
 
+@dataclass
+class Part:
+    """Pairs in one part of the filter, and exact counts of the words outside the table that they end in."""
 
-def _by_key(rows: DataFrame, key: str, size: int, *columns: str) -> list[np.ndarray]:
-    """Columns of a small table as arrays with a place for each key below ``size``."""
-    table, found = rows.toArrow(), []
-    for name in columns:
-        found.append(np.zeros(size))
-        found[-1][table.column(key).to_numpy()] = table.column(name).to_numpy()
-    return found
+    pairs: CountFilter
+    words: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, bits: bytes = bytes(8), words: bytes = b"", counts: bytes = b"") -> Part:
+        return cls(CountFilter(bits), np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64))
+
+    def gains(self, pairs: np.ndarray, table: np.ndarray, smoothed_tokens: float) -> np.ndarray:
+        """By how much, in log10, pairs seen in training make each word likelier than its share alone.
+
+        ``table`` has the counts of the commonest words.
+        """
+        word, n, gains = pairs & _WORD, np.zeros(len(pairs), np.int64), np.zeros(len(pairs))
+        rare = (word & _RARE) > 0
+        n[~rare] = table[word[~rare].astype(np.int64)]
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, word[rare]), len(self.words) - 1)
+            n[rare] = np.where(self.words[at] == word[rare], self.counts[at], 0)
+        # An unseen word is in no pair.
+        known = np.flatnonzero(n)
+        seen = magnitude(self.pairs.levels(pairs[known]))
+        gains[known] = np.log10(1 + seen * smoothed_tokens / (PRIOR * (n[known] + ADDED)))
+        return gains
 
 
 def fit(docs: DataFrame, counts: DataFrame) -> Model:
     """Learn from all texts of ``docs``, whose :func:`word_counts` are ``counts``."""
-    spark = docs.sparkSession
     words = common_words(counts, TABLE_WORDS)
-    sent, end_class = spark.sparkContext.broadcast(words), int(words.look_up([END])[1][0])
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, CLASSES))
-        for batch in batches:
-            found = sent.value.look_up(batch.column("word").to_pylist())[1]
-            total += [np.bincount(found, weights=batch.column("n").to_numpy(), minlength=CLASSES), np.bincount(found, minlength=CLASSES)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), *map(pa.array, total)], ["class", "n", "words"])
+    tokens, known = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    n_parts = max(PARTS, -(-tokens // PART_TOKENS))
+    sent, end_code = docs.sparkSession.sparkContext.broadcast(words), words.look_up([END])[1][0]
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**2, np.uint32)
         for piece in pieces(batches):
-            tokens, lengths = _tokens(piece)
-            pairs, n = np.unique(pair_codes(sent.value.look_up(tokens)[1], lengths, end_class), return_counts=True)
-            total[pairs] += n.astype(np.uint32)
-        held = np.flatnonzero(total)
-        for i in range(0, len(held), 1 << 16):
-            part = held[i : i + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], ["pair", "n"])
-
-    by_class = counts.mapInArrow(sizes, "class long, n double, words double").groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
-    occurrences, different = _by_key(by_class, "class", CLASSES, "n", "words")
-    # Each class has one word more, which stands for all unseen ones.
-    class_tokens = occurrences + ADDED * (different + 1)
-    level = F.length(F.bin("n"))
-    pairs = docs.select("text").mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).select("pair", level.alias("level")).checkpoint()
-    value = F.when(F.col("level") > 1, F.pow(F.lit(2.0), F.col("level") - 0.5)).otherwise(1.0)
-    contexts = pairs.groupBy(F.floor(F.col("pair") / CLASSES).alias("class")).agg(F.sum(value).alias("n"), F.count(F.lit(1)).cast("double").alias("followers"))
-    followed, followers = _by_key(contexts, "class", CLASSES, "n", "followers")
-
-    part = F.pmod("pair", F.lit(PARTS))
-    fullest = pairs.groupBy(part).agg(F.sum("level").alias("n")).agg(F.max("n")).first()[0] or 1
-    n_bits = -(-fullest * BITS // 8) * 8
+            found, sizes = _tokens(piece)
+            pairs, n = np.unique(pair_codes(sent.value.look_up(found)[1], sizes, end_code), return_counts=True)
+            part = parts_of(pairs, n_parts)
+            order = np.argsort(part, kind="stable")
+            ends = np.cumsum(np.bincount(part, minlength=n_parts))[:-1]
+            columns = [[x.tobytes() for x in np.split(c[order], ends)] for c in (pairs, n.astype(np.uint32))]
+            yield pa.RecordBatch.from_arrays([pa.array(range(n_parts), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["part", "pairs", "n"])
 
     def build(table: pa.Table) -> pa.Table:
-        filled = CountFilter.part(table.column("pair").to_numpy(), table.column("level").to_numpy(), n_bits)
-        return pa.table({"part": table.column("part")[:1], "bits": pa.array([filled], pa.binary())})
-
-    bits = np.zeros((PARTS, n_bits // 8), np.uint8)
-    for row in pairs.withColumn("part", part).groupBy("part").applyInArrow(build, "part long, bits binary").toLocalIterator():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    held = CountFilter(bits)
-    # Absent pairs that the filter finds count once each, so that the chances after a class still add up to 1.
-    followed += held.false_share() * (CLASSES - followers)
-    tokens, known = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    return Model(words, held, class_tokens, class_tokens / class_tokens.sum(), followed, followers, tokens, tokens + ADDED * (known + 1))
+        pairs, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("pairs", np.uint64), ("n", np.uint32)))
+        pairs, n = summed(pairs, n.astype(np.int64))
+        rare = (pairs & _RARE) > 0
+        held = CountFilter.holding(pairs, np.floor(np.log2(n)).astype(np.int64) + 1)
+        contents = zip(("bits", "words", "counts"), (held.blocks, *summed(pairs[rare] & _WORD, n[rare])))
+        return pa.table({"part": table.column("part")[:1], **{c: pa.array([x.tobytes()], pa.binary()) for c, x in contents}})
+
+    pairs = docs.select("text").mapInArrow(count_pairs, "part long, pairs binary, n binary")
+    parts = pairs.groupBy("part").applyInArrow(build, "part long, bits binary, words binary, counts binary").checkpoint()
+    return Model(words, parts, n_parts, tokens, tokens + ADDED * (known + 1))
+
+
+def text_gains(docs: DataFrame, model: Model) -> DataFrame:
+    """``key, gain, n``: the sum of :meth:`Part.gains` over the texts with a key, and their tokens."""
+    n_parts, smoothed_tokens = model.n_parts, model.smoothed_tokens
+    sent, end_code = docs.sparkSession.sparkContext.broadcast(model.words), model.words.look_up([END])[1][0]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            found, sizes = _tokens(piece)
+            pairs = pair_codes(sent.value.look_up(found)[1], sizes, end_code)
+            part, text = parts_of(pairs, n_parts), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(part, kind="stable")
+            keys, rows = piece.column("key").to_numpy(), []
+            ends = np.cumsum(np.bincount(part, minlength=n_parts))[:-1]
+            for here, asked in zip(np.split(text[order], ends), np.split(pairs[order], ends)):
+                starts = np.flatnonzero(np.r_[True, here[1:] != here[:-1]][: len(here)])
+                rows.append((keys[here[starts]].tobytes(), np.diff(np.r_[starts, len(here)]).astype(np.uint32).tobytes(), asked.tobytes()))
+            columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(n_parts), pa.int64()), *columns], ["part", "keys", "sizes", "pairs"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Part.of()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = [column[i].as_py() for column in batch.columns]
+                if row[0] is not None:
+                    held = Part.of(*row[:3])
+                elif row[3]:
+                    keys, sizes, pairs = map(np.frombuffer, row[3:], (np.int64, np.uint32, np.uint64))
+                    gains = held.gains(pairs, sent.value.counts, smoothed_tokens)
+                    sums = np.add.reduceat(gains, np.cumsum(sizes, dtype=np.int64) - sizes)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums.astype(np.float32)), pa.array(sizes.astype(np.int32))], ["key", "gain", "n"])
+
+    asked = docs.select("key", "text").mapInArrow(ask, "part long, keys binary, sizes binary, pairs binary")
+    # Each task has one part of the filter, which comes before the pairs that ask for it.
+    both = model.parts.unionByName(asked, allowMissingColumns=True).repartitionById(n_parts, F.col("part").cast("int")).sortWithinPartitions(F.col("bits").isNull())
+    return both.drop("part").mapInArrow(answer, "key long, gain float, n int").groupBy("key").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, learn_from: Column | str = "true") -> DataFrame:
@@ -247,42 +280,46 @@ def score_texts(docs: DataFrame, learn_from: Column | str = "true") -> DataFrame
     rows are learned from and scored each.  With nothing to learn from, all
     words are equally unknown and scores are finite.
     """
-    spark, rows = docs.sparkSession, docs.select("doc_id", "text")
+    # Equal rows share a key; what is summed by key is dealt out among them.
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     learned = rows.where(learn_from)
     counts = word_counts(learned).checkpoint()
     model = fit(learned, counts)
-    sent, end_class = spark.sparkContext.broadcast(model), int(model.words.look_up([END])[1][0])
+    sent = docs.sparkSession.sparkContext.broadcast(model.words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        known_logs = np.log10(np.r_[model.words.counts, 0] + ADDED)
+        n = np.r_[sent.value.counts, 0]
+        known_logs, context_logs = np.log10(n + ADDED), np.log10(n / PRIOR + 1)
         for piece in pieces(batches):
             tokens, sizes = _tokens(piece)
             starts = np.cumsum(sizes) - sizes
-            number, classes = model.words.look_up(tokens)
-            by_class = np.add.reduceat(model.log_probabilities(classes, pair_codes(classes, sizes, end_class)), starts)
-            by_word = np.add.reduceat(known_logs[number], starts)
+            number = np.fromiter(map(sent.value.number.get, tokens, repeat(-1)), np.int64, len(tokens))
             rare = np.flatnonzero(number < 0)
             bounds = np.searchsorted(rare, np.r_[starts, len(tokens)]).astype(np.int32)
             others = pa.ListArray.from_arrays(pa.array(bounds), pa.array([tokens[i] for i in rare.tolist()], pa.binary()))
+            sums = [pa.array(np.add.reduceat(logs[number], starts)) for logs in (known_logs, context_logs)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sizes), pa.array(sizes - np.diff(bounds)), pa.array(by_class), pa.array(by_word), others],
-                ["doc_id", "n_tokens", "n_common", "by_class", "by_word", "others"],
+                [piece.column("doc_id"), piece.column("key"), pa.array(sizes), pa.array(sizes - np.diff(bounds)), *sums, others],
+                ["doc_id", "key", "n_tokens", "n_common", "by_word", "as_context", "others"],
             )
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens long, n_common long, by_class double, by_word double, others array<binary>"
+    schema = f"doc_id {id_type}, key long, n_tokens long, n_common long, by_word double, as_context double, others array<binary>"
     # Written out with its row numbers, so that they stay the same when a task is repeated.
     scored = rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     # Words outside the table were taken as unseen; those that were seen are put right.
     more = F.log10(F.col("n") + ADDED) - F.log10(F.lit(ADDED))
-    found = scored.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row").agg(F.sum(more).alias("more"), F.count(F.lit(1)).alias("n_found"))
-    by_word = F.col("by_word") + F.coalesce("more", F.lit(0.0))
-    return scored.join(found, "row", "left").select(
+    found = scored.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row")
+    found = found.agg(F.sum(more).alias("more"), F.sum(F.log10(F.col("n") / PRIOR + 1)).alias("more_context"), F.count(F.lit(1)).alias("n_found"))
+    by_word = F.col("by_word") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.smoothed_tokens))
+    # A text's words, with its end, are also the words that come before them.
+    as_context = F.col("as_context") + F.coalesce("more_context", F.lit(0.0))
+    gain = F.col("gain") * F.col("n_tokens") / F.col("n")
+    return scored.drop("others").join(found, "row", "left").join(text_gains(rows, model), "key").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (by_word - F.col("n_tokens") * float(np.log10(model.smoothed_tokens))).alias("base_score"),
-        (by_word + F.col("by_class")).alias("score"),
+        by_word.alias("base_score"),
+        (by_word - as_context + gain).alias("score"),
     )

@@ -110,35 +110,48 @@ def test_unseen_texts_are_likelier_than_by_single_words(spark):
     assert gain > 0.2
 
 
-def test_word_probabilities_add_up(spark):
-    # Made-up texts; an unseen word of each class completes the distribution.
+def test_pairs_of_words_are_told_apart(spark, monkeypatch):
+    # Made-up texts; "north" and "south" end alike, and each follows one word only.
+    texts = {i: "red north odd south " * 50 for i in range(20)} | {100: "red north odd south " * 20, 101: "red south odd north " * 20}
+    for table_words in (1 << 18, 2, 0):
+        monkeypatch.setattr(ngram_model, "TABLE_WORDS", table_words)
+        got = {r["doc_id"]: r for r in ngram_model.score_texts(table(spark, texts), F.col("doc_id") < 100).collect()}
+        assert got[100]["base_score"] == pytest.approx(got[101]["base_score"])
+        assert got[100]["score"] > got[101]["score"] + 5
+
+
+@pytest.mark.parametrize("table_words", [1 << 18, 40])
+def test_word_probabilities_add_up(spark, monkeypatch, table_words):
+    # Made-up texts; an unseen word completes the distribution.
+    monkeypatch.setattr(ngram_model, "TABLE_WORDS", table_words)
     docs = table(spark, {i: t for i, t in corpus(n=25).items() if t})
     counts = ngram_model.word_counts(docs).checkpoint()
     model = ngram_model.fit(docs, counts)
+    parts = {r["part"]: ngram_model.Part.of(*map(bytes, r[1:])) for r in model.parts.collect()}
     known = {bytes(r["word"]): r["n"] for r in counts.collect()}
+    codes = model.words.look_up(list(known))[1]
+    share = (np.array(list(known.values())) + ngram_model.ADDED) / model.smoothed_tokens
     sums = []
     for before in sorted(known, key=known.get)[-50:]:
-        context = int(model.words.look_up([before])[1][0])
-        _, classes = model.words.look_up(list(known))
-        classes = np.r_[classes, np.arange(ngram_model.CLASSES)]
-        smoothed = np.r_[list(known.values()), np.zeros(ngram_model.CLASSES)] + ngram_model.ADDED
-        sums.append((10 ** model.log_probabilities(classes, context * ngram_model.CLASSES + classes) * smoothed).sum())
+        pairs = model.words.look_up([before])[1][0] << np.uint64(32) | codes
+        at, gains = ngram_model.parts_of(pairs, model.n_parts), np.zeros(len(pairs))
+        for part, held in parts.items():
+            gains[at == part] = held.gains(pairs[at == part], model.words.counts, model.smoothed_tokens)
+        unseen = ngram_model.ADDED / model.smoothed_tokens
+        sums.append(((share * 10**gains).sum() + unseen) / (known[before] / ngram_model.PRIOR + 1))
     assert np.mean(sums) == pytest.approx(1, abs=0.03) and max(sums) < 1.3
 
 
 def test_count_filter():
     rng = np.random.default_rng(4)
-    pairs = rng.choice(ngram_model.CLASSES**2, 60000, replace=False)
-    pairs = pairs[pairs % ngram_model.PARTS == 5]
+    pairs = np.unique(rng.integers(0, 1 << 63, 60000, np.uint64))
+    pairs, others = pairs[::2], pairs[1::2]
     levels = rng.integers(1, 9, len(pairs))
-    bits = -(-int(levels.sum()) * ngram_model.BITS // 8) * 8
-    parts = np.zeros((ngram_model.PARTS, bits // 8), np.uint8)
-    parts[5] = np.frombuffer(ngram_model.CountFilter.part(pairs, levels, bits), np.uint8)
-    held = ngram_model.CountFilter(parts)
+    held = ngram_model.CountFilter.holding(pairs, levels)
     found = held.levels(pairs)
     assert (found >= levels).all() and (found > levels).mean() < 0.02
-    others = np.setdiff1d(np.arange(5, ngram_model.CLASSES**2, ngram_model.PARTS), pairs)
-    assert (held.levels(others) > 0).mean() < 0.02 and not held.levels(np.arange(64) * 64).any()
+    assert (held.levels(others) > 0).mean() < 0.02
+    assert not ngram_model.CountFilter.holding(pairs[:0], levels[:0]).levels(others).any()
 
 
 def test_no_documents_or_nothing_to_learn(spark, docs, texts):
