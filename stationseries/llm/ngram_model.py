@@ -68,8 +68,10 @@ class Vocabulary:
     """The commonest words with their counts, and a code for every word."""
 
     def __init__(self, words: list[bytes], counts: list[int]):
-        self.number = {w: i for i, w in enumerate(words)}
-        self.counts = np.array(counts, np.int64)
+        # Low numbers for frequent words make packed pairs small.
+        order = np.argsort(-np.array(counts, np.int64), kind="stable")
+        self.number = {words[j]: i for i, j in enumerate(order.tolist())}
+        self.counts = np.array(counts, np.int64)[order]
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number in the table, -1 for words outside it, and its code: the number or a marked hash."""
@@ -107,6 +109,19 @@ def parts_of(pairs: np.ndarray, n_parts: int) -> np.ndarray:
     return ((mixed >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.uint16 if n_parts <= 1 << 16 else np.int64)
 
 
+def packed(pairs: np.ndarray) -> bytes:
+    """Pairs for a shuffle: all first bytes, then all second ones and so on, compressed."""
+    return pa.compress(np.ascontiguousarray(pairs).view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True) if len(pairs) else b""
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` pairs that :func:`packed` was given."""
+    if not n:
+        return np.zeros(0, np.uint64)
+    plain = pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, n).T).view(np.uint64).ravel()
+
+
 def summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different pairs in ascending order, each with the sum of its counts."""
     order = np.argsort(pairs)
@@ -213,12 +228,13 @@ def fit(docs: DataFrame, counts: DataFrame) -> Model:
             part = parts_of(pairs, n_parts)
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=n_parts))[:-1]
-            columns = [[x.tobytes() for x in np.split(c[order], ends)] for c in (pairs, n.astype(np.uint32))]
+            columns = [packed(x) for x in np.split(pairs[order], ends)], [x.tobytes() for x in np.split(n[order].astype(np.uint32), ends)]
             yield pa.RecordBatch.from_arrays([pa.array(range(n_parts), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["part", "pairs", "n"])
 
     def build(table: pa.Table) -> pa.Table:
-        pairs, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("pairs", np.uint64), ("n", np.uint32)))
-        pairs, n = summed(pairs, n.astype(np.int64))
+        counted = [np.frombuffer(x, np.uint32) for x in table.column("n").to_pylist()]
+        pairs = [unpacked(x, len(n)) for x, n in zip(table.column("pairs").to_pylist(), counted)]
+        pairs, n = summed(np.concatenate(pairs), np.concatenate(counted).astype(np.int64))
         rare = (pairs & _RARE) > 0
         held = CountFilter.holding(pairs, np.floor(np.log2(n)).astype(np.int64) + 1)
         contents = zip(("bits", "words", "counts"), (held.blocks, *summed(pairs[rare] & _WORD, n[rare])))
@@ -244,7 +260,7 @@ def text_gains(docs: DataFrame, model: Model) -> DataFrame:
             ends = np.cumsum(np.bincount(part, minlength=n_parts))[:-1]
             for here, asked in zip(np.split(text[order], ends), np.split(pairs[order], ends)):
                 starts = np.flatnonzero(np.r_[True, here[1:] != here[:-1]][: len(here)])
-                rows.append((keys[here[starts]].tobytes(), np.diff(np.r_[starts, len(here)]).astype(np.uint32).tobytes(), asked.tobytes()))
+                rows.append((keys[here[starts]].tobytes(), np.diff(np.r_[starts, len(here)]).astype(np.uint32).tobytes(), packed(asked)))
             columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
             yield pa.RecordBatch.from_arrays([pa.array(range(n_parts), pa.int64()), *columns], ["part", "keys", "sizes", "pairs"])
 
@@ -256,8 +272,8 @@ def text_gains(docs: DataFrame, model: Model) -> DataFrame:
                 if row[0] is not None:
                     held = Part.of(*row[:3])
                 elif row[3]:
-                    keys, sizes, pairs = map(np.frombuffer, row[3:], (np.int64, np.uint32, np.uint64))
-                    gains = held.gains(pairs, sent.value.counts, smoothed_tokens)
+                    keys, sizes = np.frombuffer(row[3], np.int64), np.frombuffer(row[4], np.uint32)
+                    gains = held.gains(unpacked(row[5], int(sizes.sum())), sent.value.counts, smoothed_tokens)
                     sums = np.add.reduceat(gains, np.cumsum(sizes, dtype=np.int64) - sizes)
                     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums.astype(np.float32)), pa.array(sizes.astype(np.int32))], ["key", "gain", "n"])
 

@@ -151,6 +151,7 @@ def test_count_filter():
     found = held.levels(pairs)
     assert (found >= levels).all() and (found > levels).mean() < 0.02
     assert (held.levels(others) > 0).mean() < 0.02
+    assert all((ngram_model.unpacked(ngram_model.packed(x), len(x)) == x).all() for x in (pairs, pairs[:1], pairs[:0]))
     assert not ngram_model.CountFilter.holding(pairs[:0], levels[:0]).levels(others).any()
 
 
