@@ -1,10 +1,12 @@
 """Document checks, unnesting and first-wins choice against the brute-force rules."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from stationseries.jobs import documents
+from stationseries.session import work_root
 from stationseries.sources import tables
 from tests.conftest import data_dir
 from tests.rules import PARAMS, as_float, as_instant, check, first_number, path, same_float
@@ -129,6 +131,21 @@ def test_checked_documents_pick_up_files_landed_later(spark, tmp_path):
     assert first < again.count()
 
 
+def _builds(spark):
+    root = work_root(spark).removeprefix("file:")
+    return set(Path(root).glob("checked-*/attempt-*"))
+
+
+def test_documents_needed_once_are_not_stored(spark, tmp_path):
+    tables.api_responses(spark, data_dir("odd")).write.parquet(str(tmp_path / "api_responses.parquet"))
+    before = _builds(spark)
+    rows = documents.unnest_readings(spark, str(tmp_path)).count()
+    assert _builds(spark) == before
+    documents.validate_documents(spark, str(tmp_path))
+    assert len(_builds(spark) - before) == 1
+    assert documents.unnest_readings(spark, str(tmp_path)).count() == rows > 0
+
+
 def test_rows_added_to_the_same_files_are_seen(spark, tmp_path):
     """Rewriting a table's only file with more rows reaches both kinds of reused builds."""
     import pyarrow as pa
