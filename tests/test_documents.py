@@ -1,11 +1,13 @@
 """Document checks, unnesting and first-wins choice against the brute-force rules."""
 
 import datetime as dt
+import json
 from pathlib import Path
 
 import pytest
 
 from stationseries.jobs import documents
+from stationseries.schema import API_RESPONSES
 from stationseries.session import work_root
 from stationseries.sources import tables
 from tests.conftest import data_dir
@@ -146,6 +148,23 @@ def test_documents_needed_once_are_not_stored(spark, tmp_path):
     assert documents.unnest_readings(spark, str(tmp_path)).count() == rows > 0
 
 
+def test_hours_are_named_by_the_first_document_of_a_position(spark, tmp_path):
+    # Made-up responses; the first has no time points and names the position all the same.
+    def body(identifier, times):
+        axes = {"x": {"values": [5.0]}, "y": {"values": [52.0]}, "t": {"values": times}}
+        ranges = {p: {"values": [1.5] * len(times)} for p in PARAMS}
+        return json.dumps({"domain": {"axes": axes}, "ranges": ranges, "inspiregloss:Identifier": identifier})
+
+    now = dt.datetime(2024, 10, 20, tzinfo=dt.timezone.utc)
+    bodies = [body("first", []), body("second", ["2024-10-20T00:10:00Z", "2024-10-20T00:20:00Z"]), body("third", ["2024-10-20T00:20:00Z"])]
+    rows = [(n, "x", "x", 200, now, b) for n, b in enumerate(bodies, 1)]
+    spark.createDataFrame(rows, API_RESPONSES).write.parquet(str(tmp_path / "api_responses.parquet"))
+    before = _builds(spark)
+    hours = documents.hourly_from_documents(spark, str(tmp_path)).collect()
+    assert [(r["knmi_id"], r["n_readings"], r["ff_10m_10"]) for r in hours] == [("first", 2, 1.5)]
+    assert _builds(spark) == before
+
+
 def test_rows_added_to_the_same_files_are_seen(spark, tmp_path):
     """Rewriting a table's only file with more rows reaches both kinds of reused builds."""
     import pyarrow as pa
