@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationseries.operators.coverage import TASK_DOCUMENTS
 from stationseries.operators.merge import number_rows
 from stationseries.plans import ingest, refresh
 from stationseries.plans.store import Store
+from stationseries.session import dealt_by
 from stationseries.sources.requests import Transport, fetch_documents
 
 
@@ -23,7 +25,8 @@ def fetch_and_land(store: Store, requests: DataFrame, transport: Transport | Non
     """
     before = store.landed().agg(F.coalesce(F.max("doc_seq"), F.lit(0))).first()[0]
     numbers = number_rows(requests.select("datetime", "knmi_id"), ["datetime", "knmi_id"], before, "doc_seq")
-    numbered = requests.join(numbers, ["datetime", "knmi_id"])
+    # Requests may bring their answers along, so no task gets many.
+    numbered = dealt_by(requests, "datetime", "knmi_id", most=TASK_DOCUMENTS).join(numbers, ["datetime", "knmi_id"])
     store.append_landed(fetch_documents(numbered, transport, **options).withColumnRenamed("datetime", "request_datetime"))
     return store.landed().where(F.col("doc_seq") > before)
 
